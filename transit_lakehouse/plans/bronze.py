@@ -207,3 +207,99 @@ def run_retained_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return encode_messages(bronze_updates(spark, folder))
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+# Each statement states the result of the function of the same name, row for
+# row; the test suite runs both and compares them.
+
+KEYED_UPDATES_CTE = """
+keyed AS (
+  SELECT seq, batch_id, committed_at, trip_id, NULLIF(route_id, '') AS route_id, timestamp,
+         stop_time_updates
+  FROM bronze_updates WHERE trip_id IS NOT NULL AND trip_id <> '')
+"""
+
+LATEST_TRIPS_SQL = f"""
+WITH {KEYED_UPDATES_CTE}
+SELECT route_id, trip_id, seq, timestamp, stop_time_updates FROM keyed
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                           ORDER BY timestamp DESC NULLS LAST, seq DESC) = 1
+"""
+
+UPSERT_EVENT_ORDER_SQL = f"""
+WITH {KEYED_UPDATES_CTE}
+SELECT route_id, trip_id, seq, timestamp FROM keyed
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                           ORDER BY timestamp DESC NULLS LAST, seq DESC) = 1
+"""
+
+UPSERT_COMMIT_ORDER_SQL = f"""
+WITH {KEYED_UPDATES_CTE}
+SELECT route_id, trip_id, seq, timestamp, batch_id FROM keyed
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                           ORDER BY batch_id DESC, timestamp DESC NULLS LAST, seq DESC) = 1
+"""
+
+ORDER_DISAGREEMENTS_SQL = f"""
+WITH {KEYED_UPDATES_CTE},
+ev AS (SELECT route_id, trip_id, seq, timestamp FROM keyed
+       QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                                  ORDER BY timestamp DESC NULLS LAST, seq DESC) = 1),
+co AS (SELECT route_id, trip_id, seq, timestamp FROM keyed
+       QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                                  ORDER BY batch_id DESC, timestamp DESC NULLS LAST, seq DESC) = 1)
+SELECT ev.route_id, ev.trip_id, ev.seq AS event_seq, ev.timestamp AS event_timestamp,
+       co.seq AS commit_seq, co.timestamp AS commit_timestamp
+FROM ev JOIN co ON ev.route_id IS NOT DISTINCT FROM co.route_id AND ev.trip_id = co.trip_id
+WHERE ev.seq <> co.seq
+"""
+
+ROUTE_CHANGES_SQL = """
+SELECT trip_id, list_sort(list_distinct(list(route_id))) AS routes, count(*) AS n_updates,
+       arg_max(route_id, (COALESCE(timestamp IS NOT NULL, false), timestamp, seq)) AS last_route
+FROM bronze_updates
+WHERE trip_id IS NOT NULL AND trip_id <> '' AND route_id IS NOT NULL AND route_id <> ''
+GROUP BY trip_id HAVING count(DISTINCT route_id) >= 2
+"""
+
+ZERO_TIMESTAMP_TIES_SQL = f"""
+WITH {KEYED_UPDATES_CTE}
+SELECT route_id, trip_id, count(*) FILTER (WHERE timestamp = 0) AS n_zero,
+       count(*) FILTER (WHERE timestamp <> 0) = 0 AS all_zero,
+       max(seq) FILTER (WHERE timestamp = 0) AS winner_seq
+FROM keyed GROUP BY route_id, trip_id
+HAVING count(*) FILTER (WHERE timestamp = 0) >= 2
+"""
+
+QUALITY_REPORT_SQL = """
+WITH marked AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id, route_id, timestamp, stop_time_updates
+                               ORDER BY seq) > 1 AS is_dup
+  FROM bronze_updates)
+SELECT batch_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE corrupt_record IS NOT NULL) AS n_corrupt,
+       count(*) FILTER (WHERE trip_id IS NULL OR trip_id = '') AS n_no_trip,
+       count(*) FILTER (WHERE route_id IS NULL OR route_id = '') AS n_no_route,
+       count(*) FILTER (WHERE timestamp IS NULL) AS n_ts_null,
+       count(*) FILTER (WHERE timestamp = 0) AS n_ts_zero,
+       count(*) FILTER (WHERE stop_time_updates IS NULL OR len(stop_time_updates) = 0) AS n_no_stops,
+       CAST(COALESCE(sum(len(list_filter(stop_time_updates, lambda s: s.arrival_time IS NULL))), 0)
+            AS BIGINT) AS n_stops_no_arrival,
+       count(*) FILTER (WHERE is_dup) AS n_dup_versions
+FROM marked GROUP BY batch_id
+"""
+
+CHANGES_SINCE_SQL = """
+SELECT seq, batch_id, trip_id, route_id, timestamp, corrupt_record FROM bronze_updates
+WHERE batch_id > (SELECT quantile_disc(batch_id, 0.5) FROM bronze_updates)
+"""
+
+RETAINED_ROWS_SQL = f"""
+WITH {KEYED_UPDATES_CTE},
+current AS (SELECT seq FROM keyed
+            QUALIFY row_number() OVER (PARTITION BY route_id, trip_id
+                                       ORDER BY timestamp DESC NULLS LAST, seq DESC) = 1)
+SELECT seq, batch_id, committed_at, trip_id, route_id, timestamp FROM bronze_updates
+WHERE committed_at >= TIMESTAMPTZ '2026-03-06 00:00:00+00' OR seq IN (SELECT seq FROM current)
+"""

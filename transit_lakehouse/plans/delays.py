@@ -19,7 +19,7 @@ from ..operators.stops import adjacent_pairs, count_where
 from ..session import use_utc
 from ..sources.tables import bronze_updates
 from .bronze import keyed_updates
-from .silver import latest_stops, stop_predictions
+from .silver import LATEST_STOPS_SQL, latest_stops, stop_predictions
 
 
 def _arrived(col: str = "stop_arrival_time"):
@@ -310,3 +310,180 @@ run_segment_run_times = _runner(segment_run_times)
 run_arrival_order_violations = _runner(arrival_order_violations)
 run_approx_delay_quantiles = _runner(approx_delay_quantiles)
 run_busiest_stops = _runner(busiest_stops)
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+
+PREDICTED_CTE = f"""
+latest AS ({LATEST_STOPS_SQL}),
+predicted AS (SELECT * FROM latest WHERE stop_arrival_time IS NOT NULL AND stop_arrival_time <> 0)
+"""
+
+ROUTE_DELAY_SUMMARY_SQL = f"""
+WITH {PREDICTED_CTE}
+SELECT route_id, count(*) AS n_stops, count(DISTINCT trip_id) AS n_trips,
+       avg(arrival_delay) AS avg_delay_s, max(arrival_delay) AS max_delay_s,
+       min(arrival_delay) AS min_delay_s
+FROM predicted GROUP BY route_id
+"""
+
+STOP_DELAY_SUMMARY_SQL = f"""
+WITH {PREDICTED_CTE}
+SELECT stop_id, count(*) AS n_predictions, count(DISTINCT COALESCE(route_id, chr(0))) AS n_routes,
+       avg(arrival_delay) AS avg_delay_s, max(arrival_delay) AS max_delay_s
+FROM predicted WHERE stop_id IS NOT NULL GROUP BY stop_id
+"""
+
+ON_TIME_SHARE_SQL = f"""
+WITH {PREDICTED_CTE}
+SELECT route_id, count(*) AS n,
+       count(*) FILTER (WHERE arrival_delay BETWEEN -60 AND 300) AS n_on_time,
+       count(*) FILTER (WHERE arrival_delay BETWEEN -60 AND 300) / count(*) AS share
+FROM predicted GROUP BY route_id
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH {PREDICTED_CTE}
+SELECT route_id, CAST(floor(arrival_delay / 60.0) AS INTEGER) AS bucket, count(*) AS n
+FROM predicted GROUP BY ALL
+"""
+
+DELAY_ANOMALIES_SQL = f"""
+WITH {PREDICTED_CTE},
+stats AS (SELECT route_id, avg(arrival_delay) AS m, stddev_pop(arrival_delay) AS sd
+          FROM predicted GROUP BY route_id)
+SELECT p.route_id, p.trip_id, p.stop_id, p.arrival_delay, (p.arrival_delay - m) / sd AS z
+FROM predicted p JOIN stats s ON p.route_id IS NOT DISTINCT FROM s.route_id
+WHERE sd > 0 AND abs(p.arrival_delay - m) > 3 * sd
+"""
+
+TOP_DELAYED_TRIPS_SQL = f"""
+WITH {PREDICTED_CTE},
+per_trip AS (SELECT route_id, trip_id, max(arrival_delay) AS max_delay_s
+             FROM predicted GROUP BY route_id, trip_id)
+SELECT CAST(row_number() OVER (ORDER BY max_delay_s DESC, trip_id ASC NULLS FIRST,
+                               route_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       route_id, trip_id, max_delay_s
+FROM per_trip ORDER BY rank LIMIT 10
+"""
+
+STOP_ARRIVAL_BOARD_SQL = f"""
+WITH latest AS ({LATEST_STOPS_SQL})
+SELECT stop_id, CAST(row_number() OVER w AS INTEGER) AS rank, route_id, trip_id,
+       stop_arrival_time, arrival_delay
+FROM latest WHERE stop_id IS NOT NULL AND stop_arrival_time >= 1772712000
+WINDOW w AS (PARTITION BY stop_id ORDER BY stop_arrival_time, route_id ASC NULLS FIRST,
+             trip_id ASC NULLS FIRST)
+QUALIFY row_number() OVER w <= 3
+"""
+
+HEADWAYS_SQL = f"""
+WITH {PREDICTED_CTE},
+ordered AS (
+  SELECT route_id, stop_id, trip_id, stop_arrival_time,
+         lag(trip_id) OVER w AS prev_trip_id, lag(stop_arrival_time) OVER w AS prev_arrival
+  FROM predicted WHERE stop_id IS NOT NULL
+  WINDOW w AS (PARTITION BY route_id, stop_id ORDER BY stop_arrival_time, trip_id))
+SELECT route_id, stop_id, trip_id, stop_arrival_time, prev_trip_id,
+       stop_arrival_time - prev_arrival AS headway_s
+FROM ordered WHERE prev_trip_id IS NOT NULL
+"""
+
+BUNCHING_PAIRS_SQL = f"""
+WITH {PREDICTED_CTE},
+r AS (SELECT * FROM predicted WHERE stop_id IS NOT NULL)
+SELECT a.route_id, a.stop_id, a.trip_id AS trip_a, b.trip_id AS trip_b,
+       abs(a.stop_arrival_time - b.stop_arrival_time) AS gap_s
+FROM r a JOIN r b ON a.route_id IS NOT DISTINCT FROM b.route_id AND a.stop_id = b.stop_id
+     AND a.trip_id < b.trip_id AND abs(a.stop_arrival_time - b.stop_arrival_time) <= 60
+"""
+
+HOURLY_ROUTE_DELAY_SQL = """
+SELECT route_id, to_timestamp((timestamp // 3600) * 3600) AS window_start, count(*) AS n,
+       avg(s.arrival_delay) AS avg_delay_s,
+       avg(CASE WHEN s.arrival_delay > 300 THEN 1.0 ELSE 0.0 END) AS p_late
+FROM (SELECT *, unnest(stop_time_updates) AS s FROM bronze_updates
+      WHERE trip_id IS NOT NULL AND trip_id <> '' AND timestamp > 0)
+WHERE s.arrival_time IS NOT NULL AND s.arrival_time <> 0
+GROUP BY ALL
+"""
+
+TRIP_DELAY_PROGRESSION_SQL = """
+WITH r AS (
+  SELECT seq, route_id, trip_id, timestamp, stop_time_updates[1].arrival_delay AS delay
+  FROM bronze_updates
+  WHERE trip_id IS NOT NULL AND trip_id <> '' AND timestamp > 0 AND len(stop_time_updates) > 0)
+SELECT seq, route_id, trip_id, timestamp, delay,
+       lag(delay) OVER w AS prev_delay, delay - lag(delay) OVER w AS change_s
+FROM r WINDOW w AS (PARTITION BY route_id, trip_id ORDER BY timestamp, seq)
+"""
+
+REVISION_ROWS_CTE = """
+rev AS (
+  SELECT route_id, trip_id, s.stop_id AS stop_id, timestamp, seq, pos,
+         s.arrival_time AS arrival
+  FROM (SELECT *, unnest(stop_time_updates) AS s,
+               generate_subscripts(stop_time_updates, 1) AS pos
+        FROM bronze_updates WHERE trip_id IS NOT NULL AND trip_id <> '')
+  WHERE s.arrival_time IS NOT NULL AND s.arrival_time <> 0)
+"""
+
+PREDICTION_REVISIONS_SQL = f"""
+WITH {REVISION_ROWS_CTE},
+o AS (SELECT *, lag(arrival) OVER (PARTITION BY route_id, trip_id, stop_id
+                                   ORDER BY timestamp NULLS FIRST, seq, pos) AS prev,
+             row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                                ORDER BY timestamp NULLS FIRST, seq, pos) AS rn_asc,
+             row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                                ORDER BY timestamp DESC NULLS LAST, seq DESC, pos DESC) AS rn_desc
+      FROM rev)
+SELECT route_id, trip_id, stop_id, count(*) AS n_versions,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> arrival) AS n_revisions,
+       max(arrival) FILTER (WHERE rn_asc = 1) AS first_arrival,
+       max(arrival) FILTER (WHERE rn_desc = 1) AS last_arrival,
+       max(arrival) FILTER (WHERE rn_desc = 1) - max(arrival) FILTER (WHERE rn_asc = 1) AS drift_s
+FROM o GROUP BY route_id, trip_id, stop_id
+"""
+
+PREDICTION_ERROR_BY_HORIZON_SQL = f"""
+WITH {REVISION_ROWS_CTE},
+o AS (SELECT *, first_value(arrival) OVER w AS last_arrival, row_number() OVER w AS rn
+      FROM rev
+      WINDOW w AS (PARTITION BY route_id, trip_id, stop_id
+                   ORDER BY timestamp DESC NULLS LAST, seq DESC, pos DESC)),
+e AS (SELECT last_arrival - timestamp AS horizon, arrival - last_arrival AS err
+      FROM o WHERE rn > 1 AND timestamp > 0 AND last_arrival - timestamp >= 0)
+SELECT CASE WHEN horizon < 300 THEN '0-5' WHEN horizon < 900 THEN '5-15'
+            WHEN horizon < 1800 THEN '15-30' WHEN horizon < 3600 THEN '30-60' ELSE '60+' END
+         AS horizon,
+       count(*) AS n, avg(abs(err)) AS mean_abs_error_s, avg(err) AS mean_error_s
+FROM e GROUP BY 1
+"""
+
+PAIRS_CTE = """
+pairs AS (
+  SELECT seq, trip_id, route_id, stop_time_updates[i] AS a, stop_time_updates[i + 1] AS b
+  FROM (SELECT *, unnest(range(1, len(stop_time_updates))) AS i FROM bronze_updates
+        WHERE trip_id IS NOT NULL AND trip_id <> '' AND len(stop_time_updates) >= 2))
+"""
+
+SEGMENT_RUN_TIMES_SQL = f"""
+WITH {PAIRS_CTE}
+SELECT route_id, a.stop_id AS from_stop, b.stop_id AS to_stop, count(*) AS n,
+       avg(b.arrival_time - a.arrival_time) AS avg_run_s,
+       min(b.arrival_time - a.arrival_time) AS min_run_s,
+       max(b.arrival_time - a.arrival_time) AS max_run_s
+FROM pairs
+WHERE a.stop_id IS NOT NULL AND b.stop_id IS NOT NULL AND a.arrival_time IS NOT NULL
+  AND a.arrival_time <> 0 AND b.arrival_time IS NOT NULL AND b.arrival_time <> 0
+GROUP BY ALL
+"""
+
+ARRIVAL_ORDER_VIOLATIONS_SQL = f"""
+WITH {PAIRS_CTE}
+SELECT seq, trip_id, route_id, CAST(count(*) AS INTEGER) AS n_violations
+FROM pairs
+WHERE a.arrival_time IS NOT NULL AND a.arrival_time <> 0 AND b.arrival_time IS NOT NULL
+  AND b.arrival_time <> 0 AND b.arrival_time < a.arrival_time
+GROUP BY ALL
+"""

@@ -180,3 +180,99 @@ def run_upsert_into_state(spark: SparkSession, folder: str) -> DataFrame:
 def run_change_log(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return change_log(bronze_updates(spark, folder))
+
+
+# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+
+EVENT_TIME_SQL = "strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+STOP_ROWS_CTE = """
+stop_rows AS (
+  SELECT seq, batch_id, trip_id, NULLIF(route_id, '') AS route_id, timestamp,
+         s.stop_id AS stop_id, s.arrival_delay AS arrival_delay,
+         s.arrival_time AS stop_arrival_time, pos
+  FROM (SELECT *, unnest(stop_time_updates) AS s,
+               CAST(generate_subscripts(stop_time_updates, 1) AS INTEGER) AS pos
+        FROM bronze_updates WHERE trip_id IS NOT NULL AND trip_id <> ''))
+"""
+
+LATEST_STOPS_SQL = f"""
+WITH {STOP_ROWS_CTE}
+SELECT route_id, trip_id, stop_id, {EVENT_TIME_SQL} AS event_time, arrival_delay,
+       stop_arrival_time, seq, pos
+FROM stop_rows
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                           ORDER BY timestamp DESC NULLS LAST, seq DESC, pos DESC) = 1
+"""
+
+SILVER_STOPS_SQL = f"""
+WITH {STOP_ROWS_CTE}
+SELECT route_id, trip_id, stop_id, {EVENT_TIME_SQL} AS event_time, arrival_delay,
+       stop_arrival_time
+FROM stop_rows
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                           ORDER BY timestamp DESC NULLS LAST, seq DESC, pos DESC) = 1
+"""
+
+EXPLODE_STOPS_SQL = f"""
+SELECT seq, pos, trip_id, route_id, {EVENT_TIME_SQL} AS event_time, s.stop_id AS stop_id,
+       s.arrival_delay AS arrival_delay, s.arrival_time AS stop_arrival_time
+FROM (SELECT *, unnest(stop_time_updates) AS s,
+             CAST(generate_subscripts(stop_time_updates, 1) AS INTEGER) AS pos
+      FROM bronze_updates WHERE trip_id IS NOT NULL)
+"""
+
+LATEST_TRIP_ROWS_SQL = f"""
+SELECT rk AS route_id, trip_id, timestamp, {EVENT_TIME_SQL} AS event_time, stop_time_updates
+FROM (SELECT *, NULLIF(route_id, '') AS rk FROM bronze_updates
+      WHERE trip_id IS NOT NULL AND trip_id <> '')
+QUALIFY row_number() OVER (PARTITION BY rk, trip_id
+                           ORDER BY timestamp DESC NULLS LAST, seq DESC) = 1
+"""
+
+COMMIT_ORDER_STOPS_SQL = f"""
+WITH {STOP_ROWS_CTE}
+SELECT route_id, trip_id, stop_id, batch_id, {EVENT_TIME_SQL} AS event_time, arrival_delay,
+       stop_arrival_time
+FROM stop_rows
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                           ORDER BY batch_id DESC, timestamp DESC NULLS LAST, seq DESC,
+                                    pos DESC) = 1
+"""
+
+UPSERT_INTO_STATE_SQL = f"""
+WITH {STOP_ROWS_CTE},
+candidates AS (
+  SELECT route_id, trip_id, stop_id, {EVENT_TIME_SQL} AS event_time, arrival_delay,
+         stop_arrival_time, timestamp AS t, 1 AS src, seq, pos FROM stop_rows
+  UNION ALL
+  SELECT NULLIF(route_id, ''), trip_id, stop_id, event_time, arrival_delay, stop_arrival_time,
+         epoch(strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT, 0, NULL, NULL
+  FROM silver_stop_state)
+SELECT route_id, trip_id, stop_id, event_time, arrival_delay, stop_arrival_time FROM candidates
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                           ORDER BY t DESC NULLS LAST, src DESC, seq DESC NULLS LAST,
+                                    pos DESC NULLS LAST) = 1
+"""
+
+CHANGE_LOG_SQL = f"""
+WITH {STOP_ROWS_CTE},
+batches AS (SELECT DISTINCT batch_id FROM bronze_updates),
+keys AS (SELECT DISTINCT route_id, trip_id, stop_id FROM stop_rows),
+per_batch AS (
+  SELECT route_id, trip_id, stop_id, batch_id,
+         arg_max(({EVENT_TIME_SQL}, arrival_delay, stop_arrival_time),
+                 (timestamp IS NOT NULL, timestamp, seq, pos)) AS v,
+         max((timestamp IS NOT NULL, timestamp, seq, pos)) AS o
+  FROM stop_rows GROUP BY ALL),
+running AS (
+  SELECT *, arg_max(v, o) OVER (PARTITION BY route_id, trip_id, stop_id ORDER BY batch_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS winner
+  FROM per_batch),
+lagged AS (
+  SELECT *, lag(winner) OVER (PARTITION BY route_id, trip_id, stop_id ORDER BY batch_id) AS prev
+  FROM running)
+SELECT batch_id, route_id, trip_id, stop_id,
+       CASE WHEN prev IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM lagged WHERE prev IS NULL OR prev IS DISTINCT FROM winner
+"""
