@@ -401,3 +401,41 @@ def run_departure_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-update entities shaped as arrival-and-departure events."""
     use_utc(spark)
     return departure_payloads(feed_snapshots(spark, folder))
+
+
+def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
+                     n_partitions: int = 12) -> DataFrame:
+    """Trip-update messages in the Kafka envelope, as the producer publishes them.
+
+    The log partition is a hash of the key, so all messages of a trip share
+    one partition. Offsets come from a distributed sort on (fetched_at,
+    fetch_id, entity_index) followed by ``monotonically_increasing_id``: they
+    are unique and increase with publication order (not dense), without
+    numbering rows in a single task.
+    """
+    p = trip_payloads(snapshots)
+    msgs = p.select(
+        utf8_bytes("trip_id").alias("key"),
+        encode_json("trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64("trip_id"), F.lit(n_partitions)).cast("int").alias("partition"),
+        "fetched_at", "fetch_id", "entity_index")
+    ordered = msgs.orderBy("fetched_at", "fetch_id", "entity_index")
+    return ordered.select("key", "value", "topic", "partition",
+                          F.monotonically_increasing_id().alias("offset"),
+                          F.col("fetched_at").alias("timestamp"),
+                          F.lit(0).alias("timestampType"))
+
+
+def write_message_log(messages: DataFrame, path: str) -> None:
+    """Append envelope rows to a message-log folder (the offline stand-in for a topic)."""
+    messages.write.mode("append").parquet(path)
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
+    """Publish key/value rows to a Kafka topic (needs the Spark Kafka connector)."""
+    writer = (messages.select("key", "value").write.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -86,3 +86,19 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The committed bronze history (only files the sink's log committed)."""
     return (spark.read.schema(BRONZE_HISTORY).parquet(history_path)
             .select("partition", "offset", *PAYLOAD_COLUMNS))
+
+
+def history_stream(spark: SparkSession, history_path: str) -> DataFrame:
+    """The bronze history folder (output of ``start_bronze_ingest``) as a stream."""
+    return spark.readStream.schema(BRONZE_HISTORY).parquet(history_path)
+
+
+def history_as_updates(history: DataFrame) -> DataFrame:
+    """History rows in the bronze-updates shape the silver jobs read.
+
+    ``seq`` is the log offset: every message of a trip sits in one log
+    partition, so offsets order the versions of a trip.
+    """
+    return history.select(F.col("offset").alias("seq"), F.lit(None).cast("bigint").alias("batch_id"),
+                          F.lit(None).cast("timestamp").alias("committed_at"),
+                          "trip_id", "route_id", "timestamp", "stop_time_updates", "corrupt_record")
