@@ -51,8 +51,8 @@ SILVER_TRIPS_STORED = T.StructType([
     T.StructField("route_id", T.StringType()),
 ])
 
-STOP_ORDER = newest_first("timestamp", "seq", "pos")
-TRIP_ORDER = newest_first("timestamp", "seq")
+STOP_ORDER = ("timestamp", "seq", "pos")
+TRIP_ORDER = ("timestamp", "seq")
 
 
 def bronze_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -104,10 +104,12 @@ class SilverSink:
         self.rejects_path = rejects_path
         if grain == "stop":
             self.upsert = KeyedUpsert(silver_path, SILVER_STOPS_STORED,
-                                      ["route_id", "trip_id", "stop_id"], STOP_ORDER, "route_id")
+                                      ["route_id", "trip_id", "stop_id"],
+                                      newest_first(*STOP_ORDER), "route_id")
         else:
             self.upsert = KeyedUpsert(silver_path, SILVER_TRIPS_STORED,
-                                      ["route_id", "trip_id"], TRIP_ORDER, "route_id")
+                                      ["route_id", "trip_id"],
+                                      newest_first(*TRIP_ORDER), "route_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc)
