@@ -94,13 +94,8 @@ DECODED_COLUMNS = [
     T.StructField("entity", T.ArrayType(DECODED_ENTITY_TYPE)),
 ]
 
-_message_class_cache: dict = {}
-
-
-def feed_message_class():
-    """Build (once per worker process) the FeedMessage class from a descriptor."""
-    if "FeedMessage" in _message_class_cache:
-        return _message_class_cache["FeedMessage"]
+def build_feed_message_class():
+    """Build the FeedMessage class from a descriptor (a fresh pool each call)."""
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     labels = {
@@ -126,9 +121,17 @@ def feed_message_class():
             proto.type_name = f".{_PACKAGE}.{type_name}"
     pool = descriptor_pool.DescriptorPool()
     pool.Add(file_proto)
-    cls = message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{_PACKAGE}.FeedMessage"))
-    _message_class_cache["FeedMessage"] = cls
-    return cls
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{_PACKAGE}.FeedMessage"))
+
+
+_driver_classes: dict = {}
+
+
+def feed_message_class():
+    """The FeedMessage class for use outside tasks (built once per process)."""
+    if "FeedMessage" not in _driver_classes:
+        _driver_classes["FeedMessage"] = build_feed_message_class()
+    return _driver_classes["FeedMessage"]
 
 
 def _event(ev) -> dict:
@@ -170,7 +173,7 @@ def _entity(e) -> dict:
     }
 
 
-def decode_body(status, body) -> tuple:
+def decode_body(status, body, message_class) -> tuple:
     """Decode one response body; returns (error, header, entities).
 
     A body is a feed when the fetch returned 200 and the bytes parse as a
@@ -182,7 +185,7 @@ def decode_body(status, body) -> tuple:
         return f"fetch failed: HTTP {status}", None, None
     if body is None or len(body) == 0:
         return "empty body", None, None
-    feed = feed_message_class()()
+    feed = message_class()
     try:
         feed.ParseFromString(body)
     except Exception as exc:  # protobuf raises DecodeError or RuntimeWarning subclasses
@@ -216,12 +219,13 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     entity_type = _arrow_type(T.ArrayType(DECODED_ENTITY_TYPE))
 
     def decode_batches(batches):
+        message_class = build_feed_message_class()
         for batch in batches:
             statuses = batch.column("status").to_pylist()
             bodies = batch.column("content").to_pylist()
             errors, headers, entities = [], [], []
             for status, body in zip(statuses, bodies):
-                err, header, ents = decode_body(status, body)
+                err, header, ents = decode_body(status, body, message_class)
                 errors.append(err)
                 headers.append(header)
                 entities.append(ents)
