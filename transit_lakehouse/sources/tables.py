@@ -11,13 +11,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one unsplittable file (a single row group) is
+    read by one task, and every narrow step after the scan (JSON parsing,
+    protobuf decoding, explodes, map-side aggregation) would run in that
+    task. Such scans are redistributed round-robin over the default
+    parallelism; a large table already has at least that many splits and is
+    left as it is, so at scale this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table from ``folder`` (``<folder>/<name>.parquet``)."""
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return spread(reader.parquet(table_path(folder, name)))
 
 
 def bronze_updates(spark: SparkSession, folder: str) -> DataFrame:
