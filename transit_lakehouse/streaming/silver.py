@@ -113,11 +113,17 @@ class SilverSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc)
-        if self.rejects_path:
-            (rejected_updates(batch).withColumn("rejected_batch", F.lit(batch_id))
-             .write.mode("append").parquet(self.rejects_path))
-        rows = stop_rows(batch, stamp) if self.grain == "stop" else trip_rows(batch, stamp)
-        self.upsert.merge(rows)
+        # the batch feeds the rejects, the touched-route list and the merge:
+        # read it from the source once
+        batch = batch.persist()
+        try:
+            if self.rejects_path:
+                (rejected_updates(batch).withColumn("rejected_batch", F.lit(batch_id))
+                 .write.mode("append").parquet(self.rejects_path))
+            rows = stop_rows(batch, stamp) if self.grain == "stop" else trip_rows(batch, stamp)
+            self.upsert.merge(rows)
+        finally:
+            batch.unpersist()
 
 
 def start_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,

@@ -6,11 +6,12 @@ Used as a ``foreachBatch`` sink. For every batch:
 2. the partition values the batch touches are listed (one value per route,
    so the list stays small) and only those partitions of the current table
    are read, with NULL matched null-safely;
-3. current and incoming rows are merged with the same winner rule, the
-   merged rows are cut from their lineage with ``checkpoint()`` (written to
-   the shared ``spark.checkpoint.dir``), and the touched partitions are
-   replaced with ``partitionOverwriteMode=dynamic``. Untouched partitions
-   are never rewritten.
+3. current and incoming rows are merged with the same winner rule and the
+   touched partitions are replaced with ``partitionOverwriteMode=dynamic``.
+   The write stages its files and swaps partitions only at job commit,
+   after every task that read the old partitions has finished, so reading
+   and replacing the same partitions in one job is safe and needs no
+   intermediate copy. Untouched partitions are never rewritten.
 
 Because "keep the winner" is idempotent and ignores arrival order, replaying
 a batch after a failure, or applying it twice, leaves the same table. The
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.latest import keep_first
-from ..session import ensure_checkpoint_dir
 
 
 def _table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -70,7 +70,6 @@ class KeyedUpsert:
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         columns = [f.name for f in self.schema.fields]
         incoming = keep_first(batch.select(*columns), self.keys, self.order)
         touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
@@ -81,8 +80,7 @@ class KeyedUpsert:
             merged = keep_first(current.unionByName(incoming), self.keys, self.order)
         else:
             merged = incoming
-        staged = merged.checkpoint(eager=True)
-        (staged.repartition(self.partition_col)
+        (merged.repartition(self.partition_col)
                .write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.partition_col)
