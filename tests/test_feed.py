@@ -157,3 +157,31 @@ def test_first_entity_loss_keeps_feeds_without_snapshots(spark, snapshots):
 def test_decode_body_flags_missing_header():
     err, header, ents = decode_body(200, b"\x12\x04\x0a\x02id", feed_message_class())
     assert err is not None and header is None
+
+
+def test_entity_mix_matches_a_direct_decode(spark, odd):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from transit_lakehouse.sources.tables import feed_snapshots
+
+    use_utc(spark)
+    want = collections.defaultdict(lambda: [0] * 9)
+    cls = feed_message_class()
+    for r in pq.read_table(f"{odd}/feed_snapshots.parquet").to_pylist():
+        err, header, ents = decode_body(r["status"], r["content"], cls)
+        if err is not None:
+            continue
+        w = want[(r["source_id"], r["fetched_at"].astimezone(dt.timezone.utc).date())]
+        tus = [e["trip_update"] for e in ents if e["trip_update"] is not None]
+        stops = [s for t in tus for s in t["stop_time_update"]]
+        for i, v in enumerate([1, len(ents), len(tus), sum(e["has_vehicle"] for e in ents),
+                               sum(e["has_alert"] for e in ents),
+                               sum(t["trip"]["trip_id"] is None for t in tus),
+                               sum(t["timestamp"] is None for t in tus), len(stops),
+                               sum(s["arrival"] is None for s in stops)]):
+            w[i] += v
+    got = {(r.source_id, r.day): list(r)[2:]
+           for r in feed.feed_entity_mix_daily(feed_snapshots(spark, odd)).collect()}
+    assert got == dict(want)

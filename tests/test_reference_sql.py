@@ -70,3 +70,26 @@ def test_upsert_into_state_matches_sql(spark, request, which):
     got = silver.upsert_into_state(silver_stop_state(spark, folder), bronze_updates(spark, folder))
     want = duckdb_query(folder, silver.UPSERT_INTO_STATE_SQL)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stop_prediction_age(spark, request, which):
+    folder = request.getfixturevalue(which)
+    use_utc(spark)
+    got = delays.stop_prediction_age(bronze_updates(spark, folder))
+    want = duckdb_query(folder, delays.STOP_PREDICTION_AGE_COUNTS_SQL)
+    assert_same_rows(got.select("route_id", "n", "max_age_s", "n_older_1h"), want)
+    ages = duckdb_query(folder, f"""
+        WITH {delays.PREDICTED_CTE},
+        newest AS (SELECT max(timestamp) AS t FROM bronze_updates WHERE trip_id <> '')
+        SELECT route_id, list_sort(list((SELECT t FROM newest)
+               - epoch(strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT)) AS ages
+        FROM predicted GROUP BY route_id""")
+    exact = {r.route_id: list(r.ages) for r in ages.itertuples()}
+    for row in got.collect():
+        values = exact[row.route_id if row.route_id == row.route_id else None]
+        n = len(values)
+        for q, v in ((0.5, row.p50_age_s), (0.9, row.p90_age_s)):
+            lo = values[max(0, int((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, int((q + 0.01) * n))]
+            assert lo <= v <= hi

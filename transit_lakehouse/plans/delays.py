@@ -19,7 +19,7 @@ from ..operators.stops import adjacent_pairs, count_where
 from ..session import use_utc
 from ..sources.tables import bronze_updates
 from .bronze import keyed_updates
-from .silver import LATEST_STOPS_SQL, latest_stops, stop_predictions
+from .silver import LATEST_STOPS_SQL, latest_stop_rows, latest_stops, stop_predictions
 
 
 def _arrived(col: str = "stop_arrival_time"):
@@ -158,7 +158,7 @@ def hourly_route_delay(bronze: DataFrame, late_s: int = 300) -> DataFrame:
     return rows.groupBy("route_id", hour_start("timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("arrival_delay").alias("avg_delay_s"),
-        F.avg((F.col("arrival_delay") > late_s).cast("double")).alias("p_late"))
+        (F.count_if(F.col("arrival_delay") > late_s) / F.count(F.lit(1))).alias("p_late"))
 
 
 def trip_delay_progression(bronze: DataFrame, chunk_hours: int = 6) -> DataFrame:
@@ -263,6 +263,26 @@ def approx_delay_quantiles(bronze: DataFrame, accuracy: int = 10000) -> DataFram
                             F.col("q")[2].cast("int").alias("p99"))
 
 
+def stop_prediction_age(bronze: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How old the current per-stop predictions are, per route.
+
+    Age is the newest version time in the whole history minus the version
+    of each current prediction (stops with an arrival only). A silver table
+    whose predictions are hours old means its feed stopped updating them.
+    The newest version is a scalar subquery; quantiles are approximate with
+    rank error ``1/accuracy``.
+    """
+    rows = latest_stop_rows(bronze).where(_arrived())
+    newest = bronze.where(has_text("trip_id")).agg(F.max("timestamp")).scalar()
+    aged = rows.select("route_id", (newest - F.col("timestamp")).alias("age_s"))
+    q = F.percentile_approx("age_s", [0.5, 0.9], accuracy)
+    return (aged.groupBy("route_id")
+                .agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("age_s").alias("max_age_s"),
+                     F.count_if(F.col("age_s") > 3600).alias("n_older_1h"))
+                .select("route_id", "n", F.col("q")[0].alias("p50_age_s"),
+                        F.col("q")[1].alias("p90_age_s"), "max_age_s", "n_older_1h"))
+
+
 def busiest_stops(bronze: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """Heavy hitters: stops named in at least ``min_share`` of all stop predictions.
 
@@ -310,6 +330,7 @@ run_segment_run_times = _runner(segment_run_times)
 run_arrival_order_violations = _runner(arrival_order_violations)
 run_approx_delay_quantiles = _runner(approx_delay_quantiles)
 run_busiest_stops = _runner(busiest_stops)
+run_stop_prediction_age = _runner(stop_prediction_age)
 
 
 # --- reference SQL (DuckDB, over the stored tables as views) ----------------------
@@ -487,3 +508,13 @@ WHERE a.arrival_time IS NOT NULL AND a.arrival_time <> 0 AND b.arrival_time IS N
   AND b.arrival_time <> 0 AND b.arrival_time < a.arrival_time
 GROUP BY ALL
 """
+
+STOP_PREDICTION_AGE_COUNTS_SQL = f"""
+WITH {PREDICTED_CTE},
+newest AS (SELECT max(timestamp) AS t FROM bronze_updates WHERE trip_id <> '')
+SELECT route_id, count(*) AS n,
+       max((SELECT t FROM newest) - epoch(strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT) AS max_age_s,
+       count(*) FILTER (WHERE (SELECT t FROM newest)
+                        - epoch(strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT > 3600) AS n_older_1h
+FROM predicted GROUP BY route_id
+"""

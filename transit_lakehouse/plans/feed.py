@@ -353,6 +353,35 @@ def feed_freshness(sources: DataFrame, snapshots: DataFrame, stale_s: int = 300)
         "source_id", "feed_name", "hour", "n", "avg_age_s", "max_age_s", "n_stale")
 
 
+def feed_entity_mix_daily(snapshots: DataFrame) -> DataFrame:
+    """Per feed and UTC day: what the decodable snapshots carried.
+
+    Counts snapshots, entities by kind, trip updates without a trip id or a
+    version, and stop updates without an arrival, so a change in what a feed
+    sends shows up the day it happens. One aggregation over per-snapshot
+    counts taken with array functions (no explode).
+    """
+    d = decodable(snapshots)
+    ent = F.col("entity")
+    tus = F.filter(ent, lambda e: e["trip_update"].isNotNull())
+    stops = F.flatten(F.transform(tus, lambda e: F.coalesce(e["trip_update"]["stop_time_update"],
+                                                            F.array())))
+    per_snapshot = d.select(
+        "source_id", F.to_date("fetched_at").alias("day"),
+        F.size(ent).alias("entities"), F.size(tus).alias("trip_updates"),
+        _count(ent, lambda e: e["has_vehicle"]).alias("vehicles"),
+        _count(ent, lambda e: e["has_alert"]).alias("alerts"),
+        _count(tus, lambda e: e["trip_update"]["trip"]["trip_id"].isNull()).alias("no_trip_id"),
+        _count(tus, lambda e: e["trip_update"]["timestamp"].isNull()).alias("no_version"),
+        F.size(stops).alias("stops"),
+        _count(stops, lambda s: s["arrival"].isNull()).alias("stops_no_arrival"))
+    sums = ["entities", "trip_updates", "vehicles", "alerts", "no_trip_id", "no_version", "stops",
+            "stops_no_arrival"]
+    return per_snapshot.groupBy("source_id", "day").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        *[F.sum(c).cast("bigint").alias(f"n_{c}") for c in sums])
+
+
 # --- runners -------------------------------------------------------------------------
 
 def _runner(fn):
@@ -386,6 +415,7 @@ run_feed_to_messages_first_entity = _runner(feed_to_messages_first_entity)
 run_stop_events_to_messages = _runner(stop_events_to_messages)
 run_feed_to_silver = _runner(feed_to_silver)
 run_snapshot_header_regressions = _runner(snapshot_header_regressions)
+run_feed_entity_mix_daily = _runner(feed_entity_mix_daily)
 run_first_entity_loss = _runner_with_sources(first_entity_loss)
 run_feed_error_rate_daily = _runner_with_sources(feed_error_rate_daily)
 run_feed_freshness = _runner_with_sources(feed_freshness)
