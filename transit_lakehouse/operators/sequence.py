@@ -6,16 +6,21 @@ updates, so these operators split each key into ordered chunks (for example
 one hour of version time), scan the chunks in parallel, and carry the state
 across chunk borders from a small per-(key, chunk) summary:
 
-1. within ``(key, chunk)`` the ordinary window runs on a bounded slice;
-2. a per-(key, chunk) aggregate (map-side combined) gives each chunk's last
-   row or maximum;
-3. a window over those summaries, which hold one row per chunk instead of one
-   per update, gives the carry-in of every chunk;
-4. the carry-in joins back on ``(key, chunk)`` and fills the first row of
-   each chunk.
+1. rows are shuffled once by ``(key, chunk)``; within that partition the
+   ordinary window runs on a bounded slice, and a window aggregate over the
+   whole slice gives each chunk's summary (its last row or maximum);
+2. the summaries, one row per chunk instead of one per update, are ordered
+   per key to give the carry-in of every chunk;
+3. the carry-in joins back on ``(key, chunk)``, which reuses the partitioning
+   of step 1, and fills the first row of each chunk.
 
 The chunk must be monotone in the scan order: rows of a lower chunk come
 before rows of a higher chunk. NULL chunks sort first, as NULL orderings do.
+
+The input feeds two branches (the rows and their chunk summaries), and the
+optimizer prunes each branch to its own columns, so the input plan runs
+twice. Pass an input that is cheap to recompute (a stored table, such as
+the parsed bronze history, rather than raw text to parse) when it matters.
 """
 
 from __future__ import annotations
@@ -26,16 +31,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "__chunk"
+_KEY = "__key"
 _FIRST = "__first_in_chunk"
 _CARRY = "__carry"
+_SUMMARY = "__chunk_summary"
+
+
+def _staged(df: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
+    # One struct key: NULL fields compare equal inside a struct, so the key can
+    # be grouped and joined on with plain equality, and the join reuses the
+    # (key, chunk) partitioning of the scan instead of shuffling it again.
+    return df.withColumn(_KEY, F.struct(*keys)).withColumn(_CHUNK, chunk)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, cond, "left")
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined
+def _chunk_summaries(scanned: DataFrame) -> DataFrame:
+    """One row per (key, chunk) with its summary."""
+    return scanned.groupBy(_KEY, _CHUNK).agg(F.first(_SUMMARY).alias(_SUMMARY))
+
+
+def _carry_in(scanned: DataFrame, frame_end: int, agg) -> DataFrame:
+    """Per (key, chunk): ``agg`` over the summaries of the earlier chunks."""
+    earlier = (Window.partitionBy(_KEY).orderBy(F.col(_CHUNK).asc_nulls_first())
+               .rowsBetween(frame_end, -1))
+    return _chunk_summaries(scanned).select(
+        _KEY, _CHUNK, agg(_SUMMARY).over(earlier).alias(_CARRY))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -46,27 +65,22 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     within a key; the first row of a key gets NULLs.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    staged = df.withColumn(_CHUNK, chunk)
-    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    staged = _staged(df, keys, chunk)
+    in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
+    whole_chunk = Window.partitionBy(_KEY, _CHUNK)
     scanned = staged.select(
         "*",
         *[F.lag(v).over(in_chunk).alias(prefix + v) for v in values],
         (F.row_number().over(in_chunk) == 1).alias(_FIRST),
-    )
-    last_of_chunk = (staged.groupBy(*keys, _CHUNK)
-                     .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("__last")))
-    carry = (last_of_chunk
-             .withColumn(_CARRY, F.lag("__last").over(
-                 Window.partitionBy(*keys).orderBy(F.col(_CHUNK).asc_nulls_first())))
-             .drop("__last"))
-    joined = _null_safe_join(scanned, carry, list(keys) + [_CHUNK])
-    out = joined.select(
-        *[c for c in joined.columns if c not in {_CARRY, _FIRST, _CHUNK} and
-          not any(c == prefix + v for v in values)],
-        *[F.when(F.col(_FIRST), F.col(f"{_CARRY}.{v}")).otherwise(F.col(prefix + v)).alias(prefix + v)
-          for v in values],
-    )
-    return out
+        F.max_by(F.struct(*values), F.struct(*order)).over(whole_chunk).alias(_SUMMARY))
+    carry = _chunk_summaries(scanned).select(
+        _KEY, _CHUNK,
+        F.lag(_SUMMARY).over(Window.partitionBy(_KEY).orderBy(F.col(_CHUNK).asc_nulls_first()))
+        .alias(_CARRY))
+    joined = scanned.join(carry, [_KEY, _CHUNK], "left")
+    fills = {prefix + v: F.when(F.col(_FIRST), F.col(f"{_CARRY}.{v}")).otherwise(F.col(prefix + v))
+             for v in values}
+    return joined.withColumns(fills).drop(_KEY, _CHUNK, _FIRST, _SUMMARY, _CARRY)
 
 
 def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -76,19 +90,16 @@ def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     NULL when no earlier row has a value. ``order`` must break all ties.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    staged = df.withColumn(_CHUNK, chunk)
-    before = (Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    staged = _staged(df, keys, chunk)
+    before = (Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
-    scanned = staged.withColumn("__in_chunk", F.max(value).over(before))
-    chunk_max = staged.groupBy(*keys, _CHUNK).agg(F.max(value).alias("__chunk_max"))
-    carry = (chunk_max
-             .withColumn(_CARRY, F.max("__chunk_max").over(
-                 Window.partitionBy(*keys).orderBy(F.col(_CHUNK).asc_nulls_first())
-                 .rowsBetween(Window.unboundedPreceding, -1)))
-             .drop("__chunk_max"))
-    joined = _null_safe_join(scanned, carry, list(keys) + [_CHUNK])
+    scanned = staged.select(
+        "*", F.max(value).over(before).alias("__in_chunk"),
+        F.max(value).over(Window.partitionBy(_KEY, _CHUNK)).alias(_SUMMARY))
+    carry = _carry_in(scanned, Window.unboundedPreceding, F.max)
+    joined = scanned.join(carry, [_KEY, _CHUNK], "left")
     return (joined.withColumn(out, F.greatest("__in_chunk", _CARRY))
-                  .drop("__in_chunk", _CARRY, _CHUNK))
+                  .drop("__in_chunk", _KEY, _CHUNK, _SUMMARY, _CARRY))
 
 
 def hour_chunk(epoch_seconds: str, hours: int = 1) -> Column:
