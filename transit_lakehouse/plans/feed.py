@@ -232,10 +232,6 @@ def duplicate_snapshots(snapshots: DataFrame, chunk_days: int = 1) -> DataFrame:
 
 # --- publishing -------------------------------------------------------------------
 
-def payload_message(trip_id: Column, *fields: Column) -> tuple[Column, Column]:
-    return utf8_bytes(trip_id), encode_json(*fields)
-
-
 def feed_to_messages(snapshots: DataFrame) -> DataFrame:
     """One keyed JSON trip-update message per trip-update entity, all entities kept."""
     p = trip_payloads(snapshots)

@@ -142,6 +142,12 @@ def feed_poll_stream(spark: SparkSession, sources: DataFrame, timeout_s: float =
             .option("feeds", json.dumps(feeds)).option("timeout", str(timeout_s)).load())
 
 
+def run_poll_feed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One poll round of the active feeds listed in ``<folder>/feed_sources.parquet``."""
+    from .tables import feed_sources
+    return poll_feeds(feed_sources(spark, folder))
+
+
 def land_snapshots(snapshots: DataFrame, path: str, checkpoint_path: str,
                    processing_time: str = "15 seconds"):
     """Append polled snapshots to an archive folder on a processing-time trigger."""
