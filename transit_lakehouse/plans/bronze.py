@@ -167,48 +167,33 @@ def encode_messages(bronze: DataFrame) -> DataFrame:
 
 # --- runners over a folder of stored tables ------------------------------------
 
-def run_latest_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_trips(bronze_updates(spark, folder))
-
-
-def run_upsert_event_order(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_event_order(bronze_updates(spark, folder))
-
-
-def run_upsert_commit_order(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_commit_order(bronze_updates(spark, folder))
-
-
-def run_order_disagreements(spark: SparkSession, folder: str) -> DataFrame:
-    return order_disagreements(bronze_updates(spark, folder))
-
-
-def run_route_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return route_changes(bronze_updates(spark, folder))
-
-
-def run_zero_timestamp_ties(spark: SparkSession, folder: str) -> DataFrame:
-    return zero_timestamp_ties(bronze_updates(spark, folder))
-
-
-def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality_report(bronze_updates(spark, folder))
-
-
-def run_changes_since(spark: SparkSession, folder: str) -> DataFrame:
-    return changes_since(bronze_updates(spark, folder))
+def _runner(fn):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        use_utc(spark)
+        return fn(bronze_updates(spark, folder))
+    run.__name__ = f"run_{fn.__name__}"
+    run.__doc__ = fn.__doc__
+    return run
+
+
+run_latest_trips = _runner(latest_trips)
+run_upsert_event_order = _runner(upsert_event_order)
+run_upsert_commit_order = _runner(upsert_commit_order)
+run_order_disagreements = _runner(order_disagreements)
+run_route_changes = _runner(route_changes)
+run_zero_timestamp_ties = _runner(zero_timestamp_ties)
+run_quality_report = _runner(quality_report)
+run_changes_since = _runner(changes_since)
+run_encode_messages = _runner(encode_messages)
 
 
 def run_retained_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept by retention at the default cutoff, with the history's key columns."""
     use_utc(spark)
     kept = retained_rows(bronze_updates(spark, folder))
     return kept.select("seq", "batch_id", "committed_at", "trip_id", "route_id", "timestamp")
 
 
-def run_encode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_messages(bronze_updates(spark, folder))
-
-
 # --- reference SQL (DuckDB, over the stored tables as views) ----------------------
 # Each statement states the result of the function of the same name, row for
 # row; the test suite runs both and compares them.

@@ -32,6 +32,7 @@ def predicted_stops(bronze: DataFrame) -> DataFrame:
 
 
 def route_delay_summary(bronze: DataFrame) -> DataFrame:
+    """Per route: predicted stops, trips, mean, largest and smallest current delay."""
     return predicted_stops(bronze).groupBy("route_id").agg(
         F.count(F.lit(1)).alias("n_stops"),
         F.countDistinct("trip_id").alias("n_trips"),
@@ -41,6 +42,7 @@ def route_delay_summary(bronze: DataFrame) -> DataFrame:
 
 
 def stop_delay_summary(bronze: DataFrame) -> DataFrame:
+    """Per stop id (exact text): current predictions, routes, mean and largest delay."""
     rows = predicted_stops(bronze).where(F.col("stop_id").isNotNull())
     return rows.groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("n_predictions"),
@@ -50,6 +52,7 @@ def stop_delay_summary(bronze: DataFrame) -> DataFrame:
 
 
 def on_time_share(bronze: DataFrame, early_s: int = 60, late_s: int = 300) -> DataFrame:
+    """Per route: share of current predictions between ``early_s`` early and ``late_s`` late."""
     on_time = F.col("arrival_delay").between(-early_s, late_s)
     per_route = predicted_stops(bronze).groupBy("route_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(on_time).alias("n_on_time"))
@@ -57,6 +60,7 @@ def on_time_share(bronze: DataFrame, early_s: int = 60, late_s: int = 300) -> Da
 
 
 def delay_histogram(bronze: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Per route: current predictions counted in ``bucket_s``-second delay buckets."""
     bucket = F.floor(F.col("arrival_delay") / bucket_s).cast("int")
     return (predicted_stops(bronze).groupBy("route_id", bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n")))

@@ -114,6 +114,7 @@ def field_presence(snapshots: DataFrame) -> DataFrame:
 
 
 def nonempty_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Decodable snapshots holding at least one entity, with their entity count."""
     return (decodable(snapshots).where(F.size("entity") > 0)
             .select("fetch_id", "source_id", "fetched_at", F.size("entity").alias("n_entities")))
 

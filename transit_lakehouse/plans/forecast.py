@@ -84,4 +84,5 @@ def delay_forecast_report(bronze: DataFrame, holdout_share: float = 0.2) -> Data
 
 
 def run_delay_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the bronze history of ``folder`` and report held-out error by horizon."""
     return delay_forecast_report(bronze_updates(spark, folder))

@@ -33,4 +33,5 @@ def stop_network_components(bronze: DataFrame) -> DataFrame:
 
 
 def run_stop_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop network components over the bronze history of ``folder``."""
     return stop_network_components(bronze_updates(spark, folder))

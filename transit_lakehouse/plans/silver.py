@@ -142,46 +142,30 @@ def change_log(bronze: DataFrame) -> DataFrame:
 
 # --- runners -----------------------------------------------------------------
 
-def run_explode_stops(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return explode_stops(bronze_updates(spark, folder))
-
+def _runner(fn):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        use_utc(spark)
+        return fn(bronze_updates(spark, folder))
+    run.__name__ = f"run_{fn.__name__}"
+    run.__doc__ = fn.__doc__
+    return run
 
-def run_latest_stops(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return latest_stops(bronze_updates(spark, folder))
 
-
-def run_silver_stops(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return silver_stops(bronze_updates(spark, folder))
-
-
-def run_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return silver_trips(bronze_updates(spark, folder))
-
-
-def run_latest_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return latest_trip_rows(bronze_updates(spark, folder))
-
-
-def run_commit_order_stops(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return commit_order_stops(bronze_updates(spark, folder))
+run_explode_stops = _runner(explode_stops)
+run_latest_stops = _runner(latest_stops)
+run_silver_stops = _runner(silver_stops)
+run_silver_trips = _runner(silver_trips)
+run_latest_trip_rows = _runner(latest_trip_rows)
+run_commit_order_stops = _runner(commit_order_stops)
+run_change_log = _runner(change_log)
 
 
 def run_upsert_into_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored per-stop table merged with every stop prediction of the bronze history."""
     use_utc(spark)
     return upsert_into_state(silver_stop_state(spark, folder), bronze_updates(spark, folder))
 
 
-def run_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return change_log(bronze_updates(spark, folder))
-
-
 # --- reference SQL (DuckDB, over the stored tables as views) ----------------------
 
 EVENT_TIME_SQL = "strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:%M:%S')"
