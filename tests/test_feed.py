@@ -185,3 +185,22 @@ def test_entity_mix_matches_a_direct_decode(spark, odd):
     got = {(r.source_id, r.day): list(r)[2:]
            for r in feed.feed_entity_mix_daily(feed_snapshots(spark, odd)).collect()}
     assert got == dict(want)
+
+
+def test_archived_snapshot_files_decode(spark, tmp_path):
+    from transit_lakehouse.sources.feed_poll import snapshot_files
+
+    (tmp_path / "a.pb").write_bytes(_feed([TRIP_A, TRIP_B]))
+    (tmp_path / "b.pb").write_bytes(b"<html>oops</html>")
+    (tmp_path / "notes.txt").write_text("not a snapshot")
+    files = snapshot_files(spark, str(tmp_path))
+    got = sorted((r.url.rsplit("/", 1)[-1], r.decode_error is None, r.n_entities)
+                 for r in feed.decode_feed(files).join(files.select("fetch_id", "url"), "fetch_id")
+                 .collect())
+    assert got == [("a.pb", True, 2), ("b.pb", False, None)]
+
+
+def test_header_time_fallback(snapshots):
+    rows = {(r.fetch_id, r.entity_index): r.timestamp
+            for r in feed.trip_payloads(snapshots, header_time_fallback=True).collect()}
+    assert rows[(0, 0)] == 1772517500 and rows[(0, 1)] == 1772517600

@@ -175,15 +175,22 @@ def event_stops(stops: Column) -> Column:
         _event_time(s["departure"]).cast("bigint").alias("departure_time")))
 
 
-def trip_payloads(snapshots: DataFrame) -> DataFrame:
-    """Trip-update entities shaped as message payloads (absent text "", version 0)."""
+def trip_payloads(snapshots: DataFrame, header_time_fallback: bool = False) -> DataFrame:
+    """Trip-update entities shaped as message payloads (absent text "", version 0).
+
+    With ``header_time_fallback`` a trip update without its own timestamp
+    takes the feed header time instead of 0, so its versions no longer tie.
+    """
     rows = entities(snapshots).where(F.col("e.trip_update").isNotNull())
     tu = F.col("e.trip_update")
+    version = [tu["timestamp"]]
+    if header_time_fallback:
+        version.append(F.col("header.timestamp"))
     return rows.select(
         "fetch_id", "entity_index", "source_id", "fetched_at",
         F.coalesce(tu["trip"]["trip_id"], F.lit("")).alias("trip_id"),
         F.coalesce(tu["trip"]["route_id"], F.lit("")).alias("route_id"),
-        F.coalesce(tu["timestamp"], F.lit(0).cast("bigint")).alias("timestamp"),
+        F.coalesce(*version, F.lit(0).cast("bigint")).alias("timestamp"),
         payload_stops(tu["stop_time_update"]).alias("stop_time_updates"))
 
 
@@ -460,8 +467,13 @@ def write_message_log(messages: DataFrame, path: str) -> None:
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
-    """Publish key/value rows to a Kafka topic (needs the Spark Kafka connector)."""
-    writer = (messages.select("key", "value").write.format("kafka")
+    """Publish rows to a Kafka topic (needs the Spark Kafka connector).
+
+    Rows without a ``key`` column are published unkeyed, as the stop-event
+    messages are.
+    """
+    cols = ["key", "value"] if "key" in messages.columns else ["value"]
+    writer = (messages.select(*cols).write.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
     for k, v in options.items():
         writer = writer.option(k, v)

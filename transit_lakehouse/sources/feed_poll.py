@@ -148,6 +148,29 @@ def run_poll_feed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return poll_feeds(feed_sources(spark, folder))
 
 
+def snapshot_files(spark: SparkSession, path: str, glob: str = "*.pb",
+                   stream: bool = False) -> DataFrame:
+    """Archived response bodies stored as files, in the snapshot shape.
+
+    Each file is one fetched body (``binaryFile`` source): the path stands in
+    for the URL, the modification time for the fetch time, and the status is
+    200. With ``stream=True`` new files are picked up as they land.
+    """
+    reader = (spark.readStream.schema("path string, modificationTime timestamp, "
+                                      "length bigint, content binary")
+              if stream else spark.read)
+    files = reader.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.lit(None).cast("bigint").alias("source_id"),
+        F.col("path").alias("url"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.lit("application/x-protobuf").alias("content_type"),
+        "content",
+        F.lit(None).cast("string").alias("error"))
+
+
 def land_snapshots(snapshots: DataFrame, path: str, checkpoint_path: str,
                    processing_time: str = "15 seconds"):
     """Append polled snapshots to an archive folder on a processing-time trigger."""
