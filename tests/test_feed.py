@@ -204,3 +204,51 @@ def test_header_time_fallback(snapshots):
     rows = {(r.fetch_id, r.entity_index): r.timestamp
             for r in feed.trip_payloads(snapshots, header_time_fallback=True).collect()}
     assert rows[(0, 0)] == 1772517500 and rows[(0, 1)] == 1772517600
+
+
+def _payloads_from_python(folder):
+    import pyarrow.parquet as pq
+
+    cls = feed_message_class()
+    trips, events = {}, {}
+    for r in pq.read_table(f"{folder}/feed_snapshots.parquet").to_pylist():
+        err, header, ents = decode_body(r["status"], r["content"], cls)
+        if err is not None:
+            continue
+        for i, e in enumerate(ents):
+            tu = e["trip_update"]
+            if tu is None:
+                continue
+            trip = tu["trip"] or {}
+
+            def when(ev):
+                return None if ev is None else (ev["time"] if ev["time"] is not None else 0)
+
+            trips[(r["fetch_id"], i)] = {
+                "trip_id": trip.get("trip_id") or "", "route_id": trip.get("route_id") or "",
+                "timestamp": tu["timestamp"] or 0,
+                "stop_time_updates": [{
+                    "stop_id": s["stop_id"] if s["stop_id"] is not None else "",
+                    "arrival_delay": (s["arrival"]["delay"] or 0) if s["arrival"] else 0,
+                    "arrival_time": when(s["arrival"])} for s in tu["stop_time_update"]]}
+            events[(r["fetch_id"], i)] = {
+                "entity_id": e["id"], "trip_id": trip.get("trip_id") or "",
+                "route_id": trip.get("route_id") or "", "timestamp": header["timestamp"] or 0,
+                "stop_time_updates": [{
+                    "stop_sequence": s["stop_sequence"] or 0,
+                    "arrival_time": when(s["arrival"]),
+                    "departure_time": when(s["departure"])} for s in tu["stop_time_update"]]}
+    return trips, events
+
+
+def test_published_messages_match_a_direct_decode(spark, odd):
+    from transit_lakehouse.sources.tables import feed_snapshots
+
+    trips, events = _payloads_from_python(odd)
+    snaps = feed_snapshots(spark, odd)
+    got = {(r.fetch_id, r.entity_index): (r.key, json.loads(r.value))
+           for r in feed.feed_to_messages(snaps).collect()}
+    assert got == {k: (v["trip_id"].encode(), v) for k, v in trips.items()}
+    got_events = {(r.fetch_id, r.entity_index): json.loads(r.value)
+                  for r in feed.stop_events_to_messages(snaps).collect()}
+    assert got_events == events
