@@ -125,3 +125,15 @@ def test_sessions_match_a_direct_scan(spark, odd):
     got = {(r.trip_id, r.session_start, r.session_end, r.n_updates)
            for r in messages.trip_activity_sessions(df).collect()}
     assert got == want
+
+
+def test_redeliveries_collapse_like_byte_grouping(spark, odd):
+    import duckdb
+
+    want = duckdb.connect().execute(f"""
+        SELECT arg_min(partition, (timestamp, partition, "offset")) AS p,
+               arg_min("offset", (timestamp, partition, "offset")) AS o, count(*) AS copies
+        FROM '{odd}/trip_messages.parquet' GROUP BY key, value""").fetchall()
+    got = [(r.partition, r.offset, r.copies)
+           for r in messages.dedup_redelivered(trip_messages(spark, odd)).collect()]
+    assert sorted(got) == sorted(want) and any(c > 1 for _, _, c in got)

@@ -89,9 +89,19 @@ def partly_corrupt_messages(messages: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered(messages: DataFrame) -> DataFrame:
-    """One row per distinct (key, value) bytes: the earliest copy and the copy count."""
+    """One row per distinct (key, value) bytes: the earliest copy and the copy count.
+
+    Values are grouped by their SHA-256 digest and length rather than by the
+    bytes themselves, so the shuffle carries a few dozen bytes per message
+    instead of every message body; two different bodies would have to
+    collide in SHA-256 to be merged. A NULL value groups with NULL values
+    only (its digest is NULL), and an empty value with empty values.
+    """
     first = F.struct("timestamp", "partition", "offset")
-    grouped = messages.groupBy("key", "value").agg(
+    digests = messages.select("key", "timestamp", "partition", "offset",
+                              F.sha2(F.col("value"), 256).alias("value_sha256"),
+                              F.length("value").alias("value_length"))
+    grouped = digests.groupBy("key", "value_sha256", "value_length").agg(
         F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"))
     return grouped.select(F.col("first.partition").alias("partition"),
                           F.col("first.offset").alias("offset"), "copies")
