@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from transit_lakehouse.functions.protobuf import decode_body, feed_message_class
 from transit_lakehouse.plans import feed

@@ -18,7 +18,6 @@ from ..operators.sequence import hour_chunk, with_previous
 from ..operators.stops import adjacent_pairs, count_where
 from ..session import use_utc
 from ..sources.tables import bronze_updates
-from .bronze import keyed_updates
 from .silver import LATEST_STOPS_SQL, latest_stop_rows, latest_stops, stop_predictions
 
 
