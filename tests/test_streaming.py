@@ -149,3 +149,19 @@ def test_watermark_drops_only_late_rows(spark, tmp_path):
     # the 12:00 window is final and the late 12:01 row was dropped (watermark 12:50);
     # the 13:00 window is still open when the stream stops
     assert got == {(base, 1, 10.0)}
+
+
+def test_upserts_into_an_existing_table_equal_the_merge(spark, odd, tmp_path):
+    from transit_lakehouse.plans.maintenance import state_as_stored
+    from transit_lakehouse.sources.tables import silver_stop_state
+
+    use_utc(spark)
+    path = str(tmp_path / "silver")
+    state = silver_stop_state(spark, odd)
+    state_as_stored(state).write.partitionBy("route_id").parquet(path)
+    bronze = spark.read.schema(BRONZE_UPDATES).parquet(table_path(odd, "bronze_updates"))
+    sink = silver_stream.SilverSink(path, None, grain="stop")
+    for i, part in enumerate(bronze.randomSplit([1.0, 1.0], seed=3)):
+        sink(part, i)
+    got = silver_stream.read_silver_stops(spark, path).select(*silver.SILVER_STOP_COLUMNS)
+    _same(got, silver.upsert_into_state(state, bronze))

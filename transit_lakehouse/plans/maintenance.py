@@ -31,6 +31,22 @@ def silver_stop_rows(bronze: DataFrame, processing_ts=None) -> DataFrame:
         "timestamp", "seq", "pos", "route_id")
 
 
+def state_as_stored(state: DataFrame) -> DataFrame:
+    """An existing per-stop table in the stored silver shape, ready for upserts.
+
+    The version is recovered from ``event_time`` (UTC text) and the stored
+    row carries no ``seq`` or ``pos``: under the stored ordering (version,
+    then seq, then position, NULL last) an incoming prediction of the same
+    version replaces it, and an older one does not.
+    """
+    return state.select(
+        "trip_id", "stop_id", "event_time", "arrival_delay", "stop_arrival_time",
+        "processing_timestamp",
+        F.unix_timestamp("event_time", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("pos"),
+        F.when(F.col("route_id") != "", F.col("route_id")).alias("route_id"))
+
+
 def rebuild_silver(bronze: DataFrame, table_root: str) -> str:
     """Recompute the per-stop silver table from the full history as a new version."""
     return versions.write_version(silver_stop_rows(bronze), table_root, partition_by="route_id")
