@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against SQL stating its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

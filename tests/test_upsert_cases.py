@@ -23,7 +23,7 @@ def _stops(text):
     return out
 
 
-# batch, seq, trip_id, route_id, timestamp, stops ("stop:delay@time")
+# Made-up batches for the test: batch, seq, trip_id, route_id, timestamp, stops ("stop:delay@time")
 ROWS = [
     (1, 1, "trip1", "A", 100, "s1:10@700 s2:20@800"),
     (1, 2, "trip1", "A", 200, "s2:25@805"),

@@ -194,7 +194,7 @@ def run_retained_rows(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("seq", "batch_id", "committed_at", "trip_id", "route_id", "timestamp")
 
 
-# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+# --- expected results as SQL (DuckDB, over the stored tables as views) -----------
 # Each statement states the result of the function of the same name, row for
 # row; the test suite runs both and compares them.
 

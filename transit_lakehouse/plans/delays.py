@@ -336,7 +336,7 @@ run_busiest_stops = _runner(busiest_stops)
 run_stop_prediction_age = _runner(stop_prediction_age)
 
 
-# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+# --- expected results as SQL (DuckDB, over the stored tables as views) -----------
 
 PREDICTED_CTE = f"""
 latest AS ({LATEST_STOPS_SQL}),

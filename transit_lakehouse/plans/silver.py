@@ -166,7 +166,7 @@ def run_upsert_into_state(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_into_state(silver_stop_state(spark, folder), bronze_updates(spark, folder))
 
 
-# --- reference SQL (DuckDB, over the stored tables as views) ----------------------
+# --- expected results as SQL (DuckDB, over the stored tables as views) -----------
 
 EVENT_TIME_SQL = "strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:%M:%S')"
 
