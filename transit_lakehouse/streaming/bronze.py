@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..plans.messages import PAYLOAD_COLUMNS, messages_to_bronze_rows
+from ..plans.messages import PAYLOAD_COLUMNS, parse_messages
 from ..schemas import MESSAGE_ENVELOPE, TRIP_UPDATE_WITH_CORRUPT
 
 # The history keeps route_id exactly as sent inside the files and partitions
@@ -26,7 +26,8 @@ from ..schemas import MESSAGE_ENVELOPE, TRIP_UPDATE_WITH_CORRUPT
 HISTORY_PARTITION = "route_partition"
 
 BRONZE_HISTORY = T.StructType(
-    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("arrived_at", T.TimestampType())]
     + list(TRIP_UPDATE_WITH_CORRUPT.fields)
     + [T.StructField(HISTORY_PARTITION, T.StringType())])
 
@@ -55,8 +56,10 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 
 
 def history_rows(messages: DataFrame) -> DataFrame:
-    """Parsed history rows with the route partition column."""
-    return messages_to_bronze_rows(messages).withColumn(HISTORY_PARTITION, F.col("route_id"))
+    """Parsed history rows with the arrival time and the route partition column."""
+    return (parse_messages(messages)
+            .select("partition", "offset", "arrived_at", *PAYLOAD_COLUMNS)
+            .withColumn(HISTORY_PARTITION, F.col("route_id")))
 
 
 def start_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path: str,
@@ -101,4 +104,5 @@ def history_as_updates(history: DataFrame) -> DataFrame:
     """
     return history.select(F.col("offset").alias("seq"), F.lit(None).cast("bigint").alias("batch_id"),
                           F.lit(None).cast("timestamp").alias("committed_at"),
-                          "trip_id", "route_id", "timestamp", "stop_time_updates", "corrupt_record")
+                          "trip_id", "route_id", "timestamp", "stop_time_updates", "corrupt_record",
+                          "arrived_at", "partition", "offset")

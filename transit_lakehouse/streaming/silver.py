@@ -28,31 +28,45 @@ from ..operators.stops import explode_positions
 from ..schemas import BRONZE_UPDATES, STOP_TIME_UPDATE
 from .upsert import KeyedUpsert
 
-SILVER_STOPS_STORED = T.StructType([
-    T.StructField("trip_id", T.StringType()),
-    T.StructField("stop_id", T.StringType()),
-    T.StructField("event_time", T.StringType()),
-    T.StructField("arrival_delay", T.IntegerType()),
-    T.StructField("stop_arrival_time", T.LongType()),
-    T.StructField("processing_timestamp", T.TimestampType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("route_id", T.StringType()),
-])
-
-SILVER_TRIPS_STORED = T.StructType([
-    T.StructField("trip_id", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("event_time", T.StringType()),
-    T.StructField("stop_time_updates", T.ArrayType(STOP_TIME_UPDATE)),
-    T.StructField("processing_timestamp", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("route_id", T.StringType()),
-])
-
-STOP_ORDER = ("timestamp", "seq", "pos")
-TRIP_ORDER = ("timestamp", "seq")
+SEQ_TIEBREAK = (("seq", T.LongType()),)
+
+# Message-log order when no bronze seq exists: arrival time, then log
+# partition, then offset.
+MESSAGE_TIEBREAK = (("arrived_at", T.TimestampType()), ("partition", T.IntegerType()),
+                    ("offset", T.LongType()))
+
+
+def stored_stops_schema(tiebreak=SEQ_TIEBREAK) -> T.StructType:
+    """Stored per-stop silver: visible columns, ordering columns, route partition."""
+    return T.StructType([
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("stop_id", T.StringType()),
+        T.StructField("event_time", T.StringType()),
+        T.StructField("arrival_delay", T.IntegerType()),
+        T.StructField("stop_arrival_time", T.LongType()),
+        T.StructField("processing_timestamp", T.TimestampType()),
+        T.StructField("timestamp", T.LongType()),
+        *[T.StructField(name, dtype) for name, dtype in tiebreak],
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("route_id", T.StringType()),
+    ])
+
+
+def stored_trips_schema(tiebreak=SEQ_TIEBREAK) -> T.StructType:
+    """Stored per-trip silver: visible columns, ordering columns, route partition."""
+    return T.StructType([
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("event_time", T.StringType()),
+        T.StructField("stop_time_updates", T.ArrayType(STOP_TIME_UPDATE)),
+        T.StructField("processing_timestamp", T.TimestampType()),
+        *[T.StructField(name, dtype) for name, dtype in tiebreak],
+        T.StructField("route_id", T.StringType()),
+    ])
+
+
+SILVER_STOPS_STORED = stored_stops_schema()
+SILVER_TRIPS_STORED = stored_trips_schema()
 
 
 def bronze_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -71,7 +85,7 @@ def rejected_updates(batch: DataFrame) -> DataFrame:
     return batch.where(~has_text("trip_id"))
 
 
-def stop_rows(batch: DataFrame, processing_ts) -> DataFrame:
+def stop_rows(batch: DataFrame, processing_ts, tiebreak=SEQ_TIEBREAK) -> DataFrame:
     """Stored per-stop rows of one batch of bronze updates."""
     keyed = batch.where(has_text("trip_id")).withColumn("route_id", blank_to_null("route_id"))
     stops = explode_positions(keyed, "stop_time_updates", element="s", pos="pos")
@@ -81,35 +95,43 @@ def stop_rows(batch: DataFrame, processing_ts) -> DataFrame:
         F.col("s.arrival_delay").alias("arrival_delay"),
         F.col("s.arrival_time").alias("stop_arrival_time"),
         F.lit(processing_ts).cast("timestamp").alias("processing_timestamp"),
-        "timestamp", "seq", "pos", "route_id")
+        "timestamp", *[name for name, _ in tiebreak], "pos", "route_id")
 
 
-def trip_rows(batch: DataFrame, processing_ts) -> DataFrame:
+def trip_rows(batch: DataFrame, processing_ts, tiebreak=SEQ_TIEBREAK) -> DataFrame:
     """Stored per-trip rows of one batch of bronze updates."""
     keyed = batch.where(has_text("trip_id")).withColumn("route_id", blank_to_null("route_id"))
     return keyed.select(
         "trip_id", "timestamp", event_time_text("timestamp").alias("event_time"),
         "stop_time_updates",
         F.lit(processing_ts).cast("timestamp").alias("processing_timestamp"),
-        "seq", "route_id")
+        *[name for name, _ in tiebreak], "route_id")
 
 
 class SilverSink:
-    """``foreachBatch`` body: rejects appended, keyed rows upserted per route."""
+    """``foreachBatch`` body: rejects appended, keyed rows upserted per route.
 
-    def __init__(self, silver_path: str, rejects_path: str | None, grain: str = "stop"):
+    ``tiebreak`` names the columns that order two updates of the same
+    version (default the bronze ``seq``; ``MESSAGE_TIEBREAK`` for rows that
+    come straight from the message log).
+    """
+
+    def __init__(self, silver_path: str, rejects_path: str | None, grain: str = "stop",
+                 tiebreak=SEQ_TIEBREAK):
         if grain not in ("stop", "trip"):
             raise ValueError("grain must be 'stop' or 'trip'")
         self.grain = grain
         self.rejects_path = rejects_path
+        self.tiebreak = tuple(tiebreak)
+        names = [name for name, _ in self.tiebreak]
         if grain == "stop":
-            self.upsert = KeyedUpsert(silver_path, SILVER_STOPS_STORED,
+            self.upsert = KeyedUpsert(silver_path, stored_stops_schema(self.tiebreak),
                                       ["route_id", "trip_id", "stop_id"],
-                                      newest_first(*STOP_ORDER), "route_id")
+                                      newest_first("timestamp", *names, "pos"), "route_id")
         else:
-            self.upsert = KeyedUpsert(silver_path, SILVER_TRIPS_STORED,
+            self.upsert = KeyedUpsert(silver_path, stored_trips_schema(self.tiebreak),
                                       ["route_id", "trip_id"],
-                                      newest_first(*TRIP_ORDER), "route_id")
+                                      newest_first("timestamp", *names), "route_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc)
@@ -120,7 +142,8 @@ class SilverSink:
             if self.rejects_path:
                 (rejected_updates(batch).withColumn("rejected_batch", F.lit(batch_id))
                  .write.mode("append").parquet(self.rejects_path))
-            rows = stop_rows(batch, stamp) if self.grain == "stop" else trip_rows(batch, stamp)
+            rows = (stop_rows(batch, stamp, self.tiebreak) if self.grain == "stop"
+                    else trip_rows(batch, stamp, self.tiebreak))
             self.upsert.merge(rows)
         finally:
             batch.unpersist()
@@ -128,9 +151,11 @@ class SilverSink:
 
 def start_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
                  rejects_path: str | None = None, grain: str = "stop",
-                 available_now: bool = True, processing_time: str | None = None):
+                 available_now: bool = True, processing_time: str | None = None,
+                 tiebreak=SEQ_TIEBREAK):
     """Start the silver upsert stream over a bronze stream; returns the query."""
-    writer = (bronze.writeStream.foreachBatch(SilverSink(silver_path, rejects_path, grain))
+    sink = SilverSink(silver_path, rejects_path, grain, tiebreak)
+    writer = (bronze.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -140,23 +165,25 @@ def start_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
 
 
 def run_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
-               rejects_path: str | None = None, grain: str = "stop") -> None:
+               rejects_path: str | None = None, grain: str = "stop",
+               tiebreak=SEQ_TIEBREAK) -> None:
     """Apply everything available now, then stop."""
-    query = start_silver(bronze, silver_path, checkpoint_path, rejects_path, grain)
+    query = start_silver(bronze, silver_path, checkpoint_path, rejects_path, grain,
+                         tiebreak=tiebreak)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
-def read_silver_stops(spark: SparkSession, silver_path: str) -> DataFrame:
+def read_silver_stops(spark: SparkSession, silver_path: str, tiebreak=SEQ_TIEBREAK) -> DataFrame:
     """The per-stop silver table as readers see it (ordering columns hidden)."""
-    return (spark.read.schema(SILVER_STOPS_STORED).parquet(silver_path)
+    return (spark.read.schema(stored_stops_schema(tiebreak)).parquet(silver_path)
             .select("route_id", "trip_id", "stop_id", "event_time", "arrival_delay",
                     "stop_arrival_time", "processing_timestamp"))
 
 
-def read_silver_trips(spark: SparkSession, silver_path: str) -> DataFrame:
+def read_silver_trips(spark: SparkSession, silver_path: str, tiebreak=SEQ_TIEBREAK) -> DataFrame:
     """The per-trip silver table as readers see it."""
-    return (spark.read.schema(SILVER_TRIPS_STORED).parquet(silver_path)
+    return (spark.read.schema(stored_trips_schema(tiebreak)).parquet(silver_path)
             .select("route_id", "trip_id", "timestamp", "event_time", "stop_time_updates",
                     "processing_timestamp"))
