@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.payload import blank_to_null, encode_json, has_text, utf8_bytes
 from ..operators.latest import keep_first, newest_first
 from ..session import use_utc
+from ..sources import message_log
 from ..sources.tables import bronze_updates
 
 TRIP_KEY = ["route_id", "trip_id"]
@@ -165,6 +166,13 @@ def encode_messages(bronze: DataFrame) -> DataFrame:
         encode_json("trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"))
 
 
+def bronze_message_log(bronze: DataFrame, topic: str = "trip_updates",
+                       n_partitions: int = 12) -> DataFrame:
+    """Re-encoded bronze rows as Kafka records, the bronze ``seq`` in a header."""
+    return message_log.to_log(encode_messages(bronze), ["seq"], topic, n_partitions,
+                              {"seq": F.col("seq")})
+
+
 # --- runners over a folder of stored tables ------------------------------------
 
 def _runner(fn):

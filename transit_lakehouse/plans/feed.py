@@ -18,6 +18,7 @@ from ..functions.time import event_time_text, whole_epoch_seconds
 from ..operators.latest import keep_first
 from ..operators.sequence import with_max_before, with_previous
 from ..session import use_utc
+from ..sources import message_log
 from ..sources.tables import feed_snapshots, feed_sources
 
 # --- decoding and profiling ------------------------------------------------------
@@ -439,42 +440,39 @@ def run_departure_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
                      n_partitions: int = 12) -> DataFrame:
-    """Trip-update messages in the Kafka envelope, as the producer publishes them.
+    """Trip-update messages as Kafka records, in publication order.
 
-    The log partition is a hash of the key, so all messages of a trip share
-    one partition. Offsets come from a distributed sort on (fetched_at,
-    fetch_id, entity_index) followed by ``monotonically_increasing_id``: they
-    are unique and increase with publication order (not dense), without
-    numbering rows in a single task.
+    Keyed by trip id (so a trip stays in one log partition), timestamped with
+    the fetch time, offsets increasing with (fetched_at, fetch_id, entity
+    index); the snapshot and entity travel in the ``fetch_id`` and
+    ``entity_index`` headers.
     """
     p = trip_payloads(snapshots)
-    msgs = p.select(
-        utf8_bytes("trip_id").alias("key"),
-        encode_json("trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("trip_id"), F.lit(n_partitions)).cast("int").alias("partition"),
-        "fetched_at", "fetch_id", "entity_index")
-    ordered = msgs.orderBy("fetched_at", "fetch_id", "entity_index")
-    return ordered.select("key", "value", "topic", "partition",
-                          F.monotonically_increasing_id().alias("offset"),
-                          F.col("fetched_at").alias("timestamp"),
-                          F.lit(0).alias("timestampType"))
-
-
-def write_message_log(messages: DataFrame, path: str) -> None:
-    """Append envelope rows to a message-log folder (the offline stand-in for a topic)."""
-    messages.write.mode("append").parquet(path)
-
-
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
-    """Publish rows to a Kafka topic (needs the Spark Kafka connector).
-
-    Rows without a ``key`` column are published unkeyed, as the stop-event
-    messages are.
-    """
-    cols = ["key", "value"] if "key" in messages.columns else ["value"]
-    writer = (messages.select(*cols).write.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save()
+    msgs = p.select("fetch_id", "entity_index", "fetched_at",
+                    utf8_bytes("trip_id").alias("key"),
+                    encode_json("trip_id", "route_id", "timestamp", "stop_time_updates")
+                    .alias("value"))
+    return message_log.to_log(
+        msgs, ["fetched_at", "fetch_id", "entity_index"], topic, n_partitions,
+        {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
+        arrival=F.col("fetched_at"))
+
+
+def first_entity_message_log(snapshots: DataFrame, topic: str = "trip_updates",
+                             n_partitions: int = 12) -> DataFrame:
+    """The single-entity producer's messages as Kafka records (``fetch_id`` header)."""
+    msgs = feed_to_messages_first_entity(snapshots).join(
+        snapshots.select("fetch_id", "fetched_at"), "fetch_id")
+    return message_log.to_log(msgs, ["fetched_at", "fetch_id"], topic, n_partitions,
+                              {"fetch_id": F.col("fetch_id")}, arrival=F.col("fetched_at"))
+
+
+def stop_event_message_log(snapshots: DataFrame, topic: str = "stop_events",
+                           n_partitions: int = 6) -> DataFrame:
+    """Unkeyed arrival-and-departure messages as Kafka records."""
+    msgs = stop_events_to_messages(snapshots).join(
+        snapshots.select("fetch_id", "fetched_at"), "fetch_id")
+    return message_log.to_log(
+        msgs, ["fetched_at", "fetch_id", "entity_index"], topic, n_partitions,
+        {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
+        arrival=F.col("fetched_at"))
