@@ -251,3 +251,23 @@ def test_published_messages_match_a_direct_decode(spark, odd):
     got_events = {(r.fetch_id, r.entity_index): json.loads(r.value)
                   for r in feed.stop_events_to_messages(snaps).collect()}
     assert got_events == events
+
+
+def test_message_log_round_trip_keeps_provenance(spark, snapshots, tmp_path):
+    from transit_lakehouse.sources import message_log
+
+    path = str(tmp_path / "log")
+    message_log.write_message_log(feed.trip_message_log(snapshots), path)
+    back = message_log.read_message_log(spark, path)
+    got = sorted((int(r.fid), int(r.idx), r.key, r.value, r.partition, r.offset) for r in back.select(
+        message_log.header("fetch_id").alias("fid"), message_log.header("entity_index").alias("idx"),
+        "key", "value", "partition", "offset").collect())
+    want = sorted((r.fetch_id, r.entity_index, r.key, r.value)
+                  for r in feed.feed_to_messages(snapshots).collect())
+    assert [g[:4] for g in got] == want
+    by_key = {}
+    for fid, idx, key, _, part, off in got:
+        by_key.setdefault(key, set()).add(part)
+    assert all(len(parts) == 1 for parts in by_key.values())
+    offsets = [g[5] for g in sorted(got)]
+    assert offsets == sorted(offsets) and len(set(offsets)) == len(offsets)
