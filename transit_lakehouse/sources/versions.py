@@ -18,18 +18,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{8})$")
-
+from .storage import filesystem
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+_VERSION = re.compile(r"^v(\d{8})$")
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write has committed."""
-    fs, hroot, jvm = _filesystem(spark, root)
+    fs, hroot, jvm = filesystem(spark, root)
     if not fs.exists(hroot):
         return []
     found = []

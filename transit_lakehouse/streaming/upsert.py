@@ -28,16 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.latest import keep_first
-
-
-def _table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:  # a missing path raises AnalysisException
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+from ..sources import storage
 
 
 def partition_filter(col: str, values: list) -> Column:
@@ -75,7 +66,7 @@ class KeyedUpsert:
         touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
         if not touched:
             return
-        if _table_exists(spark, self.path, self.schema):
+        if storage.exists(spark, self.path):
             current = self.read(spark).where(partition_filter(self.partition_col, touched))
             merged = keep_first(current.unionByName(incoming), self.keys, self.order)
         else:
