@@ -165,3 +165,16 @@ def test_upserts_into_an_existing_table_equal_the_merge(spark, odd, tmp_path):
         sink(part, i)
     got = silver_stream.read_silver_stops(spark, path).select(*silver.SILVER_STOP_COLUMNS)
     _same(got, silver.upsert_into_state(state, bronze))
+
+
+def test_retried_batch_does_not_duplicate_rejects(spark, tmp_path):
+    use_utc(spark)
+    rows = [(1, 1, T0, None, "A", 10, [("s", 1, 100)], None),
+            (2, 1, T0, "t", "A", 10, [("s", 1, 100)], None)]
+    batch = spark.createDataFrame(rows, BRONZE_UPDATES)
+    path, rejects = str(tmp_path / "silver"), str(tmp_path / "rejects")
+    sink = silver_stream.SilverSink(path, rejects, grain="stop")
+    sink(batch, 7)
+    sink(batch, 7)  # the same micro-batch again, as after a failure before its commit
+    assert spark.read.parquet(rejects).count() == 1
+    assert silver_stream.read_silver_stops(spark, path).count() == 1

@@ -168,8 +168,8 @@ def encode_messages(bronze: DataFrame) -> DataFrame:
 
 def bronze_message_log(bronze: DataFrame, topic: str = "trip_updates",
                        n_partitions: int = 12) -> DataFrame:
-    """Re-encoded bronze rows as Kafka records, the bronze ``seq`` in a header."""
-    return message_log.to_log(encode_messages(bronze), ["seq"], topic, n_partitions,
+    """Re-encoded bronze rows as Kafka records in ``seq`` order, the ``seq`` in a header."""
+    return message_log.to_log(encode_messages(bronze.orderBy("seq")), topic, n_partitions,
                               {"seq": F.col("seq")})
 
 

@@ -200,7 +200,7 @@ def departure_payloads(snapshots: DataFrame) -> DataFrame:
     rows = entities(snapshots).where(F.col("e.trip_update").isNotNull())
     tu = F.col("e.trip_update")
     return rows.select(
-        "fetch_id", "entity_index", F.col("e.id").alias("entity_id"),
+        "fetch_id", "entity_index", "fetched_at", F.col("e.id").alias("entity_id"),
         F.coalesce(tu["trip"]["trip_id"], F.lit("")).alias("trip_id"),
         F.coalesce(tu["trip"]["route_id"], F.lit("")).alias("route_id"),
         F.coalesce(F.col("header.timestamp"), F.lit(0).cast("bigint")).alias("timestamp"),
@@ -260,7 +260,7 @@ def feed_to_messages_first_entity(snapshots: DataFrame) -> DataFrame:
 
 def stop_events_to_messages(snapshots: DataFrame) -> DataFrame:
     """Unkeyed arrival-and-departure event messages, one per trip-update entity."""
-    p = departure_payloads(snapshots)
+    p = departure_payloads(snapshots).drop("fetched_at")
     return p.select("fetch_id", "entity_index",
                     encode_json("entity_id", "trip_id", "route_id", "timestamp",
                                 "stop_time_updates").alias("value"))
@@ -435,7 +435,7 @@ def run_trip_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def run_departure_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-update entities shaped as arrival-and-departure events."""
     use_utc(spark)
-    return departure_payloads(feed_snapshots(spark, folder))
+    return departure_payloads(feed_snapshots(spark, folder)).drop("fetched_at")
 
 
 def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
@@ -445,15 +445,17 @@ def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
     Keyed by trip id (so a trip stays in one log partition), timestamped with
     the fetch time, offsets increasing with (fetched_at, fetch_id, entity
     index); the snapshot and entity travel in the ``fetch_id`` and
-    ``entity_index`` headers.
+    ``entity_index`` headers. The raw snapshots are sorted before decoding
+    (the decode and the entity explode keep row order), so the sort samples
+    cheap stored rows rather than re-running the decode.
     """
-    p = trip_payloads(snapshots)
+    p = trip_payloads(snapshots.orderBy("fetched_at", "fetch_id"))
     msgs = p.select("fetch_id", "entity_index", "fetched_at",
                     utf8_bytes("trip_id").alias("key"),
                     encode_json("trip_id", "route_id", "timestamp", "stop_time_updates")
                     .alias("value"))
     return message_log.to_log(
-        msgs, ["fetched_at", "fetch_id", "entity_index"], topic, n_partitions,
+        msgs, topic, n_partitions,
         {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
         arrival=F.col("fetched_at"))
 
@@ -461,18 +463,23 @@ def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
 def first_entity_message_log(snapshots: DataFrame, topic: str = "trip_updates",
                              n_partitions: int = 12) -> DataFrame:
     """The single-entity producer's messages as Kafka records (``fetch_id`` header)."""
-    msgs = feed_to_messages_first_entity(snapshots).join(
-        snapshots.select("fetch_id", "fetched_at"), "fetch_id")
-    return message_log.to_log(msgs, ["fetched_at", "fetch_id"], topic, n_partitions,
-                              {"fetch_id": F.col("fetch_id")}, arrival=F.col("fetched_at"))
+    p = trip_payloads(snapshots.orderBy("fetched_at", "fetch_id")).where(
+        F.col("entity_index") == 0)
+    msgs = p.select("fetch_id", "fetched_at", utf8_bytes("trip_id").alias("key"),
+                    encode_json("trip_id", "route_id", "timestamp", "stop_time_updates")
+                    .alias("value"))
+    return message_log.to_log(msgs, topic, n_partitions, {"fetch_id": F.col("fetch_id")},
+                              arrival=F.col("fetched_at"))
 
 
 def stop_event_message_log(snapshots: DataFrame, topic: str = "stop_events",
                            n_partitions: int = 6) -> DataFrame:
     """Unkeyed arrival-and-departure messages as Kafka records."""
-    msgs = stop_events_to_messages(snapshots).join(
-        snapshots.select("fetch_id", "fetched_at"), "fetch_id")
+    p = departure_payloads(snapshots.orderBy("fetched_at", "fetch_id"))
+    msgs = p.select("fetch_id", "entity_index", "fetched_at",
+                    encode_json("entity_id", "trip_id", "route_id", "timestamp",
+                                "stop_time_updates").alias("value"))
     return message_log.to_log(
-        msgs, ["fetched_at", "fetch_id", "entity_index"], topic, n_partitions,
+        msgs, topic, n_partitions,
         {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
         arrival=F.col("fetched_at"))

@@ -41,16 +41,17 @@ def header(name: str, headers_col: str = "headers") -> Column:
     return F.decode(F.get(found, 0)["value"], "UTF-8")
 
 
-def to_log(messages: DataFrame, order: list[str], topic: str, n_partitions: int = 12,
+def to_log(messages: DataFrame, topic: str, n_partitions: int = 12,
            header_columns: Mapping[str, Column] | None = None,
            arrival: Column | None = None) -> DataFrame:
     """Envelope rows for ``messages`` (``value`` and optionally ``key``).
 
     Keyed messages go to the partition a hash of the key picks, so all
     messages of a trip share one partition; unkeyed ones are spread by a hash
-    of the value. Offsets come from a distributed sort on ``order`` followed
-    by ``monotonically_increasing_id``: unique and increasing with the
-    publication order (not dense), without numbering rows in one task.
+    of the value. Offsets are ``monotonically_increasing_id``: unique and
+    increasing with the partition and row order of ``messages`` (not dense),
+    without numbering rows in one task. Pass ``messages`` in publication
+    order, for example sorted before a row-order-preserving decode.
     """
     keyed = "key" in messages.columns
     key = F.col("key") if keyed else F.lit(None).cast("binary")
@@ -60,10 +61,8 @@ def to_log(messages: DataFrame, order: list[str], topic: str, n_partitions: int
         F.pmod(F.xxhash64(partition_of), F.lit(n_partitions)).cast("int").alias("partition"),
         (arrival if arrival is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        headers(header_columns or {}).cast(HEADERS_TYPE).alias("headers"),
-        *order)
-    ordered = staged.orderBy(*order)
-    return ordered.select("key", "value", "topic", "partition",
+        headers(header_columns or {}).cast(HEADERS_TYPE).alias("headers"))
+    return staged.select("key", "value", "topic", "partition",
                           F.monotonically_increasing_id().alias("offset"),
                           "timestamp", "timestampType", "headers")
 

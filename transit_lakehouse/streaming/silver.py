@@ -140,8 +140,10 @@ class SilverSink:
         batch = batch.persist()
         try:
             if self.rejects_path:
+                # one folder per batch, replaced on a retry of the same batch
                 (rejected_updates(batch).withColumn("rejected_batch", F.lit(batch_id))
-                 .write.mode("append").parquet(self.rejects_path))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("rejected_batch").parquet(self.rejects_path))
             rows = (stop_rows(batch, stamp, self.tiebreak) if self.grain == "stop"
                     else trip_rows(batch, stamp, self.tiebreak))
             self.upsert.merge(rows)

@@ -66,18 +66,26 @@ MESSAGES_PER_MINUTE = T.StructType([
 ])
 
 
-def messages_per_minute(messages: DataFrame) -> DataFrame:
+def messages_per_minute(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Per arrival minute and partition: messages, distinct non-NULL keys, empty values.
 
     The distinct keys of a group are kept as a set in the aggregation state,
-    which is bounded by the trips active in one minute of one partition.
+    which is bounded by the trips active in one minute of one partition. On a
+    stream, ``watermark`` lets Spark drop the state of minutes that old; the
+    arrival time is stamped by the log itself, so it only trails across
+    partitions and a generous allowance drops nothing.
     """
     empty = F.col("value").isNull() | (F.length("value") == 0)
-    return (messages.groupBy(F.date_trunc("minute", "timestamp").alias("window_start"),
-                             "partition")
+    if watermark:
+        messages = messages.withWatermark("timestamp", watermark)
+    # a tumbling window on the watermarked column (not date_trunc) lets Spark
+    # evict the state of closed minutes; its start is the UTC minute
+    return (messages.groupBy(F.window("timestamp", "1 minute").alias("w"), "partition")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.size(F.collect_set("key")).cast("bigint").alias("n_keys"),
-                 F.count_if(empty).alias("n_null_value")))
+                 F.count_if(empty).alias("n_null_value"))
+            .select(F.col("w.start").alias("window_start"), "partition", "n_messages", "n_keys",
+                    "n_null_value"))
 
 
 class _RateSink:
@@ -89,9 +97,10 @@ class _RateSink:
         self.upsert.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
 
-def run_messages_per_minute(messages: DataFrame, out_path: str, checkpoint_path: str) -> None:
+def run_messages_per_minute(messages: DataFrame, out_path: str, checkpoint_path: str,
+                            watermark: str = "1 hour") -> None:
     """Maintain the per-minute rate table from a message stream (update mode)."""
-    query = (messages_per_minute(messages).writeStream
+    query = (messages_per_minute(messages, watermark).writeStream
              .outputMode("update").foreachBatch(_RateSink(out_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
