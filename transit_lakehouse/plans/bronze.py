@@ -105,22 +105,33 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 
     A repeated version is a row whose (trip_id, route_id, timestamp, stop
     list) equals an earlier row (by seq) anywhere in the table; it counts in
-    the batch where the extra copy landed.
+    the batch where the extra copy landed. The per-row counts are taken
+    before any shuffle, and the window that finds repeats shuffles only the
+    version columns with a SHA-256 digest of the stop list's JSON text
+    (equal lists give equal text), never the lists themselves.
     """
-    version = ["trip_id", "route_id", "timestamp", "stop_time_updates"]
-    first_copy = Window.partitionBy(*version).orderBy("seq")
     stops = F.col("stop_time_updates")
-    marked = bronze.withColumn("is_dup", F.row_number().over(first_copy) > 1)
+    per_row = bronze.select(
+        "batch_id", "seq", "trip_id", "route_id", "timestamp",
+        F.sha2(F.to_json(stops), 256).alias("stops_sha256"),
+        F.col("corrupt_record").isNotNull().alias("corrupt"),
+        (~has_text("trip_id")).alias("no_trip"),
+        (~has_text("route_id")).alias("no_route"),
+        (stops.isNull() | (F.size(stops) == 0)).alias("no_stops"),
+        F.coalesce(F.size(F.filter(stops, lambda s: s["arrival_time"].isNull())),
+                   F.lit(0)).alias("stops_no_arrival"))
+    version = ["trip_id", "route_id", "timestamp", "stops_sha256"]
+    marked = per_row.withColumn(
+        "is_dup", F.row_number().over(Window.partitionBy(*version).orderBy("seq")) > 1)
     return marked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("corrupt_record").isNotNull()).alias("n_corrupt"),
-        F.count_if(~has_text("trip_id")).alias("n_no_trip"),
-        F.count_if(~has_text("route_id")).alias("n_no_route"),
+        F.count_if("corrupt").alias("n_corrupt"),
+        F.count_if("no_trip").alias("n_no_trip"),
+        F.count_if("no_route").alias("n_no_route"),
         F.count_if(F.col("timestamp").isNull()).alias("n_ts_null"),
         F.count_if(F.col("timestamp") == 0).alias("n_ts_zero"),
-        F.count_if(stops.isNull() | (F.size(stops) == 0)).alias("n_no_stops"),
-        F.coalesce(F.sum(F.size(F.filter(stops, lambda s: s["arrival_time"].isNull()))),
-                   F.lit(0)).cast("bigint").alias("n_stops_no_arrival"),
+        F.count_if("no_stops").alias("n_no_stops"),
+        F.sum("stops_no_arrival").cast("bigint").alias("n_stops_no_arrival"),
         F.count_if("is_dup").alias("n_dup_versions"),
     )
 

@@ -192,11 +192,14 @@ def trip_activity_sessions(messages: DataFrame, gap_s: int = 1800,
     borders whenever the gap between them is at most ``gap_s``.
     """
     text = utf8_text("value")
-    rows = (messages.select(text.alias("value_text"), parse_trip_update(text).alias("p"))
+    rows = (messages.select(F.sha2(text, 256).alias("value_sha256"),
+                            parse_trip_update(text).alias("p"))
             .select(F.col("p.trip_id").alias("trip_id"), F.col("p.timestamp").alias("timestamp"),
-                    "value_text")
+                    "value_sha256")
             .where(has_text("trip_id") & (F.col("timestamp") > 0)))
-    distinct_updates = rows.dropDuplicates(["trip_id", "timestamp", "value_text"])
+    # redeliveries count once: the value is compared by digest, so the
+    # de-duplication shuffles a few dozen bytes per message, not the body
+    distinct_updates = rows.dropDuplicates(["trip_id", "timestamp", "value_sha256"])
     ts = F.timestamp_seconds("timestamp")
     partial = (distinct_updates
                .withColumn("chunk", F.floor(F.col("timestamp") / (3600 * chunk_hours)))
