@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from transit_lakehouse.functions.payload import parse_trip_update, utf8_text
 from transit_lakehouse.operators.components import connected_components
 from transit_lakehouse.operators.latest import keep_first, newest_first
 from transit_lakehouse.operators.sequence import with_max_before, with_previous
+from transit_lakehouse.plans import bronze as bronze_plans
+from transit_lakehouse.plans import silver as silver_plans
+from transit_lakehouse.schemas import BRONZE_UPDATES
+from transit_lakehouse.session import use_utc
+from transit_lakehouse.streaming.silver import SilverSink, read_silver_stops
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -103,3 +112,61 @@ def test_components_match_union_find(spark, edges, extra):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {v: find(v) for v in vertices}
+
+
+# --- properties of the silver upsert and the message codec ---------------------------
+
+T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+STOPS = st.lists(st.one_of(st.none(), st.tuples(
+    st.sampled_from(["s1", "s2", "s2 ", None]), st.integers(-300, 300),
+    st.one_of(st.none(), st.integers(0, 2_000_000_000)))), max_size=4)
+UPDATES = st.lists(st.tuples(
+    st.sampled_from(["t1", "t2", "", None]), st.sampled_from(["A", "07", "7", "", None]),
+    st.one_of(st.none(), st.integers(0, 5)), STOPS), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(updates=UPDATES, n_batches=st.integers(1, 4), seed=st.integers(0, 1000))
+def test_silver_upsert_ignores_batching_order_and_repeats(spark, updates, n_batches, seed):
+    import random
+
+    use_utc(spark)
+    rows = [(seq, 0, T0, trip, route, ts, stops, None)
+            for seq, (trip, route, ts, stops) in enumerate(updates)]
+    rng = random.Random(seed)
+    batches = [[] for _ in range(n_batches)]
+    for row in rows:
+        batches[rng.randrange(n_batches)].append(row)
+    order = list(range(n_batches)) + [rng.randrange(n_batches)]  # one batch delivered twice
+    rng.shuffle(order)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-prop-", dir="/tmp"), "silver")
+    sink = SilverSink(path, None, grain="stop")
+    for i, b in enumerate(order):
+        if batches[b]:
+            sink(spark.createDataFrame(batches[b], BRONZE_UPDATES), i)
+    whole = silver_plans.silver_stops(spark.createDataFrame(rows, BRONZE_UPDATES))
+    if not os.path.exists(path):
+        assert whole.count() == 0
+        return
+    got = read_silver_stops(spark, path).select(*silver_plans.SILVER_STOP_COLUMNS)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+@SETTINGS
+@given(updates=st.lists(st.tuples(
+    st.one_of(st.none(), st.text(max_size=12)), st.one_of(st.none(), st.text(max_size=4)),
+    st.one_of(st.none(), st.integers(-2**62, 2**62)),
+    st.one_of(st.none(), st.lists(st.one_of(st.none(), st.tuples(
+        st.one_of(st.none(), st.text(max_size=6)), st.one_of(st.none(), st.integers(-2**31, 2**31 - 1)),
+        st.one_of(st.none(), st.integers(-2**62, 2**62)))), max_size=3))), min_size=1, max_size=10))
+def test_encode_then_parse_returns_the_row(spark, updates):
+    rows = [(seq, 0, T0, trip, route, ts, stops, None)
+            for seq, (trip, route, ts, stops) in enumerate(updates)]
+    df = spark.createDataFrame(rows, BRONZE_UPDATES)
+    enc = bronze_plans.encode_messages(df)
+    back = enc.select("seq", parse_trip_update(utf8_text("value")).alias("p")).select(
+        "seq", "p.trip_id", "p.route_id", "p.timestamp", "p.stop_time_updates", "p.corrupt_record")
+    assert back.where("corrupt_record IS NOT NULL").count() == 0
+    want = df.select("seq", "trip_id", "route_id", "timestamp", "stop_time_updates")
+    back = back.drop("corrupt_record")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
