@@ -26,11 +26,11 @@ def adjacent_pairs(arr: str | Column) -> Column:
     each row without any shuffle. NULL for lists shorter than two.
     """
     a = F.col(arr) if isinstance(arr, str) else arr
-    n = F.size(a)
+    n = F.array_size(a)
     return F.when(n >= 2, F.zip_with(F.slice(a, 1, n - 1), F.slice(a, 2, n - 1),
                                      lambda x, y: F.struct(x.alias("a"), y.alias("b"))))
 
 
 def count_where(arr: Column, predicate) -> Column:
     """Number of elements of ``arr`` satisfying ``predicate`` (0 for NULL lists)."""
-    return F.coalesce(F.size(F.filter(arr, predicate)), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(F.filter(arr, predicate)), F.lit(0)).cast("int")

@@ -85,7 +85,7 @@ def route_changes(bronze: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("route_id")).alias("routes"),
         F.count(F.lit(1)).alias("n_updates"),
         F.max_by("route_id", F.struct("timestamp", "seq")).alias("last_route"))
-    return (per_trip.where(F.size("routes") >= 2)
+    return (per_trip.where(F.array_size("routes") >= 2)
                     .select("trip_id", "routes", "n_updates", "last_route"))
 
 
@@ -117,8 +117,8 @@ def quality_report(bronze: DataFrame) -> DataFrame:
         F.col("corrupt_record").isNotNull().alias("corrupt"),
         (~has_text("trip_id")).alias("no_trip"),
         (~has_text("route_id")).alias("no_route"),
-        (stops.isNull() | (F.size(stops) == 0)).alias("no_stops"),
-        F.coalesce(F.size(F.filter(stops, lambda s: s["arrival_time"].isNull())),
+        (stops.isNull() | (F.array_size(stops) == 0)).alias("no_stops"),
+        F.coalesce(F.array_size(F.filter(stops, lambda s: s["arrival_time"].isNull())),
                    F.lit(0)).alias("stops_no_arrival"))
     version = ["trip_id", "route_id", "timestamp", "stops_sha256"]
     marked = per_row.withColumn(

@@ -167,7 +167,7 @@ def hourly_route_delay(bronze: DataFrame, late_s: int = 300) -> DataFrame:
 def trip_delay_progression(bronze: DataFrame, chunk_hours: int = 6) -> DataFrame:
     """Change of a trip's first-stop delay from one version to the next."""
     rows = bronze.where(has_text("trip_id") & (F.col("timestamp") > 0) &
-                        (F.size("stop_time_updates") > 0))
+                        (F.array_size("stop_time_updates") > 0))
     rows = rows.select("seq", "route_id", "trip_id", "timestamp",
                        F.col("stop_time_updates")[0]["arrival_delay"].alias("delay"))
     scanned = with_previous(rows, ["route_id", "trip_id"], ["timestamp", "seq"], ["delay"],

@@ -34,7 +34,7 @@ def decodable(snapshots: DataFrame) -> DataFrame:
 
 
 def _count(arr: Column, pred) -> Column:
-    return F.size(F.filter(arr, pred))
+    return F.array_size(F.filter(arr, pred))
 
 
 def decode_feed(snapshots: DataFrame) -> DataFrame:
@@ -47,11 +47,11 @@ def decode_feed(snapshots: DataFrame) -> DataFrame:
         "fetch_id", "decode_error",
         F.col("header.gtfs_realtime_version").alias("version"),
         F.col("header.timestamp").alias("header_ts"),
-        F.size(ent).alias("n_entities"),
-        F.size(tus).alias("n_trip_updates"),
+        F.array_size(ent).alias("n_entities"),
+        F.array_size(tus).alias("n_trip_updates"),
         _count(ent, lambda e: e["has_vehicle"]).alias("n_vehicles"),
         _count(ent, lambda e: e["has_alert"]).alias("n_alerts"),
-        F.size(stops).alias("n_stops"),
+        F.array_size(stops).alias("n_stops"),
         _count(stops, lambda s: s["arrival"].isNull()).alias("n_stops_no_arrival"))
 
 
@@ -61,7 +61,7 @@ def feed_summary(snapshots: DataFrame) -> DataFrame:
         "fetch_id", "source_id", "fetched_at",
         F.col("header.gtfs_realtime_version").alias("version"),
         F.col("header.timestamp").alias("header_ts"),
-        F.size("entity").alias("n_entities"))
+        F.array_size("entity").alias("n_entities"))
 
 
 # (field path, parent kind, presence test) for the presence profile.
@@ -82,17 +82,17 @@ def _presence_columns(e: Column) -> list[tuple[str, Column, Column]]:
         ("trip.trip_id", has_trip, trip["trip_id"].isNotNull().cast("int")),
         ("trip.route_id", has_trip, trip["route_id"].isNotNull().cast("int")),
         ("trip_update.timestamp", is_tu, tu["timestamp"].isNotNull().cast("int")),
-        ("trip_update.stop_time_update", is_tu, (F.size(stops) > 0).cast("int")),
-        ("stop_time_update.stop_sequence", F.size(stops),
+        ("trip_update.stop_time_update", is_tu, (F.array_size(stops) > 0).cast("int")),
+        ("stop_time_update.stop_sequence", F.array_size(stops),
          _count(stops, lambda s: s["stop_sequence"].isNotNull())),
-        ("stop_time_update.stop_id", F.size(stops),
+        ("stop_time_update.stop_id", F.array_size(stops),
          _count(stops, lambda s: s["stop_id"].isNotNull())),
-        ("stop_time_update.arrival", F.size(stops),
+        ("stop_time_update.arrival", F.array_size(stops),
          _count(stops, lambda s: s["arrival"].isNotNull())),
-        ("stop_time_update.departure", F.size(stops),
+        ("stop_time_update.departure", F.array_size(stops),
          _count(stops, lambda s: s["departure"].isNotNull())),
-        ("arrival.delay", F.size(arrivals), _count(arrivals, lambda a: a["delay"].isNotNull())),
-        ("arrival.time", F.size(arrivals), _count(arrivals, lambda a: a["time"].isNotNull())),
+        ("arrival.delay", F.array_size(arrivals), _count(arrivals, lambda a: a["delay"].isNotNull())),
+        ("arrival.time", F.array_size(arrivals), _count(arrivals, lambda a: a["time"].isNotNull())),
     ]
 
 
@@ -116,8 +116,8 @@ def field_presence(snapshots: DataFrame) -> DataFrame:
 
 def nonempty_snapshots(snapshots: DataFrame) -> DataFrame:
     """Decodable snapshots holding at least one entity, with their entity count."""
-    return (decodable(snapshots).where(F.size("entity") > 0)
-            .select("fetch_id", "source_id", "fetched_at", F.size("entity").alias("n_entities")))
+    return (decodable(snapshots).where(F.array_size("entity") > 0)
+            .select("fetch_id", "source_id", "fetched_at", F.array_size("entity").alias("n_entities")))
 
 
 def _kind(e: Column) -> Column:
@@ -129,7 +129,7 @@ def _kind(e: Column) -> Column:
 
 def first_entity(snapshots: DataFrame) -> DataFrame:
     """The entity at position 0 of each non-empty decodable snapshot, and its kind."""
-    rows = decodable(snapshots).where(F.size("entity") > 0) \
+    rows = decodable(snapshots).where(F.array_size("entity") > 0) \
         .select("fetch_id", F.get(F.col("entity"), 0).alias("e"))
     return rows.select("fetch_id", F.col("e.id").alias("entity_id"), _kind(F.col("e")).alias("kind"),
                        F.col("e.trip_update.trip.trip_id").alias("trip_id"))
@@ -151,7 +151,7 @@ def trip_update_entities(snapshots: DataFrame) -> DataFrame:
                        tu["trip"]["trip_id"].alias("trip_id"),
                        tu["trip"]["route_id"].alias("route_id"),
                        tu["timestamp"].alias("timestamp"),
-                       F.coalesce(F.size(tu["stop_time_update"]), F.lit(0)).alias("n_stops"))
+                       F.coalesce(F.array_size(tu["stop_time_update"]), F.lit(0)).alias("n_stops"))
 
 
 def _event_time(ev: Column) -> Column:
@@ -296,7 +296,7 @@ def first_entity_loss(sources: DataFrame, snapshots: DataFrame) -> DataFrame:
     d = decodable(snapshots)
     per_source = d.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.sum(F.size(F.filter("entity", lambda e: e["trip_update"].isNotNull())))
+        F.sum(F.array_size(F.filter("entity", lambda e: e["trip_update"].isNotNull())))
          .cast("bigint").alias("all_payloads"),
         F.count_if(F.get(F.col("entity"), 0)["trip_update"].isNotNull()).alias("first_payloads"))
     joined = sources.select("source_id").join(per_source, "source_id", "left")
@@ -373,12 +373,12 @@ def feed_entity_mix_daily(snapshots: DataFrame) -> DataFrame:
                                                             F.array())))
     per_snapshot = d.select(
         "source_id", F.to_date("fetched_at").alias("day"),
-        F.size(ent).alias("entities"), F.size(tus).alias("trip_updates"),
+        F.array_size(ent).alias("entities"), F.array_size(tus).alias("trip_updates"),
         _count(ent, lambda e: e["has_vehicle"]).alias("vehicles"),
         _count(ent, lambda e: e["has_alert"]).alias("alerts"),
         _count(tus, lambda e: e["trip_update"]["trip"]["trip_id"].isNull()).alias("no_trip_id"),
         _count(tus, lambda e: e["trip_update"]["timestamp"].isNull()).alias("no_version"),
-        F.size(stops).alias("stops"),
+        F.array_size(stops).alias("stops"),
         _count(stops, lambda s: s["arrival"].isNull()).alias("stops_no_arrival"))
     sums = ["entities", "trip_updates", "vehicles", "alerts", "no_trip_id", "no_version", "stops",
             "stops_no_arrival"]

@@ -82,7 +82,7 @@ def messages_per_minute(messages: DataFrame, watermark: str | None = None) -> Da
     # evict the state of closed minutes; its start is the UTC minute
     return (messages.groupBy(F.window("timestamp", "1 minute").alias("w"), "partition")
             .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.size(F.collect_set("key")).cast("bigint").alias("n_keys"),
+                 F.array_size(F.collect_set("key")).cast("bigint").alias("n_keys"),
                  F.count_if(empty).alias("n_null_value"))
             .select(F.col("w.start").alias("window_start"), "partition", "n_messages", "n_keys",
                     "n_null_value"))
