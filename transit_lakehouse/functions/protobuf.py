@@ -211,6 +211,10 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     carried through unchanged and ``content`` is dropped. Undecodable bodies
     keep their row with a non-NULL ``decode_error`` and NULL decoded columns,
     so failures are reported rather than stopping the job.
+
+    Each Arrow batch holds up to ``spark.sql.execution.arrow.maxRecordsPerBatch``
+    bodies in one Python worker; with bodies of hundreds of kilobytes keep it
+    near a thousand (``session.build_session`` does).
     """
     passthrough = [f for f in snapshots.schema.fields if f.name != "content"]
     out_schema = T.StructType(passthrough + DECODED_COLUMNS)

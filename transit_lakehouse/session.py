@@ -33,6 +33,9 @@ def build_session(app_name: str = "transit-lakehouse", master: str | None = None
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # feed bodies run to hundreds of kilobytes each: keep Arrow batches
+               # sent to the protobuf decoder well under a gigabyte
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
