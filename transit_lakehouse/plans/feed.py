@@ -483,3 +483,11 @@ def stop_event_message_log(snapshots: DataFrame, topic: str = "stop_events",
         msgs, topic, n_partitions,
         {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
         arrival=F.col("fetched_at"))
+
+
+def publish_trip_messages(snapshots: DataFrame, messages_path: str, quarantine_path: str,
+                          topic: str = "trip_updates", n_partitions: int = 12) -> None:
+    """Decode snapshots, append their trip-update messages to a message folder, and
+    append the snapshots that could not be used, with their reason, to a quarantine."""
+    message_log.write_message_log(trip_message_log(snapshots, topic, n_partitions), messages_path)
+    snapshot_fetch_errors(snapshots).write.mode("append").parquet(quarantine_path)
