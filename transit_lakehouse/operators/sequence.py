@@ -17,10 +17,10 @@ across chunk borders from a small per-(key, chunk) summary:
 The chunk must be monotone in the scan order: rows of a lower chunk come
 before rows of a higher chunk. NULL chunks sort first, as NULL orderings do.
 
-The input feeds two branches (the rows and their chunk summaries), and the
-optimizer prunes each branch to its own columns, so the input plan runs
-twice. Pass an input that is cheap to recompute (a stored table, such as
-the parsed bronze history, rather than raw text to parse) when it matters.
+The rows and their chunk summaries are two branches over the same input.
+Both use the same window partitioning and ordering and the same columns, so
+adaptive execution runs the shuffle once and reuses it for the second
+branch; pass inputs with just the columns the scan needs.
 """
 
 from __future__ import annotations
@@ -40,8 +40,18 @@ _SUMMARY = "__chunk_summary"
 def _staged(df: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
     # One struct key: NULL fields compare equal inside a struct, so the key can
     # be grouped and joined on with plain equality, and the join reuses the
-    # (key, chunk) partitioning of the scan instead of shuffling it again.
-    return df.withColumn(_KEY, F.struct(*keys)).withColumn(_CHUNK, chunk)
+    # (key, chunk) partitioning of the scan instead of shuffling it again. The
+    # key columns travel only inside the struct, so the row branch and the
+    # summary branch need the same columns and share one shuffle.
+    others = [c for c in df.columns if c not in keys]
+    return df.withColumn(_CHUNK, chunk).select(F.struct(*keys).alias(_KEY), *others, _CHUNK)
+
+
+def _unstaged(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
+              added: Sequence[str]) -> DataFrame:
+    """Back to the caller's columns (keys unpacked) plus the ``added`` ones."""
+    return df.select(*[F.col(f"{_KEY}.{c}").alias(c) if c in keys else F.col(c) for c in columns],
+                     *added)
 
 
 def _chunk_summaries(scanned: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     staged = _staged(df, keys, chunk)
     in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
-    whole_chunk = Window.partitionBy(_KEY, _CHUNK)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scanned = staged.select(
         "*",
         *[F.lag(v).over(in_chunk).alias(prefix + v) for v in values],
@@ -80,7 +90,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = scanned.join(carry, [_KEY, _CHUNK], "left")
     fills = {prefix + v: F.when(F.col(_FIRST), F.col(f"{_CARRY}.{v}")).otherwise(F.col(prefix + v))
              for v in values}
-    return joined.withColumns(fills).drop(_KEY, _CHUNK, _FIRST, _SUMMARY, _CARRY)
+    return _unstaged(joined.withColumns(fills), df.columns, keys, [prefix + v for v in values])
 
 
 def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -91,15 +101,16 @@ def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     staged = _staged(df, keys, chunk)
-    before = (Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
+    in_chunk = Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scanned = staged.select(
         "*", F.max(value).over(before).alias("__in_chunk"),
-        F.max(value).over(Window.partitionBy(_KEY, _CHUNK)).alias(_SUMMARY))
+        F.max(value).over(whole_chunk).alias(_SUMMARY))
     carry = _carry_in(scanned, Window.unboundedPreceding, F.max)
     joined = scanned.join(carry, [_KEY, _CHUNK], "left")
-    return (joined.withColumn(out, F.greatest("__in_chunk", _CARRY))
-                  .drop("__in_chunk", _KEY, _CHUNK, _SUMMARY, _CARRY))
+    return _unstaged(joined.withColumn(out, F.greatest("__in_chunk", _CARRY)), df.columns, keys,
+                     [out])
 
 
 def hour_chunk(epoch_seconds: str, hours: int = 1) -> Column:
