@@ -65,3 +65,10 @@ def test_upsert_reads_only_touched_route_partitions(spark, tmp_path):
 def test_hot_key_scans_split_by_chunk(spark, sf001):
     text = plan_text(messages.late_messages(trip_messages(spark, sf001)))
     assert "hashpartitioning(__key" in text and "__chunk" in text
+
+
+def test_chunked_scan_shares_one_shuffle(spark, sf001):
+    df = messages.late_messages(trip_messages(spark, sf001))
+    df.collect()  # finalise the adaptive plan
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and "hashpartitioning(__key" in final
