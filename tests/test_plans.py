@@ -70,5 +70,6 @@ def test_hot_key_scans_split_by_chunk(spark, sf001):
 def test_chunked_scan_shares_one_shuffle(spark, sf001):
     df = messages.late_messages(trip_messages(spark, sf001))
     df.collect()  # finalise the adaptive plan
-    final = plan_text(df).split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final and "hashpartitioning(__key" in final
+    text = plan_text(df)
+    final_tree = text.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_tree and "hashpartitioning(__key" in text
