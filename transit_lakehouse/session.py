@@ -17,12 +17,26 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+CLUSTER_SETTINGS = {
+    # start wide and let adaptive execution coalesce to ~256 MB per partition
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # streaming aggregation state (per-minute key sets) kept off the JVM heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "transit-lakehouse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed
-    join partitions split at run time; the UI is off for batch runs.
+    join partitions split at run time; the UI is off for batch runs. Pass
+    ``extra_conf=CLUSTER_SETTINGS`` (plus the shared ``spark.checkpoint.dir``)
+    for large clusters.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +53,8 @@ def build_session(app_name: str = "transit-lakehouse", master: str | None = None
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark
