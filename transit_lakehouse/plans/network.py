@@ -19,6 +19,21 @@ def stop_links(bronze: DataFrame) -> DataFrame:
                  .where(F.col("u") != F.col("v")).distinct())
 
 
+def stop_stars(bronze: DataFrame) -> DataFrame:
+    """Edges from each list's smallest stop id to its other stop ids.
+
+    Consecutive stops of a list are linked, so every list is one connected
+    set; a star around its smallest id connects exactly the same set with
+    paths of length two instead of up to the list's length, so the component
+    rounds converge sooner. Components are unchanged.
+    """
+    ids = F.filter(F.transform("stop_time_updates", lambda s: s["stop_id"]),
+                   lambda x: x.isNotNull())
+    lists = bronze.select(ids.alias("ids")).where(F.array_size("ids") >= 2)
+    edges = lists.select(F.array_min("ids").alias("u"), F.explode("ids").alias("v"))
+    return edges.where(F.col("u") != F.col("v")).distinct()
+
+
 def stop_ids(bronze: DataFrame) -> DataFrame:
     stops = bronze.select(F.explode("stop_time_updates").alias("s"))
     return stops.select(F.col("s.stop_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -26,7 +41,7 @@ def stop_ids(bronze: DataFrame) -> DataFrame:
 
 def stop_network_components(bronze: DataFrame) -> DataFrame:
     """Each stop with its component (smallest stop id in it) and the component size."""
-    labels = connected_components(stop_ids(bronze), stop_links(bronze))
+    labels = connected_components(stop_ids(bronze), stop_stars(bronze))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "component")
                   .select(F.col("id").alias("stop_id"), "component", "size"))
