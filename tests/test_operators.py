@@ -171,3 +171,23 @@ def test_encode_then_parse_returns_the_row(spark, updates):
     want = df.select("seq", "trip_id", "route_id", "timestamp", "stop_time_updates")
     back = back.drop("corrupt_record")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_delay_forecast_is_scored_on_held_out_trips(spark, sf001):
+    from transit_lakehouse.plans import forecast
+    from transit_lakehouse.sources.tables import bronze_updates
+
+    bronze = bronze_updates(spark, sf001)
+    examples = forecast.forecast_examples(bronze)
+    train, held = forecast.split_by_trip(examples)
+    train_trips = {r.trip_id for r in train.select("trip_id").distinct().collect()}
+    held_trips = {r.trip_id for r in held.select("trip_id").distinct().collect()}
+    assert train_trips and held_trips and not (train_trips & held_trips)
+    report = forecast.delay_forecast_report(bronze).collect()
+    n = sum(r.n_heldout for r in report)
+    assert n == held.count()
+    mae_model = sum(r.mae_model_s * r.n_heldout for r in report) / n
+    mae_naive = sum(r.mae_naive_s * r.n_heldout for r in report) / n
+    # the delays carry little signal beyond "no further change": the model must
+    # stay close to that forecast rather than chase individual trips
+    assert mae_model <= 1.10 * mae_naive

@@ -5,9 +5,11 @@ the last reported arrival delay is the target, and each earlier prediction
 of that stop gives one example with its reported delay, its horizon (how
 long before the final arrival it was made) and the route. Trips are split
 into training and held-out sets by a hash of the trip id, so no trip
-contributes to both. The model is a Spark ML gradient-boosted tree
-regressor; the report compares its held-out error with the naive forecast
-"the delay stays as reported".
+contributes to both. A Spark ML gradient-boosted tree regressor learns the
+*change* still to come (final minus reported delay) from the reported delay,
+the horizon and the route; the forecast is the reported delay plus that
+change, so "no further change" is where the model starts. The report
+compares its held-out error with that naive forecast.
 """
 
 from __future__ import annotations
@@ -38,11 +40,13 @@ def forecast_examples(bronze: DataFrame) -> DataFrame:
     earlier = joined.where(F.struct("timestamp", "seq", "pos") < F.col("final_order"))
     horizon_min = (F.col("final.stop_arrival_time") - F.col("timestamp")) / 60.0
     return earlier.where(horizon_min >= 0).select(
-        F.coalesce(F.col("route_id"), F.lit("")).alias("route"),
+        # category labels must be non-empty: "" and NULL routes share "route="
+        F.concat(F.lit("route="), F.coalesce(F.col("route_id"), F.lit(""))).alias("route"),
         "trip_id", "stop_id",
         F.col("arrival_delay").cast("double").alias("reported_delay"),
         horizon_min.alias("horizon_min"),
-        F.col("final.arrival_delay").cast("double").alias("final_delay"))
+        F.col("final.arrival_delay").cast("double").alias("final_delay")).withColumn(
+        "change", F.col("final_delay") - F.col("reported_delay"))
 
 
 def split_by_trip(examples: DataFrame, holdout_share: float = 0.2):
@@ -51,14 +55,22 @@ def split_by_trip(examples: DataFrame, holdout_share: float = 0.2):
     return examples.where(~held), examples.where(held)
 
 
-def delay_forecast_pipeline(max_iter: int = 30) -> Pipeline:
+def delay_forecast_pipeline(max_iter: int = 20) -> Pipeline:
+    """Route encoding, feature vector and a heavily regularised boosted-tree model.
+
+    Each trip contributes many strongly correlated rows (all its stops, all
+    its versions), so leaves need hundreds of rows and each tree sees half
+    the data; otherwise the trees learn individual trips' swings, which do
+    not carry over to other trips.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol="route", outputCol="route_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["route_ix"], outputCols=["route_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["reported_delay", "horizon_min", "route_vec"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="final_delay", maxIter=max_iter,
-                     maxDepth=5, seed=7),
+        GBTRegressor(featuresCol="features", labelCol="change", predictionCol="change_pred",
+                     maxIter=max_iter, maxDepth=3, minInstancesPerNode=300,
+                     subsamplingRate=0.5, maxBins=64, seed=7),
     ])
 
 
@@ -73,7 +85,7 @@ def delay_forecast_report(bronze: DataFrame, holdout_share: float = 0.2) -> Data
         cond = (F.col("horizon_min") >= lo) if hi is None else \
             (F.col("horizon_min") >= lo) & (F.col("horizon_min") < hi)
         label = F.when(cond, F.lit(name)).otherwise(label)
-    err_model = F.col("prediction") - F.col("final_delay")
+    err_model = F.col("reported_delay") + F.col("change_pred") - F.col("final_delay")
     err_naive = F.col("reported_delay") - F.col("final_delay")
     return (scored.withColumn("horizon", label).groupBy("horizon").agg(
         F.count(F.lit(1)).alias("n_heldout"),
