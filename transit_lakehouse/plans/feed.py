@@ -25,7 +25,13 @@ from ..sources.tables import feed_snapshots, feed_sources
 
 
 def decoded(snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows with ``decode_error``, ``header`` and ``entity`` columns."""
+    """Snapshot rows with ``decode_error``, ``header`` and ``entity`` columns.
+
+    Every function here accepts raw snapshots or the output of this function,
+    so a job that derives several outputs can decode once and reuse it.
+    """
+    if "decode_error" in snapshots.columns:
+        return snapshots
     return decode_snapshots(snapshots)
 
 
@@ -488,6 +494,13 @@ def stop_event_message_log(snapshots: DataFrame, topic: str = "stop_events",
 def publish_trip_messages(snapshots: DataFrame, messages_path: str, quarantine_path: str,
                           topic: str = "trip_updates", n_partitions: int = 12) -> None:
     """Decode snapshots, append their trip-update messages to a message folder, and
-    append the snapshots that could not be used, with their reason, to a quarantine."""
-    message_log.write_message_log(trip_message_log(snapshots, topic, n_partitions), messages_path)
-    snapshot_fetch_errors(snapshots).write.mode("append").parquet(quarantine_path)
+    append the snapshots that could not be used, with their reason, to a quarantine.
+
+    The snapshots are decoded once (in fetch order) and kept for both writes.
+    """
+    d = decoded(snapshots.orderBy("fetched_at", "fetch_id")).persist()
+    try:
+        message_log.write_message_log(trip_message_log(d, topic, n_partitions), messages_path)
+        snapshot_fetch_errors(d).write.mode("append").parquet(quarantine_path)
+    finally:
+        d.unpersist()
