@@ -62,8 +62,11 @@ class KeyedUpsert:
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         columns = [f.name for f in self.schema.fields]
-        incoming = keep_first(batch.select(*columns), self.keys, self.order)
-        touched = [r[0] for r in incoming.select(self.partition_col).distinct().collect()]
+        rows = batch.select(*columns)
+        # every partition value in the batch keeps at least one winner, so the
+        # touched list comes from the rows themselves, without the top-1 shuffle
+        touched = [r[0] for r in rows.select(self.partition_col).distinct().collect()]
+        incoming = keep_first(rows, self.keys, self.order)
         if not touched:
             return
         if storage.exists(spark, self.path):
