@@ -23,31 +23,41 @@ from .storage import filesystem
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed."""
+def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
     fs, hroot, jvm = filesystem(spark, root)
     if not fs.exists(hroot):
         return []
     found = []
     for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and status.isDirectory() and fs.exists(
+        m = _VERSION.match(status.getPath().getName())
+        if not m or not status.isDirectory():
+            continue
+        if committed_only and not fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
+            continue
+        found.append(int(m.group(1)))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write has committed."""
+    return _versions(spark, root, committed_only=True)
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return f"{root.rstrip('/')}/v{versions[-1]:08d}" if versions else None
 
 
 def write_version(df: DataFrame, root: str, partition_by: str | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its path."""
+    """Write ``df`` as the next version of the table at ``root``; returns its path.
+
+    The number follows every existing version folder, committed or not, so a
+    rewrite that died part-way is never written over; readers skip it.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    path = f"{root.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
+    existing = _versions(spark, root, committed_only=False)
+    path = f"{root.rstrip('/')}/v{(existing[-1] + 1 if existing else 1):08d}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
