@@ -227,7 +227,8 @@ def duplicate_snapshots(snapshots: DataFrame, chunk_days: int = 1) -> DataFrame:
 
     Bodies are compared by SHA-256 digest along the per-feed fetch order (an
     ordered scan in day chunks), and every candidate is then confirmed by
-    comparing the two bodies byte for byte.
+    comparing the two bodies byte for byte. Needs the raw snapshots (with
+    ``content``), not decoded ones.
     """
     bodies = snapshots.where(F.col("content").isNotNull() & (F.length("content") > 0))
     digests = bodies.select("fetch_id", "source_id", "fetched_at",
