@@ -191,3 +191,14 @@ def test_delay_forecast_is_scored_on_held_out_trips(spark, sf001):
     # the delays carry little signal beyond "no further change": the model must
     # stay close to that forecast rather than chase individual trips
     assert mae_model <= 1.10 * mae_naive
+
+
+def test_stop_network_stars_give_the_same_components_as_links(spark, odd):
+    from transit_lakehouse.plans import network
+    from transit_lakehouse.sources.tables import bronze_updates
+
+    bronze = bronze_updates(spark, odd)
+    ids = network.stop_ids(bronze)
+    by_links = connected_components(ids, network.stop_links(bronze))
+    by_stars = connected_components(ids, network.stop_stars(bronze))
+    assert by_links.exceptAll(by_stars).count() == 0 and by_stars.exceptAll(by_links).count() == 0

@@ -22,10 +22,6 @@ def event_time_epoch(text: str | Column) -> Column:
     return F.unix_timestamp(_c(text), EVENT_TIME_FORMAT)
 
 
-def epoch_to_timestamp(epoch_seconds: str | Column) -> Column:
-    return F.timestamp_seconds(_c(epoch_seconds))
-
-
 def whole_epoch_seconds(ts: str | Column) -> Column:
     """A timestamp as whole epoch seconds, fractions dropped."""
     return F.unix_seconds(_c(ts))
