@@ -20,7 +20,7 @@ from transit_lakehouse.schemas import BRONZE_UPDATES
 from transit_lakehouse.session import use_utc
 from transit_lakehouse.streaming.silver import SilverSink, read_silver_stops
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 # (key, time, value) rows; key "hot" is drawn far more often than the others
