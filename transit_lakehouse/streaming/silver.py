@@ -189,3 +189,18 @@ def read_silver_trips(spark: SparkSession, silver_path: str, tiebreak=SEQ_TIEBRE
     return (spark.read.schema(stored_trips_schema(tiebreak)).parquet(silver_path)
             .select("route_id", "trip_id", "timestamp", "event_time", "stop_time_updates",
                     "processing_timestamp"))
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Rows the silver stream set aside, once per bronze ``seq``.
+
+    A row delivered again in a later micro-batch is rejected again; the
+    first batch that rejected it is kept.
+    """
+    rejects = spark.read.parquet(rejects_path)
+    first = F.min(F.struct("rejected_batch", "batch_id", "trip_id", "route_id", "timestamp",
+                           "corrupt_record"))
+    return (rejects.groupBy("seq").agg(first.alias("r"))
+                   .select("seq", F.col("r.rejected_batch").cast("bigint").alias("rejected_batch"),
+                           "r.batch_id", "r.trip_id", "r.route_id", "r.timestamp",
+                           "r.corrupt_record"))
