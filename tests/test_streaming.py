@@ -58,8 +58,10 @@ def test_silver_stream_with_replayed_batch_equals_rebuild(spark, odd, tmp_path):
         silver_stream.run_silver(source, path, ckpt, rejects, grain="stop")
     got = silver_stream.read_silver_stops(spark, path).select(*silver.SILVER_STOP_COLUMNS)
     _same(got, silver.silver_stops(bronze))
-    n_rejects = spark.read.parquet(rejects).select("seq").distinct().count()
-    assert n_rejects == bronze.where((F.col("trip_id").isNull()) | (F.col("trip_id") == "")).count()
+    rejected = silver_stream.read_rejects(spark, rejects)
+    want = bronze.where(F.col("trip_id").isNull() | (F.col("trip_id") == "")).select("seq")
+    assert rejected.count() == want.count()
+    assert rejected.select("seq").exceptAll(want).count() == 0
 
 
 def test_silver_trips_stream_equals_latest_trips(spark, odd, tmp_path):
