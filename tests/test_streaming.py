@@ -180,3 +180,33 @@ def test_retried_batch_does_not_duplicate_rejects(spark, tmp_path):
     sink(batch, 7)  # the same micro-batch again, as after a failure before its commit
     assert spark.read.parquet(rejects).count() == 1
     assert silver_stream.read_silver_stops(spark, path).count() == 1
+
+
+def test_batch_stamped_ingest_is_exactly_once_and_feeds_commit_order(spark, sf001, tmp_path):
+    msgs = spark.read.schema(MESSAGE_ENVELOPE).parquet(table_path(sf001, "trip_messages"))
+    files = _split(msgs, ["timestamp", "partition", "offset"], 3, str(tmp_path / "staged"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    history, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
+    for round_files in ([files[0]], [files[1], files[2]], []):
+        for f in round_files:
+            shutil.copy(f, landing / os.path.basename(f))
+        source = bronze_stream.message_log_stream(spark, str(landing), files_per_batch=1)
+        bronze_stream.run_bronze_ingest(source, history, ckpt, stamp_batches=True)
+    got = bronze_stream.read_history(spark, history, stamped=True)
+    _same(got.select("partition", "offset", *messages.PAYLOAD_COLUMNS),
+          messages.messages_to_bronze_rows(msgs))
+    assert sorted(r.batch_id for r in got.select("batch_id").distinct().collect()) == [0, 1, 2]
+    # the stamped history carries what a commit-order upsert needs
+    updates = got.withColumn("seq", F.col("offset"))
+    assert silver.commit_order_stops(updates).count() > 0
+
+
+def test_batch_stamped_writer_replaces_a_retried_batch(spark, sf001, tmp_path):
+    msgs = spark.read.schema(MESSAGE_ENVELOPE).parquet(table_path(sf001, "trip_messages"))
+    rows = bronze_stream.history_rows(msgs.limit(50))
+    path = str(tmp_path / "history")
+    writer = bronze_stream._BatchStampedWriter(path)
+    writer(rows, 4)
+    writer(rows, 4)  # the same micro-batch again, as after a failure before its commit
+    assert bronze_stream.read_history(spark, path, stamped=True).count() == 50

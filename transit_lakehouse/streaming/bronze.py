@@ -62,14 +62,52 @@ def history_rows(messages: DataFrame) -> DataFrame:
             .withColumn(HISTORY_PARTITION, F.col("route_id")))
 
 
+BATCHED_HISTORY = T.StructType(
+    [f for f in BRONZE_HISTORY.fields if f.name != HISTORY_PARTITION]
+    + [T.StructField("committed_at", T.TimestampType()),
+       T.StructField("batch_id", T.LongType()),
+       T.StructField(HISTORY_PARTITION, T.StringType())])
+
+
+class _BatchStampedWriter:
+    """``foreachBatch`` body: the batch's rows with its id and commit time.
+
+    Each micro-batch lands in its own ``batch_id=`` folders, replaced with
+    dynamic partition overwrite, so a batch retried after a failure replaces
+    its own files and the history stays exactly once without a sink log.
+    """
+
+    def __init__(self, history_path: str):
+        self.history_path = history_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.withColumn("committed_at", F.current_timestamp())
+                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        (rows.select(*[f.name for f in BATCHED_HISTORY.fields])
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", HISTORY_PARTITION).parquet(self.history_path))
+
+
 def start_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path: str,
-                        available_now: bool = True, processing_time: str | None = None):
-    """Start the append-only ingest; returns the StreamingQuery."""
-    writer = (history_rows(messages).writeStream
-              .format("parquet")
-              .outputMode("append")
-              .partitionBy(HISTORY_PARTITION)
-              .option("checkpointLocation", checkpoint_path))
+                        available_now: bool = True, processing_time: str | None = None,
+                        stamp_batches: bool = False):
+    """Start the append-only ingest; returns the StreamingQuery.
+
+    By default Spark's file sink appends the rows, partitioned by route, and
+    commits through its metadata log. With ``stamp_batches`` every row also
+    carries its micro-batch id and commit time (the history then lands under
+    ``batch_id=``/route folders), which commit-order upserts need.
+    """
+    if stamp_batches:
+        writer = (history_rows(messages).writeStream
+                  .foreachBatch(_BatchStampedWriter(history_path))
+                  .option("checkpointLocation", checkpoint_path))
+    else:
+        writer = (history_rows(messages).writeStream
+                  .format("parquet")
+                  .outputMode("append")
+                  .partitionBy(HISTORY_PARTITION)
+                  .option("checkpointLocation", checkpoint_path))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -77,16 +115,26 @@ def start_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path:
     return writer.start(history_path)
 
 
-def run_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path: str) -> None:
+def run_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path: str,
+                      stamp_batches: bool = False) -> None:
     """Ingest everything available now, then stop."""
-    query = start_bronze_ingest(messages, history_path, checkpoint_path, available_now=True)
+    query = start_bronze_ingest(messages, history_path, checkpoint_path, available_now=True,
+                                stamp_batches=stamp_batches)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The committed bronze history (only files the sink's log committed)."""
+def read_history(spark: SparkSession, history_path: str, stamped: bool = False) -> DataFrame:
+    """The committed bronze history (only files the sink's log committed).
+
+    ``stamped`` reads a history written with ``stamp_batches`` and keeps its
+    ``batch_id`` and ``committed_at`` columns.
+    """
+    if stamped:
+        return (spark.read.schema(BATCHED_HISTORY).parquet(history_path)
+                .select("partition", "offset", *PAYLOAD_COLUMNS, "arrived_at", "batch_id",
+                        "committed_at"))
     return (spark.read.schema(BRONZE_HISTORY).parquet(history_path)
             .select("partition", "offset", *PAYLOAD_COLUMNS))
 
