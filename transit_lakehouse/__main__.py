@@ -110,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--history", required=True)
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--every", help="trigger interval, e.g. '30 seconds'; default: run once")
+    i.add_argument("--stamp-batches", action="store_true",
+                   help="store each row's micro-batch id and commit time")
 
     s = sub.add_parser("silver", help="bronze history -> silver upserts (stream)")
     s.add_argument("--history", required=True, help="bronze history written by 'ingest'")
@@ -134,7 +136,8 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         source = bronze_stream.message_log_stream(spark, args.messages)
         query = bronze_stream.start_bronze_ingest(source, args.history, args.checkpoint,
                                                   available_now=not args.every,
-                                                  processing_time=args.every)
+                                                  processing_time=args.every,
+                                                  stamp_batches=args.stamp_batches)
         query.awaitTermination()
     elif args.command == "silver":
         updates = bronze_stream.history_as_updates(
