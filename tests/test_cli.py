@@ -38,3 +38,19 @@ def test_ingest_then_silver_commands(spark, odd, tmp_path):
     want = messages.latest_stops_from_messages(trip_messages(spark, odd))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(str(tmp_path / "rej"))
+
+
+def test_stamped_ingest_feeds_the_silver_command(spark, odd, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    shutil.copy(table_path(odd, "trip_messages"), log / "part-0.parquet")
+    history, silver_path = str(tmp_path / "history"), str(tmp_path / "silver")
+    main(["ingest", "--messages", str(log), "--history", history, "--checkpoint",
+          str(tmp_path / "c1"), "--stamp-batches"], spark=spark)
+    main(["silver", "--history", history, "--silver", silver_path, "--checkpoint",
+          str(tmp_path / "c2"), "--stamped"], spark=spark)
+    use_utc(spark)
+    got = read_silver_stops(spark, silver_path, MESSAGE_TIEBREAK).select(
+        *silver.SILVER_STOP_COLUMNS)
+    want = messages.latest_stops_from_messages(trip_messages(spark, odd))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--rejects")
     s.add_argument("--grain", choices=["stop", "trip"], default="stop")
     s.add_argument("--every")
+    s.add_argument("--stamped", action="store_true", help="history was ingested with --stamp-batches")
 
     b = sub.add_parser("rebuild", help="rebuild per-stop silver from the bronze table")
     b.add_argument("--tables", required=True)
@@ -141,7 +142,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         query.awaitTermination()
     elif args.command == "silver":
         updates = bronze_stream.history_as_updates(
-            bronze_stream.history_stream(spark, args.history))
+            bronze_stream.history_stream(spark, args.history, stamped=args.stamped))
         query = silver_stream.start_silver(updates, args.silver, args.checkpoint, args.rejects,
                                            grain=args.grain, available_now=not args.every,
                                            processing_time=args.every,

@@ -139,9 +139,10 @@ def read_history(spark: SparkSession, history_path: str, stamped: bool = False)
             .select("partition", "offset", *PAYLOAD_COLUMNS))
 
 
-def history_stream(spark: SparkSession, history_path: str) -> DataFrame:
+def history_stream(spark: SparkSession, history_path: str, stamped: bool = False) -> DataFrame:
     """The bronze history folder (output of ``start_bronze_ingest``) as a stream."""
-    return spark.readStream.schema(BRONZE_HISTORY).parquet(history_path)
+    return spark.readStream.schema(BATCHED_HISTORY if stamped else BRONZE_HISTORY) \
+        .parquet(history_path)
 
 
 def history_as_updates(history: DataFrame) -> DataFrame:
@@ -150,7 +151,10 @@ def history_as_updates(history: DataFrame) -> DataFrame:
     ``seq`` is the log offset: every message of a trip sits in one log
     partition, so offsets order the versions of a trip.
     """
-    return history.select(F.col("offset").alias("seq"), F.lit(None).cast("bigint").alias("batch_id"),
-                          F.lit(None).cast("timestamp").alias("committed_at"),
+    stamped = "batch_id" in history.columns
+    batch_id = F.col("batch_id") if stamped else F.lit(None).cast("bigint")
+    committed_at = F.col("committed_at") if stamped else F.lit(None).cast("timestamp")
+    return history.select(F.col("offset").alias("seq"), batch_id.alias("batch_id"),
+                          committed_at.alias("committed_at"),
                           "trip_id", "route_id", "timestamp", "stop_time_updates", "corrupt_record",
                           "arrived_at", "partition", "offset")
