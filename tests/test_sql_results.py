@@ -43,6 +43,7 @@ BRONZE_CASES = [
     (delays.prediction_error_by_horizon, delays.PREDICTION_ERROR_BY_HORIZON_SQL),
     (delays.segment_run_times, delays.SEGMENT_RUN_TIMES_SQL),
     (delays.arrival_order_violations, delays.ARRIVAL_ORDER_VIOLATIONS_SQL),
+    (delays.busiest_stops, delays.BUSIEST_STOPS_SQL),
 ]
 
 
@@ -93,3 +94,15 @@ def test_stop_prediction_age(spark, request, which):
             lo = values[max(0, int((q - 0.01) * n) - 1)]
             hi = values[min(n - 1, int((q + 0.01) * n))]
             assert lo <= v <= hi
+
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_route_partition_round_trip_matches_sql(spark, request, which, tmp_path):
+    from transit_lakehouse.plans import maintenance
+
+    folder = request.getfixturevalue(which)
+    use_utc(spark)
+    latest = silver.latest_stops(bronze_updates(spark, folder))
+    got = maintenance.write_route_partitions(latest, str(tmp_path / "routes"))
+    assert_same_rows(got, duckdb_query(folder, maintenance.ROUTE_PARTITION_COUNTS_SQL))

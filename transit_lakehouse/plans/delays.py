@@ -521,3 +521,12 @@ SELECT route_id, count(*) AS n,
                         - epoch(strptime(event_time, '%Y-%m-%d %H:%M:%S'))::BIGINT > 3600) AS n_older_1h
 FROM predicted GROUP BY route_id
 """
+
+BUSIEST_STOPS_SQL = """
+WITH s AS (SELECT unnest(stop_time_updates) AS e FROM bronze_updates),
+n AS (SELECT count(*) AS total FROM s WHERE e IS NOT NULL)
+SELECT e.stop_id AS stop_id, count(*) AS approx_count
+FROM s WHERE e IS NOT NULL AND e.stop_id IS NOT NULL
+GROUP BY e.stop_id
+HAVING count(*) >= (SELECT total FROM n) * 0.0075
+"""

@@ -17,7 +17,7 @@ from ..schemas import BRONZE_UPDATES
 from ..sources import versions
 from ..streaming.silver import SILVER_STOPS_STORED
 from .bronze import DEFAULT_RETENTION_CUTOFF, retained_rows
-from .silver import SILVER_STOP_COLUMNS, latest_stop_rows
+from .silver import LATEST_STOPS_SQL, SILVER_STOP_COLUMNS, latest_stop_rows
 
 
 def silver_stop_rows(bronze: DataFrame, processing_ts=None) -> DataFrame:
@@ -86,3 +86,11 @@ def write_route_partitions(latest: DataFrame, path: str) -> DataFrame:
           .repartition("route_id").write.mode("errorifexists").partitionBy("route_id").parquet(path)
     back = latest.sparkSession.read.schema(ROUTE_PARTITIONED_STOPS).parquet(path)
     return back.groupBy("route_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# --- expected results as SQL (DuckDB, over the stored tables as views) -----------
+
+ROUTE_PARTITION_COUNTS_SQL = f"""
+WITH latest AS ({LATEST_STOPS_SQL})
+SELECT route_id, count(*) AS n_rows FROM latest GROUP BY route_id
+"""
