@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from transit_lakehouse.plans import bronze, delays, silver
+from transit_lakehouse.plans import bronze, delays, network, silver
 from transit_lakehouse.sources.tables import bronze_updates, silver_stop_state
 from transit_lakehouse.session import use_utc
 
@@ -44,6 +44,7 @@ BRONZE_CASES = [
     (delays.segment_run_times, delays.SEGMENT_RUN_TIMES_SQL),
     (delays.arrival_order_violations, delays.ARRIVAL_ORDER_VIOLATIONS_SQL),
     (delays.busiest_stops, delays.BUSIEST_STOPS_SQL),
+    (network.stop_network_components, network.STOP_NETWORK_COMPONENTS_SQL),
 ]
 
 

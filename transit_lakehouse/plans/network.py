@@ -50,3 +50,27 @@ def stop_network_components(bronze: DataFrame) -> DataFrame:
 def run_stop_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Stop network components over the bronze history of ``folder``."""
     return stop_network_components(bronze_updates(spark, folder))
+
+
+# --- expected results as SQL (DuckDB, over the stored tables as views) -----------
+# Every stop reachable from every stop: quadratic in a component's size, so a
+# statement of the result for small tables, not a way to compute it at scale.
+
+STOP_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE ids AS (
+  SELECT list_filter(list_transform(stop_time_updates, lambda s: s.stop_id),
+                     lambda x: x IS NOT NULL) AS l
+  FROM bronze_updates),
+links AS (
+  SELECT l[i] AS u, l[i + 1] AS v
+  FROM (SELECT l, unnest(range(1, len(l))) AS i FROM ids WHERE len(l) >= 2)
+  WHERE l[i] <> l[i + 1]),
+edges AS (SELECT u, v FROM links UNION SELECT v, u FROM links),
+stops AS (SELECT DISTINCT unnest(l) AS id FROM ids),
+reach(id, r) AS (
+  SELECT id, id FROM stops
+  UNION
+  SELECT reach.id, edges.v FROM reach JOIN edges ON reach.r = edges.u),
+comp AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+SELECT id AS stop_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
