@@ -16,7 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import bronze, delays, feed, forecast, maintenance, messages, network, silver, stop_events
+from .plans import (bronze, delays, feed, forecast, maintenance, messages, network, silver,
+                    stop_events)
 from .session import build_session
 from .sources.tables import bronze_updates
 from .streaming import bronze as bronze_stream
@@ -120,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--rejects")
     s.add_argument("--grain", choices=["stop", "trip"], default="stop")
     s.add_argument("--every")
-    s.add_argument("--stamped", action="store_true", help="history was ingested with --stamp-batches")
+    s.add_argument("--stamped", action="store_true",
+                   help="history was ingested with --stamp-batches")
 
     b = sub.add_parser("rebuild", help="rebuild per-stop silver from the bronze table")
     b.add_argument("--tables", required=True)

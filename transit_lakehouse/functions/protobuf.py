@@ -237,6 +237,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
             columns += [pa.array(errors, type=pa.string()),
                         pa.array(headers, type=header_type),
                         pa.array(entities, type=entity_type)]
-            yield pa.RecordBatch.from_arrays(columns, names=keep + ["decode_error", "header", "entity"])
+            names = keep + ["decode_error", "header", "entity"]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return snapshots.mapInArrow(decode_batches, out_schema)

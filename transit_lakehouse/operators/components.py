@@ -20,7 +20,8 @@ from ..session import ensure_checkpoint_dir
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    flipped = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    both = edges.select("u", "v").unionByName(flipped)
     return both.where(F.col("u") != F.col("v")).distinct()
 
 

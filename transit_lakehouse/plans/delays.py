@@ -74,7 +74,8 @@ def delay_anomalies(bronze: DataFrame, threshold: float = 3.0) -> DataFrame:
     rows = predicted_stops(bronze)
     stats = rows.groupBy("route_id").agg(F.avg("arrival_delay").alias("mean"),
                                          F.stddev_pop("arrival_delay").alias("sd"))
-    joined = rows.join(stats, rows["route_id"].eqNullSafe(stats["route_id"])).drop(stats["route_id"])
+    joined = (rows.join(stats, rows["route_id"].eqNullSafe(stats["route_id"]))
+              .drop(stats["route_id"]))
     z = (F.col("arrival_delay") - F.col("mean")) / F.col("sd")
     return (joined.where((F.col("sd") > 0) &
                          (F.abs(F.col("arrival_delay") - F.col("mean")) > threshold * F.col("sd")))

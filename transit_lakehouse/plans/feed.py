@@ -97,7 +97,8 @@ def _presence_columns(e: Column) -> list[tuple[str, Column, Column]]:
          _count(stops, lambda s: s["arrival"].isNotNull())),
         ("stop_time_update.departure", F.array_size(stops),
          _count(stops, lambda s: s["departure"].isNotNull())),
-        ("arrival.delay", F.array_size(arrivals), _count(arrivals, lambda a: a["delay"].isNotNull())),
+        ("arrival.delay", F.array_size(arrivals),
+         _count(arrivals, lambda a: a["delay"].isNotNull())),
         ("arrival.time", F.array_size(arrivals), _count(arrivals, lambda a: a["time"].isNotNull())),
     ]
 
@@ -123,7 +124,8 @@ def field_presence(snapshots: DataFrame) -> DataFrame:
 def nonempty_snapshots(snapshots: DataFrame) -> DataFrame:
     """Decodable snapshots holding at least one entity, with their entity count."""
     return (decodable(snapshots).where(F.array_size("entity") > 0)
-            .select("fetch_id", "source_id", "fetched_at", F.array_size("entity").alias("n_entities")))
+            .select("fetch_id", "source_id", "fetched_at",
+                    F.array_size("entity").alias("n_entities")))
 
 
 def _kind(e: Column) -> Column:
@@ -137,7 +139,8 @@ def first_entity(snapshots: DataFrame) -> DataFrame:
     """The entity at position 0 of each non-empty decodable snapshot, and its kind."""
     rows = decodable(snapshots).where(F.array_size("entity") > 0) \
         .select("fetch_id", F.get(F.col("entity"), 0).alias("e"))
-    return rows.select("fetch_id", F.col("e.id").alias("entity_id"), _kind(F.col("e")).alias("kind"),
+    return rows.select("fetch_id", F.col("e.id").alias("entity_id"),
+                       _kind(F.col("e")).alias("kind"),
                        F.col("e.trip_update.trip.trip_id").alias("trip_id"))
 
 
@@ -219,7 +222,8 @@ def snapshot_fetch_errors(snapshots: DataFrame) -> DataFrame:
     fetch_failed = (F.col("error").isNotNull() | F.col("status").isNull() |
                     (F.col("status") != 200))
     return bad.select("fetch_id", "source_id", "fetched_at", "status", "error",
-                      F.when(fetch_failed, F.lit("fetch")).otherwise(F.lit("decode")).alias("reason"))
+                      F.when(fetch_failed, F.lit("fetch")).otherwise(F.lit("decode"))
+                      .alias("reason"))
 
 
 def duplicate_snapshots(snapshots: DataFrame, chunk_days: int = 1) -> DataFrame:

@@ -53,7 +53,8 @@ def rebuild_silver(bronze: DataFrame, table_root: str) -> str:
 
 
 def read_silver_version(spark: SparkSession, table_root: str) -> DataFrame:
-    return versions.read_current(spark, table_root, SILVER_STOPS_STORED).select(*SILVER_STOP_COLUMNS)
+    current = versions.read_current(spark, table_root, SILVER_STOPS_STORED)
+    return current.select(*SILVER_STOP_COLUMNS)
 
 
 def apply_retention(spark: SparkSession, history_root: str,

@@ -82,7 +82,8 @@ def partly_corrupt_messages(messages: DataFrame) -> DataFrame:
     lost = F.zip_with(raw_delays, parsed_stops,
                       lambda r, s: r["arrival_delay"].isNotNull() & s["arrival_delay"].isNull())
     n_lost = F.coalesce(F.array_size(F.filter(lost, lambda x: x)),
-                        F.array_size(F.filter(raw_delays, lambda r: r["arrival_delay"].isNotNull())),
+                        F.array_size(F.filter(raw_delays,
+                                              lambda r: r["arrival_delay"].isNotNull())),
                         F.lit(0)).cast("int")
     return rows.select("partition", "offset", F.col("p.trip_id").alias("trip_id"),
                        timestamp_lost.alias("timestamp_lost"), n_lost.alias("n_stops_delay_lost"))
@@ -162,7 +163,9 @@ def trip_lifecycle(messages: DataFrame) -> DataFrame:
         F.countDistinct("route_id").alias("n_routes"),
         F.max_by(F.col("stop_time_updates"), latest).alias("last_stops"))
     return per_trip.select("trip_id", "first_arrival", "last_arrival", "n_messages", "n_versions",
-                           "n_routes", F.coalesce(F.array_size("last_stops") == 0, F.lit(False)).alias("ended"))
+                           "n_routes",
+                           F.coalesce(F.array_size("last_stops") == 0, F.lit(False))
+                           .alias("ended"))
 
 
 def stale_trips(messages: DataFrame, stale_s: int = 1200) -> DataFrame:
