@@ -76,23 +76,22 @@ def similar_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     it gives the other. So a lookup only clears bits, which halves the lookups
     and finds every pair.
     """
-    def cleared(value: Column, width: int) -> Column:
-        ones = F.filter(F.array(*[F.lit(1 << b) for b in range(width)]),
-                        lambda bit: value.bitwiseAND(bit) != 0)
-        return F.concat(F.array(value), F.transform(ones, lambda bit: value - bit))
-
     def segment(low: int, width: int) -> Column:
         return F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << width) - 1))
 
-    parts = _segments(max_bits)
-    values = F.array(*[F.struct(F.lit(i).alias("segment"), segment(*p).alias("value"))
-                       for i, p in enumerate(parts)])
-    lookups = F.concat(*[F.transform(cleared(segment(*p), p[1]),
-                                     lambda v, i=i: F.struct(F.lit(i).alias("segment"), v.alias("value")))
-                         for i, p in enumerate(parts)])
+    def entry(place: int, value: Column) -> Column:
+        return F.struct(F.lit(place).alias("segment"), value.alias("value"))
+
+    def cleared(place: int, value: Column, width: int) -> Column:
+        ones = F.filter(F.array(*[F.lit(1 << b) for b in range(width)]),
+                        lambda bit: value.bitwiseAND(bit) != 0)
+        return F.transform(ones, lambda bit: entry(place, value - bit))
+
+    parts = [(place, segment(*part), part[1]) for place, part in enumerate(_segments(max_bits))]
+    values = F.array(*[entry(place, value) for place, value, _ in parts])
+    lookups = F.concat(values, *[cleared(*part) for part in parts])
     table = prints.select(F.col("bits").alias("b"), F.inline(values))
-    wanted = (prints.select(F.col("bits").alias("a"), F.posexplode(lookups).alias("at", "key"))
-              .select("a", "key.segment", "key.value"))
+    wanted = prints.select(F.col("bits").alias("a"), F.inline(lookups))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return wanted.join(table, ["segment", "value"]).where(near & (F.col("a") != F.col("b"))).select("a", "b")
 
