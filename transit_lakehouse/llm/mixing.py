@@ -107,12 +107,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     taken = (mixture(docs, **options).where("taken > 0")
              .select(F.col("doc_id").alias("id"), "size", "taken").dropDuplicates(["id", "size"]))
-    parts = F.transform(F.sequence(F.lit(0), F.ceil(taken["taken"] / taken["size"]).cast("int") - 1),
-                        lambda i: F.least(taken["taken"] - i * taken["size"], taken["size"]))
-    rows = (docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])
-                      & (F.regexp_count(docs["text"], F.lit(WORD)) == taken["size"]))
-            .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                    taken["size"].alias("size"), F.explode(parts).alias("part")))
+    # whole rows in one column, so that no name of theirs can clash with one of these
+    rows = docs.select(F.struct("*").alias("row"))
+    parts = F.transform(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1),
+                        lambda i: F.least(F.col("taken") - i * F.col("size"), F.col("size")))
+    rows = (rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("id"))
+                      & (F.regexp_count("row.text", F.lit(WORD)) == F.col("size")))
+            .select("row", "size", F.explode(parts).alias("part")))
     cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), 0), 1,
                                F.col("part").cast("int")), " ")
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns}

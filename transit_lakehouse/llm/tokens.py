@@ -76,11 +76,14 @@ class Encoder:
         known = piece.encode().decode("latin-1").translate(self.characters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(known)]).tobytes()
 
+    def _plain(self, text: str) -> bytes:
+        if PLAIN.fullmatch(text):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return self.whole(text)
+
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
-        if PLAIN.fullmatch(word):
-            return b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + word)))
-        return self.whole(" " + word)
+        return self._plain(" " + word)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -92,7 +95,7 @@ class Encoder:
         if len(self.words) > MOST_WORDS:
             self.words.clear()
             self.pieces.clear()
-        return self.whole(first) + b"".join(map(self.words.__getitem__, rest))
+        return self._plain(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 def with_ids(docs: DataFrame, end_id: int, spec: str) -> DataFrame:
