@@ -93,6 +93,18 @@ def test_decode_errors_are_rows(snapshots):
     assert reasons == {3: "decode", 4: "decode", 5: "fetch", 6: "fetch", 7: "decode"}
 
 
+def test_bodies_with_unstorable_values_are_errors(spark):
+    use_utc(spark)
+    good = _feed([TRIP_A])
+    # corrupted for the test: an entity id that is not UTF-8, and a header time beyond 63 bits
+    bad_text = good.replace(b"\x02e1", b"\x02\xff\xfe", 1)
+    bad_time = b"\x0a\x10\x0a\x032.0\x18" + b"\xff" * 9 + b"\x01"
+    assert bad_text != good
+    rows = [(i, 1, "u", T0, 200, "x", body, None) for i, body in enumerate([good, bad_text, bad_time, good])]
+    got = {r.fetch_id: r.decode_error for r in feed.decode_feed(spark.createDataFrame(rows, FEED_SNAPSHOTS)).collect()}
+    assert got[0] is None and got[3] is None and got[1] and got[2]
+
+
 def test_trip_payload_defaults(snapshots):
     rows = {(r.fetch_id, r.entity_index): r for r in feed.trip_payloads(snapshots).collect()}
     assert sorted(rows) == [(0, 0), (0, 1), (1, 1)]

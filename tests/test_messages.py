@@ -127,6 +127,15 @@ def test_sessions_match_a_direct_scan(spark, odd):
     assert got == want
 
 
+def test_a_session_ends_after_more_than_the_gap(spark):
+    use_utc(spark)
+    # invented updates of two trips, 1800 and 1801 seconds apart
+    rows = [(f'{{"trip_id": "{trip}", "timestamp": {at}}}'.encode(),)
+            for trip, gap in (("stays", 1800), ("splits", 1801)) for at in (90_000, 90_000 + gap)]
+    got = messages.trip_activity_sessions(spark.createDataFrame(rows, "value binary")).groupBy("trip_id").count()
+    assert dict(map(tuple, got.collect())) == {"stays": 1, "splits": 2}
+
+
 def test_redeliveries_collapse_like_byte_grouping(spark, odd):
     import duckdb
 

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from transit_lakehouse.operators.latest import newest_first
 from transit_lakehouse.plans import maintenance, messages, silver
 from transit_lakehouse.schemas import BRONZE_UPDATES, MESSAGE_ENVELOPE
 from transit_lakehouse.session import use_utc
@@ -15,6 +18,7 @@ from transit_lakehouse.sources.tables import bronze_updates, table_path
 from transit_lakehouse.streaming import bronze as bronze_stream
 from transit_lakehouse.streaming import silver as silver_stream
 from transit_lakehouse.streaming import windows
+from transit_lakehouse.streaming.upsert import KeyedUpsert
 
 T0 = dt.datetime(2026, 3, 4, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -118,6 +122,46 @@ def test_rate_stream_equals_batch(spark, sf001, tmp_path):
     _same(got, want)
 
 
+def test_rates_count_a_partition_that_lags_by_hours(spark, tmp_path):
+    use_utc(spark)
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "rates")
+    # invented messages: the second file is of another partition, five hours earlier
+    for partition, hours in ((0, 0), (1, -5)):
+        rows = [(b"trip", b"{}", "t", partition, i, start + dt.timedelta(hours=hours, minutes=i), 0) for i in range(6)]
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.mode("append").parquet(landing)
+        windows.run_messages_per_minute(bronze_stream.message_log_stream(spark, landing, files_per_batch=1),
+                                        out, str(tmp_path / "ckpt"))
+    got = windows.read_messages_per_minute(spark, out).groupBy("partition").agg(F.sum("n_messages")).collect()
+    assert sorted(map(tuple, got)) == [(0, 6), (1, 6)]
+
+
+def test_upsert_finishes_a_failed_replacement(spark, tmp_path):
+    schema = T.StructType.fromDDL("trip string, version long, route string")
+    path = tmp_path / "table"
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, schema)
+
+    def table():
+        return sorted(map(tuple, upsert.read(spark).collect()))
+
+    upsert = KeyedUpsert(str(path), schema, ["trip"], newest_first("version"), "route")
+    upsert.merge(batch(("a", 1, "7"), ("b", 1, "8")))
+
+    def stop_after_delete(spark, copy):  # as if the job died before the new partition was moved in
+        shutil.rmtree(path / "route=7")
+        raise OSError("stopped")
+
+    failing = KeyedUpsert(str(path), schema, ["trip"], newest_first("version"), "route")
+    failing._replace = stop_after_delete
+    with pytest.raises(OSError):
+        failing.merge(batch(("c", 1, "7")))
+    assert table() == [("b", 1, "8")]
+    upsert.merge(batch(("c", 1, "7")))
+    assert table() == [("a", 1, "7"), ("b", 1, "8"), ("c", 1, "7")]
+
+
 def test_watermark_drops_only_late_rows(spark, tmp_path):
     use_utc(spark)
 

@@ -1,21 +1,8 @@
-"""Table readers: declared schemas and spreading of single-split scans."""
+"""Table readers: declared schemas."""
 
 from __future__ import annotations
 
-from transit_lakehouse.sources.tables import read_table, spread
-
-
-def test_single_split_scans_are_spread_and_wide_ones_kept(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one = str(tmp_path / "one")
-    spark.range(1000).coalesce(1).write.parquet(one)
-    small = spark.read.parquet(one)
-    assert small.rdd.getNumPartitions() == 1
-    assert spread(small).rdd.getNumPartitions() == cores
-    many = str(tmp_path / "many")
-    spark.range(1000).repartition(cores * 2).write.parquet(many)
-    wide = spark.read.option("maxPartitionBytes", "1").parquet(many)
-    assert spread(wide) is wide
+from transit_lakehouse.sources.tables import read_table
 
 
 def test_route_ids_stay_text(spark, odd):

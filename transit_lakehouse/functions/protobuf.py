@@ -188,6 +188,7 @@ def decode_body(status, body, message_class) -> tuple:
     feed = message_class()
     try:
         feed.ParseFromString(body)
+        entities = [_entity(e) for e in feed.entity]
     except Exception as exc:  # protobuf raises DecodeError or RuntimeWarning subclasses
         return f"not a FeedMessage: {type(exc).__name__}: {exc}", None, None
     if not feed.HasField("header") or not feed.header.HasField("gtfs_realtime_version"):
@@ -196,7 +197,7 @@ def decode_body(status, body, message_class) -> tuple:
         "gtfs_realtime_version": feed.header.gtfs_realtime_version,
         "timestamp": feed.header.timestamp if feed.header.HasField("timestamp") else None,
     }
-    return None, header, [_entity(e) for e in feed.entity]
+    return None, header, entities
 
 
 def _arrow_type(spark_type):
@@ -204,6 +205,23 @@ def _arrow_type(spark_type):
     return to_arrow_type(spark_type)
 
 
+#: what Arrow raises for a value that does not fit a column
+UNSTORABLE = (ValueError, TypeError, OverflowError)
+
+
+def _unstorable(values: list, arrow_type) -> set[int]:
+    """Places of the values that do not fit the column's type."""
+    try:
+        pa.array(values, type=arrow_type)
+        return set()
+    except UNSTORABLE:
+        if len(values) == 1:
+            return {0}
+        half = len(values) // 2
+        return (_unstorable(values[:half], arrow_type)
+                | {half + i for i in _unstorable(values[half:], arrow_type)})
+
+
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``decode_error``, ``header`` and ``entity`` columns to snapshot rows.
 
@@ -233,10 +251,14 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
                 errors.append(err)
                 headers.append(header)
                 entities.append(ents)
-            columns = [batch.column(name) for name in keep]
-            columns += [pa.array(errors, type=pa.string()),
-                        pa.array(headers, type=header_type),
-                        pa.array(entities, type=entity_type)]
+            try:
+                decoded = [pa.array(headers, type=header_type), pa.array(entities, type=entity_type)]
+            except UNSTORABLE:
+                for i in _unstorable(headers, header_type) | _unstorable(entities, entity_type):
+                    errors[i] = "not a FeedMessage: text that is not UTF-8 or a number out of range"
+                    headers[i] = entities[i] = None
+                decoded = [pa.array(headers, type=header_type), pa.array(entities, type=entity_type)]
+            columns = [batch.column(name) for name in keep] + [pa.array(errors, type=pa.string()), *decoded]
             names = keep + ["decode_error", "header", "entity"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 

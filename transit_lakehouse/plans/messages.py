@@ -207,7 +207,7 @@ def trip_activity_sessions(messages: DataFrame, gap_s: int = 1800,
     partial = (distinct_updates
                .withColumn("chunk", F.floor(F.col("timestamp") / (3600 * chunk_hours)))
                .groupBy("trip_id", "chunk",
-                        F.session_window(ts, f"{gap_s + 1} seconds").alias("sw"))
+                        F.session_window(ts, f"{gap_s} seconds").alias("sw"))
                .agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"),
                     F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("trip_id").orderBy("start")

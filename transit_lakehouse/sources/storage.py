@@ -19,3 +19,23 @@ def filesystem(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below ``path``; none if it does not exist."""
+    fs, hpath, _ = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(f.getPath()) for f in fs.listStatus(hpath) if f.isDirectory())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath, _ = filesystem(spark, path)
+    fs.create(hpath).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, hpath, _ = filesystem(spark, path)
+    fs.delete(hpath, True)

@@ -2,34 +2,37 @@
 
 Used as a ``foreachBatch`` sink. For every batch:
 
-1. the batch is reduced to one winner per key (``row_number() == 1``);
-2. the partition values the batch touches are listed (one value per route,
-   so the list stays small) and only those partitions of the current table
-   are read, with NULL matched null-safely;
-3. current and incoming rows are merged with the same winner rule and the
-   touched partitions are replaced with ``partitionOverwriteMode=dynamic``.
-   The write stages its files and swaps partitions only at job commit,
-   after every task that read the old partitions has finished, so reading
-   and replacing the same partitions in one job is safe and needs no
-   intermediate copy. Untouched partitions are never rewritten.
-
-Because "keep the winner" is idempotent and ignores arrival order, replaying
-a batch after a failure, or applying it twice, leaves the same table. The
-partition swap is not atomic across partitions: run one writer per table and
-rebuild from the bronze history after a failed commit.
+1. the partition values the batch touches are listed (one value per route, so
+   the list stays small) and only those partitions of the current table are
+   read, with NULL matched null-safely;
+2. current and incoming rows are reduced to one winner per key
+   (``row_number() == 1``) and written beside the table, to a hidden folder;
+3. the touched partitions are replaced from that copy. Untouched ones are never
+   rewritten.
+
+Spark deletes an old partition before it moves the new one in. A failure
+between the two loses nothing, as the copy is complete before any partition is
+replaced: the next batch, or the same one replayed, first finishes what was
+begun. Because "keep the winner" is idempotent and ignores arrival order,
+applying a batch twice leaves the same table. Run one writer per table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.latest import keep_first
 from ..sources import storage
 
+#: hidden folder of merged rows, and the file that marks a copy the table has taken over
+MERGED = "_merged"
+REPLACED = "_REPLACED"
+
 
 def partition_filter(col: str, values: list) -> Column:
     """Null-safe membership test over partition values (prunes folders)."""
@@ -61,24 +64,32 @@ class KeyedUpsert:
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        columns = [f.name for f in self.schema.fields]
-        rows = batch.select(*columns)
-        # every partition value in the batch keeps at least one winner, so the
-        # touched list comes from the rows themselves, without the top-1 shuffle
+        self.finish_begun(spark)
+        rows = batch.select(*[f.name for f in self.schema.fields])
         touched = [r[0] for r in rows.select(self.partition_col).distinct().collect()]
-        incoming = keep_first(rows, self.keys, self.order)
         if not touched:
             return
         if storage.exists(spark, self.path):
-            current = self.read(spark).where(partition_filter(self.partition_col, touched))
-            merged = keep_first(current.unionByName(incoming), self.keys, self.order)
-        else:
-            merged = incoming
-        (merged.repartition(self.partition_col)
-               .write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(self.partition_col)
-               .parquet(self.path))
+            rows = self.read(spark).where(partition_filter(self.partition_col, touched)).unionByName(rows)
+        copy = f"{self.path}/{MERGED}/{uuid.uuid4().hex}"
+        self._by_partition(keep_first(rows, self.keys, self.order)).parquet(copy)
+        self._replace(spark, copy)
+        storage.delete(spark, copy)
+
+    def finish_begun(self, spark: SparkSession) -> None:
+        """Replace partitions from whole copies that a failed run left behind."""
+        for copy in storage.folders(spark, f"{self.path}/{MERGED}"):
+            if storage.exists(spark, f"{copy}/_SUCCESS") and not storage.exists(spark, f"{copy}/{REPLACED}"):
+                self._replace(spark, copy)
+
+    def _replace(self, spark: SparkSession, copy: str) -> None:
+        (self._by_partition(spark.read.schema(self.schema).parquet(copy)).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+        storage.touch(spark, f"{copy}/{REPLACED}")
+
+    def _by_partition(self, rows: DataFrame) -> DataFrameWriter:
+        # a busy partition is split over several tasks, small ones share one
+        return rows.hint("rebalance", self.partition_col).write.partitionBy(self.partition_col)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)

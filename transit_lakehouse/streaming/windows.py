@@ -5,8 +5,8 @@
   than that, and each 5-minute window is emitted once, when final (append
   mode).
 * Ingest rate: messages, distinct keys and empty values per arrival minute
-  and log partition. Counts change while a minute is open, so the query runs
-  in update mode and every changed row is upserted into a result table.
+  and log partition. Each micro-batch adds its own counts, which readers sum
+  up, so partitions may lag behind each other by any time.
 """
 
 from __future__ import annotations
@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.payload import has_text
-from ..operators.latest import newest_first
 from ..operators.stops import explode_positions
 from ..plans.messages import parse_messages
-from .upsert import KeyedUpsert
 
 ROUTE_DELAY_WINDOWS = T.StructType([
     T.StructField("route_id", T.StringType()),
@@ -56,52 +54,47 @@ def run_route_delay_windows(messages: DataFrame, out_path: str, checkpoint_path:
         raise query.exception()
 
 
-MESSAGES_PER_MINUTE = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("n_messages", T.LongType()),
-    T.StructField("n_keys", T.LongType()),
-    T.StructField("n_null_value", T.LongType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("partition", T.IntegerType()),
-])
+MINUTE_COUNTS = ("window_start timestamp, partition int, key binary, n_messages long, n_null_value long, "
+                 "batch long")
+
+
+def _per_key(messages: DataFrame) -> DataFrame:
+    """Messages and empty values per arrival minute, partition and key."""
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    return (messages.groupBy(F.window("timestamp", "1 minute")["start"].alias("window_start"), "partition", "key")
+            .agg(F.count("*").alias("n_messages"), F.count_if(empty).alias("n_null_value")))
+
+
+def _per_minute(counts: DataFrame) -> DataFrame:
+    by_key = (counts.groupBy("window_start", "partition", "key")
+              .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_null_value").alias("n_null_value")))
+    return (by_key.groupBy("window_start", "partition")
+            .agg(F.sum("n_messages").alias("n_messages"), F.count("key").alias("n_keys"),
+                 F.sum("n_null_value").alias("n_null_value"))
+            .select("window_start", "partition", "n_messages", "n_keys", "n_null_value"))
+
+
+def messages_per_minute(messages: DataFrame) -> DataFrame:
+    """Per arrival minute and partition: messages, distinct non-NULL keys, empty values."""
+    return _per_minute(_per_key(messages))
+
 
+def _write_counts(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # a batch that is run again replaces its own counts
+        (_per_key(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(path))
+    return write
 
-def messages_per_minute(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Per arrival minute and partition: messages, distinct non-NULL keys, empty values.
 
-    The distinct keys of a group are kept as a set in the aggregation state,
-    which is bounded by the trips active in one minute of one partition. On a
-    stream, ``watermark`` lets Spark drop the state of minutes that old; the
-    arrival time is stamped by the log itself, so it only trails across
-    partitions and a generous allowance drops nothing.
+def run_messages_per_minute(messages: DataFrame, out_path: str, checkpoint_path: str) -> None:
+    """Add the counts of each micro-batch to the table at ``out_path``.
+
+    Readers sum them up, so a message counts however late it comes, and the
+    stream keeps no state.
     """
-    empty = F.col("value").isNull() | (F.length("value") == 0)
-    if watermark:
-        messages = messages.withWatermark("timestamp", watermark)
-    # a tumbling window on the watermarked column (not date_trunc) lets Spark
-    # evict the state of closed minutes; its start is the UTC minute
-    return (messages.groupBy(F.window("timestamp", "1 minute").alias("w"), "partition")
-            .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.array_size(F.collect_set("key")).cast("bigint").alias("n_keys"),
-                 F.count_if(empty).alias("n_null_value"))
-            .select(F.col("w.start").alias("window_start"), "partition", "n_messages", "n_keys",
-                    "n_null_value"))
-
-
-class _RateSink:
-    def __init__(self, path: str):
-        self.upsert = KeyedUpsert(path, MESSAGES_PER_MINUTE, ["window_start", "partition"],
-                                  newest_first("batch"), "partition")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
-
-
-def run_messages_per_minute(messages: DataFrame, out_path: str, checkpoint_path: str,
-                            watermark: str = "1 hour") -> None:
-    """Maintain the per-minute rate table from a message stream (update mode)."""
-    query = (messages_per_minute(messages, watermark).writeStream
-             .outputMode("update").foreachBatch(_RateSink(out_path))
+    query = (messages.writeStream.foreachBatch(_write_counts(out_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -110,5 +103,4 @@ def run_messages_per_minute(messages: DataFrame, out_path: str, checkpoint_path:
 
 
 def read_messages_per_minute(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(MESSAGES_PER_MINUTE).parquet(path)
-            .select("window_start", "partition", "n_messages", "n_keys", "n_null_value"))
+    return _per_minute(spark.read.schema(MINUTE_COUNTS).parquet(path))
