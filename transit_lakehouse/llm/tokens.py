@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: words kept per task with their ids; beyond that the table starts anew
 MOST_WORDS = 600_000
+MARKS = frozenset(".,;:!?")
 SPACE_RUN = re.compile(r" \s")
 BEFORE_WORD = re.compile(r" (?=\S)")
 # Characters up to Cyrillic on which Python's classes and the tokenizer's agree,
@@ -73,7 +74,10 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        known = piece.encode().decode("latin-1").translate(self.characters)
+        if piece[1:].isascii() and piece[1:].isalpha() and piece[0] == " ":
+            known = self.characters[ord(" ")] + piece[1:]
+        else:
+            known = piece.encode().decode("latin-1").translate(self.characters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(known)]).tobytes()
 
     def _plain(self, text: str) -> bytes:
@@ -83,6 +87,11 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
+        # the usual cases, in which the split is plain: letters, and letters with a mark behind them
+        if word.isalpha() and max(word) < "\u0530":
+            return self._piece(" " + word)
+        if word[-1:] in MARKS and word[:-1].isalpha() and max(word) < "\u0530":
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         return self._plain(" " + word)
 
     def encode(self, text: str | None) -> bytes:
