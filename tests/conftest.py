@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["feed_sources", "feed_snapshots", "trip_messages", "stop_event_messages",
-          "bronze_updates", "silver_stop_state"]
+          "bronze_updates", "silver_stop_state", "feed_vehicle_positions"]
 
 
 def data_root() -> str:

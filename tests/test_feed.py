@@ -283,3 +283,32 @@ def test_message_log_round_trip_keeps_provenance(spark, snapshots, tmp_path):
     assert all(len(parts) == 1 for parts in by_key.values())
     offsets = [g[5] for g in sorted(got)]
     assert offsets == sorted(offsets) and len(set(offsets)) == len(offsets)
+
+
+def test_logs_of_two_publishes_keep_their_order(spark, tmp_path):
+    from transit_lakehouse.streaming import bronze, silver
+
+    def snapshot(fetch_id, minute, delay):
+        trip = {"id": "e", "trip_id": "T", "route_id": "R", "timestamp": 1772517500,
+                "stops": [{"stop_id": "s", "arrival": {"delay": delay, "time": 1772518000}}]}
+        return (fetch_id, 1, "u", T0 + dt.timedelta(minutes=minute), 200, None, bytearray(_feed([trip])), None)
+
+    use_utc(spark)
+    log, quarantine = str(tmp_path / "log"), str(tmp_path / "unusable")
+    newer, older = [snapshot(3, 2, 30), snapshot(4, 2, 40)], [snapshot(1, 0, 10), snapshot(2, 1, 20)]
+    for rows in (newer, older):
+        feed.publish_trip_messages(spark.createDataFrame(rows, FEED_SNAPSHOTS), log, quarantine)
+    written = message_log_positions(spark, log)
+    assert len(written) == len(set(written)) == 4
+    history, table = str(tmp_path / "history"), str(tmp_path / "silver")
+    bronze.run_bronze_ingest(bronze.message_log_stream(spark, log), history, str(tmp_path / "c1"))
+    silver.run_silver(bronze.history_as_updates(bronze.history_stream(spark, history)), table,
+                      str(tmp_path / "c2"), tiebreak=silver.MESSAGE_TIEBREAK)
+    # all four have the same version: the last message of the latest fetch time wins
+    assert [r.arrival_delay for r in silver.read_silver_stops(spark, table, silver.MESSAGE_TIEBREAK).collect()] == [40]
+
+
+def message_log_positions(spark, path):
+    from transit_lakehouse.sources import message_log
+
+    return [(r.partition, r.offset) for r in message_log.read_message_log(spark, path).collect()]

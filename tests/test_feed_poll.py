@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import time
 
+from transit_lakehouse.__main__ import main
 from transit_lakehouse.functions.protobuf import feed_message_class
 from transit_lakehouse.plans import feed
 from transit_lakehouse.schemas import FEED_SOURCES
-from transit_lakehouse.sources import feed_poll
+from transit_lakehouse.sources import feed_poll, message_log
 
 
 def _body(version: str = "2.0") -> bytes:
@@ -37,8 +38,7 @@ def test_batch_poll_lands_every_active_feed(spark, tmp_path):
     assert sorted(got) == [1, 2, 3]
     assert got[1].status == 200 and got[1].content == _body() and got[1].error is None
     assert got[3].status is None and got[3].content is None and got[3].error
-    snapshots = polled.withColumn("fetch_id", F.col("source_id"))
-    decoded = {r.fetch_id: r.decode_error for r in feed.decode_feed(snapshots).collect()}
+    decoded = {r.source_id: r.decode_error for r in feed.decoded(polled).collect()}
     assert decoded[1] is None and decoded[2] is not None and decoded[3] is not None
 
 
@@ -51,3 +51,24 @@ def test_stream_source_polls_due_feeds(spark, tmp_path):
     landed = spark.read.schema(feed_poll.POLLED_SNAPSHOT).parquet(out)
     got = {r.source_id: (r.status, r.error is None) for r in landed.collect()}
     assert got == {1: (200, True), 2: (200, True), 3: (None, False)}
+
+
+def test_poll_and_publish_commands_across_restarts(spark, tmp_path):
+    _sources(spark, tmp_path).write.parquet(str(tmp_path / "feed_sources.parquet"))
+    archive, log, unusable = (str(tmp_path / name) for name in ("archive", "log", "unusable"))
+    poll = ["poll", "--tables", str(tmp_path), "--archive", archive, "--checkpoint", str(tmp_path / "c1")]
+    publish = ["publish", "--archive", archive, "--messages", log, "--quarantine", unusable,
+               "--checkpoint", str(tmp_path / "c2")]
+    main(poll, spark=spark)
+    main(publish, spark=spark)
+    main(publish, spark=spark)  # nothing new
+    first = message_log.read_message_log(spark, log).collect()
+    assert [bytes(r.key) for r in first] == [b"T1"]
+    time.sleep(31 - time.time() % 30)  # the feeds are due every 30 seconds
+    main(poll, spark=spark)
+    main(publish, spark=spark)
+    both = message_log.read_message_log(spark, log).collect()
+    assert len(both) == 2 and len({(r.partition, r.offset) for r in both}) == 2
+    later = max(both, key=lambda r: r.timestamp)
+    assert later.offset > first[0].offset
+    assert sorted(r.source_id for r in spark.read.parquet(unusable).collect()) == [2, 2, 3, 3]

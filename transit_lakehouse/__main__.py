@@ -1,6 +1,10 @@
 """Command line: run a report or a pipeline job with spark-submit or python -m.
 
     python -m transit_lakehouse report latest_stops --tables /data/transit --out /data/out/latest
+    python -m transit_lakehouse poll --tables /data/transit --archive /lake/snapshots \\
+        --checkpoint /lake/_chk/poll --every '15 seconds'
+    python -m transit_lakehouse publish --archive /lake/snapshots --messages /data/log \\
+        --checkpoint /lake/_chk/publish --quarantine /lake/unusable
     python -m transit_lakehouse ingest --messages /data/log --history /lake/bronze \\
         --checkpoint /lake/_chk/bronze
     python -m transit_lakehouse silver --history /lake/bronze --silver /lake/silver \\
@@ -8,7 +12,8 @@
     python -m transit_lakehouse rebuild --tables /data/transit --silver-root /lake/silver_versions
 
 Streaming jobs process what is available and stop unless ``--every`` gives a
-trigger interval, in which case they run until stopped.
+trigger interval, in which case they run until stopped. ``publish`` and
+``ingest`` take ``--kafka <servers> --topic <name>`` in place of ``--messages``.
 """
 
 from __future__ import annotations
@@ -16,11 +21,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import (bronze, delays, feed, forecast, maintenance, messages, network, silver,
-                    stop_events)
+from .plans import (bronze, delays, feed, forecast, maintenance, messages, network,
+                    punctuality, silver, stop_events)
 from .session import build_session
-from .sources.tables import bronze_updates
+from .sources import feed_poll
+from .sources.tables import bronze_updates, feed_sources
 from .streaming import bronze as bronze_stream
+from .streaming import publish
 from .streaming import silver as silver_stream
 
 # report name -> function of (spark, tables folder)
@@ -55,6 +62,8 @@ REPORTS = {
     "arrival_order_violations": delays.run_arrival_order_violations,
     "approx_delay_quantiles": delays.run_approx_delay_quantiles,
     "approx_busiest_stops": delays.run_busiest_stops,
+    "prediction_accuracy": punctuality.run_prediction_accuracy,
+    "route_service_daily": punctuality.run_route_service_daily,
     "stop_prediction_age": delays.run_stop_prediction_age,
     "stop_network_components": network.run_stop_network_components,
     "delay_forecast_model": forecast.run_delay_forecast_report,
@@ -95,6 +104,13 @@ REPORTS = {
 }
 
 
+def _add_log(command: argparse.ArgumentParser) -> None:
+    log = command.add_mutually_exclusive_group(required=True)
+    log.add_argument("--messages", help="message-log folder (Kafka columns)")
+    log.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a broker")
+    command.add_argument("--topic", default="trip_updates", help="topic on the broker")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m transit_lakehouse", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -106,8 +122,21 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True, help="output folder (Parquet)")
     r.add_argument("--mode", default="errorifexists", help="DataFrameWriter save mode")
 
+    f = sub.add_parser("poll", help="active feeds -> archive of raw responses (stream)")
+    f.add_argument("--tables", required=True, help="folder holding feed_sources.parquet")
+    f.add_argument("--archive", required=True)
+    f.add_argument("--checkpoint", required=True)
+    f.add_argument("--every")
+
+    m = sub.add_parser("publish", help="archive of raw responses -> message log (stream)")
+    m.add_argument("--archive", required=True, help="archive written by 'poll'")
+    _add_log(m)
+    m.add_argument("--checkpoint", required=True)
+    m.add_argument("--quarantine", help="folder for responses that cannot be used")
+    m.add_argument("--every")
+
     i = sub.add_parser("ingest", help="message log -> bronze history (stream)")
-    i.add_argument("--messages", required=True, help="message-log folder (Kafka columns)")
+    _add_log(i)
     i.add_argument("--history", required=True)
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--every", help="trigger interval, e.g. '30 seconds'; default: run once")
@@ -135,8 +164,22 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     spark = spark or build_session(app_name=f"transit-lakehouse-{args.command}")
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).write.mode(args.mode).parquet(args.out)
+    elif args.command == "poll":
+        polled = feed_poll.feed_poll_stream(spark, feed_sources(spark, args.tables))
+        feed_poll.land_snapshots(polled, args.archive, args.checkpoint, args.every).awaitTermination()
+    elif args.command == "publish":
+        landed = feed_poll.landed_snapshots(spark, args.archive)
+        checkpoint = f"{args.checkpoint}/messages"
+        queries = [publish.start_message_topic(landed, args.kafka, args.topic, checkpoint, args.every)
+                   if args.kafka else publish.start_message_files(landed, args.messages, checkpoint, args.every)]
+        if args.quarantine:
+            queries.append(publish.start_quarantine(landed, args.quarantine, f"{args.checkpoint}/quarantine",
+                                                    args.every))
+        for query in queries:
+            query.awaitTermination()
     elif args.command == "ingest":
-        source = bronze_stream.message_log_stream(spark, args.messages)
+        source = (bronze_stream.kafka_message_stream(spark, args.kafka, args.topic) if args.kafka
+                  else bronze_stream.message_log_stream(spark, args.messages))
         query = bronze_stream.start_bronze_ingest(source, args.history, args.checkpoint,
                                                   available_now=not args.every,
                                                   processing_time=args.every,

@@ -105,10 +105,11 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 
     A repeated version is a row whose (trip_id, route_id, timestamp, stop
     list) equals an earlier row (by seq) anywhere in the table; it counts in
-    the batch where the extra copy landed. The per-row counts are taken
-    before any shuffle, and the window that finds repeats shuffles only the
-    version columns with a SHA-256 digest of the stop list's JSON text
-    (equal lists give equal text), never the lists themselves.
+    the batch where the extra copy landed. Rows are first counted per version
+    and batch, on the map side too, so the window that finds repeats meets one
+    row per batch even for the version of all corrupt rows, which is NULL
+    throughout. Stop lists are compared by a SHA-256 digest of their JSON text
+    (equal lists give equal text) and never shuffled.
     """
     stops = F.col("stop_time_updates")
     per_row = bronze.select(
@@ -121,9 +122,8 @@ def quality_report(bronze: DataFrame) -> DataFrame:
         F.coalesce(F.array_size(F.filter(stops, lambda s: s["arrival_time"].isNull())),
                    F.lit(0)).alias("stops_no_arrival"))
     version = ["trip_id", "route_id", "timestamp", "stops_sha256"]
-    marked = per_row.withColumn(
-        "is_dup", F.row_number().over(Window.partitionBy(*version).orderBy("seq")) > 1)
-    return marked.groupBy("batch_id").agg(
+    counted = per_row.groupBy(*version, "batch_id").agg(
+        F.min("seq").alias("first_seq"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("corrupt").alias("n_corrupt"),
         F.count_if("no_trip").alias("n_no_trip"),
@@ -131,9 +131,11 @@ def quality_report(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("timestamp").isNull()).alias("n_ts_null"),
         F.count_if(F.col("timestamp") == 0).alias("n_ts_zero"),
         F.count_if("no_stops").alias("n_no_stops"),
-        F.sum("stops_no_arrival").cast("bigint").alias("n_stops_no_arrival"),
-        F.count_if("is_dup").alias("n_dup_versions"),
-    )
+        F.sum("stops_no_arrival").cast("bigint").alias("n_stops_no_arrival"))
+    place = F.row_number().over(Window.partitionBy(*version).orderBy("first_seq", "batch_id"))
+    sums = [c for c in counted.columns if c.startswith("n_")]
+    return (counted.withColumn("n_dup_versions", F.col("n_rows") - F.when(place == 1, 1).otherwise(0))
+            .groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in [*sums, "n_dup_versions"]]))
 
 
 def changes_since(bronze: DataFrame, last_batch: int | None = None) -> DataFrame:
@@ -179,8 +181,8 @@ def encode_messages(bronze: DataFrame) -> DataFrame:
 
 def bronze_message_log(bronze: DataFrame, topic: str = "trip_updates",
                        n_partitions: int = 12) -> DataFrame:
-    """Re-encoded bronze rows as Kafka records in ``seq`` order, the ``seq`` in a header."""
-    return message_log.to_log(encode_messages(bronze.orderBy("seq")), topic, n_partitions,
+    """Re-encoded bronze rows as Kafka records, the ``seq`` as offset and in a header."""
+    return message_log.to_log(encode_messages(bronze), topic, F.col("seq"), n_partitions,
                               {"seq": F.col("seq")})
 
 

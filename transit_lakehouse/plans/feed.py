@@ -229,25 +229,19 @@ def snapshot_fetch_errors(snapshots: DataFrame) -> DataFrame:
 def duplicate_snapshots(snapshots: DataFrame, chunk_days: int = 1) -> DataFrame:
     """Snapshots byte-identical to the previous non-empty fetch of the same feed.
 
-    Bodies are compared by SHA-256 digest along the per-feed fetch order (an
-    ordered scan in day chunks), and every candidate is then confirmed by
-    comparing the two bodies byte for byte. Needs the raw snapshots (with
-    ``content``), not decoded ones.
+    Bodies are compared by length and SHA-256 digest along the per-feed fetch
+    order (an ordered scan in day chunks), so they never leave their scan task.
+    Needs the raw snapshots (with ``content``), not decoded ones.
     """
     bodies = snapshots.where(F.col("content").isNotNull() & (F.length("content") > 0))
     digests = bodies.select("fetch_id", "source_id", "fetched_at",
-                            F.sha2(F.col("content"), 256).alias("digest"))
+                            F.struct(F.length("content").alias("length"),
+                                     F.sha2(F.col("content"), 256).alias("sha256")).alias("digest"))
     chunk = F.floor(whole_epoch_seconds("fetched_at") / (86400 * chunk_days))
     scanned = with_previous(digests, ["source_id"], ["fetched_at", "fetch_id"],
                             ["fetch_id", "digest"], chunk=chunk)
-    candidates = scanned.where(F.col("digest") == F.col("prev_digest")) \
-                        .select("fetch_id", "source_id",
-                                F.col("prev_fetch_id").alias("previous_fetch_id"))
-    cur = bodies.select("fetch_id", F.col("content").alias("c1"))
-    prev = bodies.select(F.col("fetch_id").alias("previous_fetch_id"), F.col("content").alias("c2"))
-    confirmed = candidates.join(cur, "fetch_id").join(prev, "previous_fetch_id") \
-                          .where(F.col("c1") == F.col("c2"))
-    return confirmed.select("fetch_id", "source_id", "previous_fetch_id")
+    return (scanned.where(F.col("digest") == F.col("prev_digest"))
+            .select("fetch_id", "source_id", F.col("prev_fetch_id").alias("previous_fetch_id")))
 
 
 # --- publishing -------------------------------------------------------------------
@@ -449,24 +443,29 @@ def run_departure_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return departure_payloads(feed_snapshots(spark, folder)).drop("fetched_at")
 
 
+#: low bits of a message's position that tell the entities of a snapshot apart
+ENTITY_BITS = 16
+
+
+def _position() -> Column:
+    """Order of messages fetched at the same time, from the snapshot's id and the entity's place."""
+    return F.shiftleft(F.col("fetch_id"), ENTITY_BITS).bitwiseOR(F.col("entity_index").cast("bigint"))
+
+
 def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
                      n_partitions: int = 12) -> DataFrame:
-    """Trip-update messages as Kafka records, in publication order.
-
-    Keyed by trip id (so a trip stays in one log partition), timestamped with
-    the fetch time, offsets increasing with (fetched_at, fetch_id, entity
-    index); the snapshot and entity travel in the ``fetch_id`` and
-    ``entity_index`` headers. The raw snapshots are sorted before decoding
-    (the decode and the entity explode keep row order), so the sort samples
-    cheap stored rows rather than re-running the decode.
+    """Trip-update messages as Kafka records, for a batch or a stream of snapshots.
+
+    Keyed by trip id (so a trip stays in one log partition) and timestamped
+    with the fetch time. Time, then offset, order the messages of a trip by
+    (fetched_at, fetch_id, entity index). The snapshot and entity travel in the
+    ``fetch_id`` and ``entity_index`` headers.
     """
-    p = trip_payloads(snapshots.orderBy("fetched_at", "fetch_id"))
-    msgs = p.select("fetch_id", "entity_index", "fetched_at",
-                    utf8_bytes("trip_id").alias("key"),
-                    encode_json("trip_id", "route_id", "timestamp", "stop_time_updates")
-                    .alias("value"))
+    msgs = trip_payloads(snapshots).select(
+        "fetch_id", "entity_index", "fetched_at", utf8_bytes("trip_id").alias("key"),
+        encode_json("trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"))
     return message_log.to_log(
-        msgs, topic, n_partitions,
+        msgs, topic, _position(), n_partitions,
         {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
         arrival=F.col("fetched_at"))
 
@@ -474,38 +473,32 @@ def trip_message_log(snapshots: DataFrame, topic: str = "trip_updates",
 def first_entity_message_log(snapshots: DataFrame, topic: str = "trip_updates",
                              n_partitions: int = 12) -> DataFrame:
     """The single-entity producer's messages as Kafka records (``fetch_id`` header)."""
-    p = trip_payloads(snapshots.orderBy("fetched_at", "fetch_id")).where(
-        F.col("entity_index") == 0)
-    msgs = p.select("fetch_id", "fetched_at", utf8_bytes("trip_id").alias("key"),
-                    encode_json("trip_id", "route_id", "timestamp", "stop_time_updates")
-                    .alias("value"))
-    return message_log.to_log(msgs, topic, n_partitions, {"fetch_id": F.col("fetch_id")},
+    msgs = trip_payloads(snapshots).where(F.col("entity_index") == 0).select(
+        "fetch_id", "entity_index", "fetched_at", utf8_bytes("trip_id").alias("key"),
+        encode_json("trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"))
+    return message_log.to_log(msgs, topic, _position(), n_partitions, {"fetch_id": F.col("fetch_id")},
                               arrival=F.col("fetched_at"))
 
 
 def stop_event_message_log(snapshots: DataFrame, topic: str = "stop_events",
                            n_partitions: int = 6) -> DataFrame:
     """Unkeyed arrival-and-departure messages as Kafka records."""
-    p = departure_payloads(snapshots.orderBy("fetched_at", "fetch_id"))
-    msgs = p.select("fetch_id", "entity_index", "fetched_at",
-                    encode_json("entity_id", "trip_id", "route_id", "timestamp",
-                                "stop_time_updates").alias("value"))
+    msgs = departure_payloads(snapshots).select(
+        "fetch_id", "entity_index", "fetched_at",
+        encode_json("entity_id", "trip_id", "route_id", "timestamp", "stop_time_updates").alias("value"))
     return message_log.to_log(
-        msgs, topic, n_partitions,
+        msgs, topic, _position(), n_partitions,
         {"fetch_id": F.col("fetch_id"), "entity_index": F.col("entity_index")},
         arrival=F.col("fetched_at"))
 
 
 def publish_trip_messages(snapshots: DataFrame, messages_path: str, quarantine_path: str,
                           topic: str = "trip_updates", n_partitions: int = 12) -> None:
-    """Decode snapshots, append their trip-update messages to a message folder, and
-    append the snapshots that could not be used, with their reason, to a quarantine.
+    """Append the trip-update messages of ``snapshots`` to a message folder, and the
+    snapshots that could not be used, with their reason, to a quarantine.
 
-    The snapshots are decoded once (in fetch order) and kept for both writes.
+    Each of the two writes decodes the snapshots anew: that is cheaper than
+    keeping all decoded entities.
     """
-    d = decoded(snapshots.orderBy("fetched_at", "fetch_id")).persist()
-    try:
-        message_log.write_message_log(trip_message_log(d, topic, n_partitions), messages_path)
-        snapshot_fetch_errors(d).write.mode("append").parquet(quarantine_path)
-    finally:
-        d.unpersist()
+    message_log.write_message_log(trip_message_log(snapshots, topic, n_partitions), messages_path)
+    snapshot_fetch_errors(snapshots).write.mode("append").parquet(quarantine_path)

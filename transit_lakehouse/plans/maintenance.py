@@ -84,7 +84,7 @@ def write_route_partitions(latest: DataFrame, path: str) -> DataFrame:
     partition folder and read back as NULL.
     """
     latest.select(*[f.name for f in ROUTE_PARTITIONED_STOPS.fields]) \
-          .repartition("route_id").write.mode("errorifexists").partitionBy("route_id").parquet(path)
+          .hint("rebalance", "route_id").write.mode("errorifexists").partitionBy("route_id").parquet(path)
     back = latest.sparkSession.read.schema(ROUTE_PARTITIONED_STOPS).parquet(path)
     return back.groupBy("route_id").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -153,19 +153,19 @@ def trip_lifecycle(messages: DataFrame) -> DataFrame:
     ``ended`` is true when the latest version (greatest timestamp, then
     arrival) has an empty stop list. All of it is one aggregation per trip.
     """
-    rows = parse_messages(messages).where(has_text("trip_id"))
+    no_stops = F.coalesce(F.array_size("stop_time_updates") == 0, F.lit(False))
+    # the distinct counts repeat each row: what they carry along has to be small
+    rows = (parse_messages(messages).where(has_text("trip_id"))
+            .select("trip_id", "route_id", "timestamp", "arrived_at", "partition", "offset",
+                    no_stops.alias("no_stops")))
     latest = F.struct(F.col("timestamp"), F.col("arrived_at"), F.col("partition"), F.col("offset"))
-    per_trip = rows.groupBy("trip_id").agg(
+    return rows.groupBy("trip_id").agg(
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("timestamp").alias("n_versions"),
         F.countDistinct("route_id").alias("n_routes"),
-        F.max_by(F.col("stop_time_updates"), latest).alias("last_stops"))
-    return per_trip.select("trip_id", "first_arrival", "last_arrival", "n_messages", "n_versions",
-                           "n_routes",
-                           F.coalesce(F.array_size("last_stops") == 0, F.lit(False))
-                           .alias("ended"))
+        F.max_by("no_stops", latest).alias("ended"))
 
 
 def stale_trips(messages: DataFrame, stale_s: int = 1200) -> DataFrame:

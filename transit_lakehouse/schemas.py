@@ -85,6 +85,18 @@ FEED_SNAPSHOTS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+FEED_VEHICLE_POSITIONS = T.StructType([
+    T.StructField("position_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("stop_id", T.StringType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+    T.StructField("current_status", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+])
+
 # --- bronze and silver ---------------------------------------------------------
 
 BRONZE_UPDATES = T.StructType([
@@ -109,6 +121,7 @@ SILVER_STOPS = T.StructType([
 TABLES = {
     "feed_sources": FEED_SOURCES,
     "feed_snapshots": FEED_SNAPSHOTS,
+    "feed_vehicle_positions": FEED_VEHICLE_POSITIONS,
     "trip_messages": MESSAGE_ENVELOPE,
     "stop_event_messages": MESSAGE_ENVELOPE,
     "bronze_updates": BRONZE_UPDATES,

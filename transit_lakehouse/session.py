@@ -8,6 +8,8 @@ time zone of an expression when a DataFrame is analysed, so jobs call
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -63,10 +65,15 @@ def build_session(app_name: str = "transit-lakehouse", master: str | None = None
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 
-    The cluster names it in ``spark.checkpoint.dir``; the library never falls
-    back to a machine-local folder on its own.
+    The cluster names it in ``spark.checkpoint.dir``. A local session without
+    that setting gets a temporary folder; on a cluster, executors could not
+    share one, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root

@@ -33,6 +33,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POLLED_SNAPSHOT = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
     T.StructField("source_id", T.LongType()),
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
@@ -60,6 +61,11 @@ def fetch(url: str, timeout_s: float = 10.0) -> tuple:
         return fetched_at, None, None, None, f"{type(exc).__name__}: {exc}"
 
 
+def fetch_id(source_id: int, fetched_at: dt.datetime) -> int:
+    """A number for each fetch that grows with its time; a feed is fetched once a second at most."""
+    return int(fetched_at.timestamp()) << 15 | source_id % (1 << 15)
+
+
 def poll_feeds(sources: DataFrame, timeout_s: float = 10.0) -> DataFrame:
     """One poll of every active feed; fetches run inside the executors."""
     active = sources.where(F.col("active")).select("source_id", "url").repartition("source_id")
@@ -69,7 +75,7 @@ def poll_feeds(sources: DataFrame, timeout_s: float = 10.0) -> DataFrame:
             rows = []
             for source_id, url in zip(pdf["source_id"], pdf["url"]):
                 fetched_at, status, ctype, body, err = fetch(url, timeout_s)
-                rows.append((source_id, url, fetched_at, status, ctype, body, err))
+                rows.append((fetch_id(source_id, fetched_at), source_id, url, fetched_at, status, ctype, body, err))
             yield pd.DataFrame(rows, columns=[f.name for f in POLLED_SNAPSHOT.fields]).astype(
                 {"status": "Int32"})
 
@@ -105,7 +111,8 @@ class FeedPollStreamReader(DataSourceStreamReader):
 
     def read(self, partition: _FeedPartition):
         fetched_at, status, ctype, body, err = fetch(partition.url, partition.timeout_s)
-        yield (partition.source_id, partition.url, fetched_at, status, ctype, body, err)
+        yield (fetch_id(partition.source_id, fetched_at), partition.source_id, partition.url, fetched_at, status,
+               ctype, body, err)
 
     def commit(self, end: dict) -> None:
         return None
@@ -145,7 +152,7 @@ def feed_poll_stream(spark: SparkSession, sources: DataFrame, timeout_s: float =
 def run_poll_feed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One poll round of the active feeds listed in ``<folder>/feed_sources.parquet``."""
     from .tables import feed_sources
-    return poll_feeds(feed_sources(spark, folder))
+    return poll_feeds(feed_sources(spark, folder)).drop("fetch_id")
 
 
 def snapshot_files(spark: SparkSession, path: str, glob: str = "*.pb",
@@ -172,8 +179,13 @@ def snapshot_files(spark: SparkSession, path: str, glob: str = "*.pb",
 
 
 def land_snapshots(snapshots: DataFrame, path: str, checkpoint_path: str,
-                   processing_time: str = "15 seconds"):
-    """Append polled snapshots to an archive folder on a processing-time trigger."""
+                   processing_time: str | None = "15 seconds"):
+    """Append polled snapshots to an archive folder, at an interval or (None) once."""
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     return (snapshots.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(processingTime=processing_time).start(path))
+            .option("checkpointLocation", checkpoint_path).trigger(**trigger).start(path))
+
+
+def landed_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The archive folder that :func:`land_snapshots` appends to, as a stream."""
+    return spark.readStream.schema(POLLED_SNAPSHOT).parquet(path)

@@ -41,17 +41,21 @@ def header(name: str, headers_col: str = "headers") -> Column:
     return F.decode(F.get(found, 0)["value"], "UTF-8")
 
 
-def to_log(messages: DataFrame, topic: str, n_partitions: int = 12,
+#: delivery that survives broker failures: all replicas confirm, lost sends are repeated
+PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.compression.type": "gzip"}
+
+
+def to_log(messages: DataFrame, topic: str, position: Column, n_partitions: int = 12,
            header_columns: Mapping[str, Column] | None = None,
            arrival: Column | None = None) -> DataFrame:
     """Envelope rows for ``messages`` (``value`` and optionally ``key``).
 
     Keyed messages go to the partition a hash of the key picks, so all
     messages of a trip share one partition; unkeyed ones are spread by a hash
-    of the value. Offsets are ``monotonically_increasing_id``: unique and
-    increasing with the partition and row order of ``messages`` (not dense),
-    without numbering rows in one task. Pass ``messages`` in publication
-    order, for example sorted before a row-order-preserving decode.
+    of the value. ``position`` becomes the offset. It has to follow from the
+    message itself, differ between messages, and be greater for the later of
+    two messages that arrive at the same time. So messages need no sorting, a
+    retry gives them the same offsets, and logs can be appended to.
     """
     keyed = "key" in messages.columns
     key = F.col("key") if keyed else F.lit(None).cast("binary")
@@ -61,10 +65,9 @@ def to_log(messages: DataFrame, topic: str, n_partitions: int = 12,
         F.pmod(F.xxhash64(partition_of), F.lit(n_partitions)).cast("int").alias("partition"),
         (arrival if arrival is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        headers(header_columns or {}).cast(HEADERS_TYPE).alias("headers"))
-    return staged.select("key", "value", "topic", "partition",
-                          F.monotonically_increasing_id().alias("offset"),
-                          "timestamp", "timestampType", "headers")
+        headers(header_columns or {}).cast(HEADERS_TYPE).alias("headers"),
+        position.cast("bigint").alias("offset"))
+    return staged.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
 
 
 def write_message_log(log: DataFrame, path: str) -> None:
@@ -81,11 +84,18 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
     """Publish rows to a Kafka topic (needs the Spark Kafka connector).
 
     Rows without a ``key`` column are published unkeyed, as the stop-event
-    messages are; a ``headers`` column is sent as record headers.
+    messages are; a ``headers`` column is sent as record headers. ``options``
+    add to :data:`PRODUCER_OPTIONS` or replace them.
     """
-    cols = [c for c in ("key", "value", "headers") if c in messages.columns]
-    writer = (messages.select(*cols).write.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save()
+    (for_topic(messages).write.format("kafka")
+     .options(**topic_options(bootstrap_servers, topic, **options)).save())
+
+
+def for_topic(messages: DataFrame) -> DataFrame:
+    """The columns that a producer sends; the broker gives the others."""
+    return messages.select(*[c for c in ("key", "value", "headers") if c in messages.columns])
+
+
+def topic_options(bootstrap_servers: str, topic: str, **options: str) -> dict[str, str]:
+    return PRODUCER_OPTIONS | {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,
+                               "includeHeaders": "true"} | options

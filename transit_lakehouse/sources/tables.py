@@ -36,6 +36,10 @@ def feed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_snapshots")
 
 
+def feed_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_vehicle_positions")
+
+
 def feed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_sources")
 

@@ -58,10 +58,12 @@ def write_version(df: DataFrame, root: str, partition_by: str | None = None) ->
     spark = df.sparkSession
     existing = _versions(spark, root, committed_only=False)
     path = f"{root.rstrip('/')}/v{(existing[-1] + 1 if existing else 1):08d}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        # one or a few files for each folder, and several tasks for a large one
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = df.write
+    writer.mode("errorifexists").parquet(path)
     return path
 
 

@@ -88,6 +88,15 @@ class _BatchStampedWriter:
              .partitionBy("batch_id", HISTORY_PARTITION).parquet(self.history_path))
 
 
+#: tasks that share the rows of one route, and so its files per micro-batch
+ROUTE_TASKS = 8
+
+
+def _by_route(rows: DataFrame) -> DataFrame:
+    """Rows of a route brought together in a few tasks, so that a micro-batch writes few files."""
+    return rows.repartition(F.col(HISTORY_PARTITION), F.pmod(F.xxhash64("partition", "offset"), F.lit(ROUTE_TASKS)))
+
+
 def start_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path: str,
                         available_now: bool = True, processing_time: str | None = None,
                         stamp_batches: bool = False):
@@ -99,11 +108,11 @@ def start_bronze_ingest(messages: DataFrame, history_path: str, checkpoint_path:
     ``batch_id=``/route folders), which commit-order upserts need.
     """
     if stamp_batches:
-        writer = (history_rows(messages).writeStream
+        writer = (_by_route(history_rows(messages)).writeStream
                   .foreachBatch(_BatchStampedWriter(history_path))
                   .option("checkpointLocation", checkpoint_path))
     else:
-        writer = (history_rows(messages).writeStream
+        writer = (_by_route(history_rows(messages)).writeStream
                   .format("parquet")
                   .outputMode("append")
                   .partitionBy(HISTORY_PARTITION)
