@@ -27,6 +27,7 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 # Characters up to Cyrillic on which Python's classes and the tokenizer's agree,
 # and the byte-level split of text into pieces, written with Python's classes.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7E\xA0-\xB1\xB4-\xB8\xBA\xBB\xBF-\u02FF\u0370-\u0482\u048A-\u052F]*")
+BEYOND = "\u0530"
 PIECES = re.compile(r"'(?:[sdmt]|ll|ve|re)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 
 
@@ -37,10 +38,11 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 def _byte_characters() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
+    """How a byte-level vocabulary writes each character before ``BEYOND``: a printable one for each byte."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    by_byte = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {c: "".join([by_byte[b] for b in chr(c).encode()]) for c in range(ord(BEYOND))}
 
 
 class Words(dict):
@@ -59,6 +61,7 @@ class Encoder:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
         parts = json.loads(spec)
         before = parts["pre_tokenizer"] or {}
         self.by_word = (parts["normalizer"] is None and before.get("type") == "ByteLevel"
@@ -67,18 +70,19 @@ class Encoder:
         # a special token with a space inside could span two words
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.characters = _byte_characters()
+        self.space = self.characters[ord(" ")]
         self.words = Words(self._word)
         self.pieces = Words(self._piece)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _known(self, written: str) -> bytes:
+        """Ids of a piece that is written as in the vocabulary."""
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
     def _piece(self, piece: str) -> bytes:
-        if piece[1:].isascii() and piece[1:].isalpha() and piece[0] == " ":
-            known = self.characters[ord(" ")] + piece[1:]
-        else:
-            known = piece.encode().decode("latin-1").translate(self.characters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(known)]).tobytes()
+        return self._known(piece.translate(self.characters))
 
     def _plain(self, text: str) -> bytes:
         if PLAIN.fullmatch(text):
@@ -88,9 +92,12 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
         # the usual cases, in which the split is plain: letters, and letters with a mark behind them
-        if word.isalpha() and max(word) < "\u0530":
-            return self._piece(" " + word)
-        if word[-1:] in MARKS and word[:-1].isalpha() and max(word) < "\u0530":
+        if word.isalpha():
+            if word.isascii():
+                return self._known(self.space + word)
+            if max(word) < BEYOND:
+                return self._piece(" " + word)
+        elif word[-1:] in MARKS and word[:-1].isalpha() and max(word) < BEYOND:
             return self.words[word[:-1]] + self.pieces[word[-1]]
         return self._plain(" " + word)
 
