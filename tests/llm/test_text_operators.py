@@ -228,6 +228,33 @@ def test_seed_is_followed_by_documents_like_it():
     assert len({int(mixed[i][0]) // 1000 for i in order[:6]}) == 1
 
 
+def test_all_terms_of_a_seed_count():
+    seed, close, far = np.arange(400), np.arange(30, 400), np.arange(30)
+    idf = np.where(np.arange(400) < 30, 2.0, 1.0)  # the rarest terms are shared with the less similar document
+    shard = packing.Shard([x.astype("<u2") for x in (seed, far, close)], idf, 400)
+    assert next(shard.neighbours(shard.take_next())) == 2
+
+
+def test_related_documents_meet_from_anywhere(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_IDS", 4_000)
+    # invented texts on eight topics, each spread over all partitions
+    draw = np.random.default_rng(3)
+    topics = [[f"{WORDS[k]}{WORDS[j]}" for j in range(12)] for k in range(8)]
+    rows = [(i, " ".join(draw.choice(topics[i % 8], 40))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    sequences = {}
+    for r in packing.pack(frame, f"{tmp_path}/packed", window=512).collect():
+        sequences.setdefault(r.sequence_id, []).append(r.doc_id % 8)
+    alike = sum(max(map(found.count, found)) for found in sequences.values())
+    assert alike > 0.8 * sum(map(len, sequences.values())) and len({s >> 32 for s in sequences}) > 4
+
+
+def test_copies_are_dealt_to_all_shards():
+    sketches = packing.Sketches(np.ones(50)).of(np.arange(1000), [np.arange(20)] * 1000)
+    sizes = np.bincount(packing.Cuts(sketches[:400], np.full(400, 20), 5).shard_of(sketches))
+    assert len(sizes) == 5 and sizes.max() < 1.5 * sizes.mean()
+
+
 def test_context_finds_unusual_identifiers(spark, empty, tmp_path):
     # invented numbers: known phone formats after "call me at", then one that only the context shows
     rows = [(i, f"{WORDS[i % 9]} please call me at +1 (555) 01{i:02d}-{i:02d}77 today") for i in range(20)]

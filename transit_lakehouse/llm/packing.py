@@ -1,7 +1,9 @@
 """Packing documents into training sequences next to documents like them.
 
-Each task holds a shard of the corpus at a time and keeps a BM25 index of it.
-A sequence starts with a seed document, and its rest is filled with the unused
+Documents are dealt to shards by content: a tree of cuts, learned from a sample
+of the whole corpus, halves it again and again along the direction in which its
+texts differ most. So related documents meet wherever they are stored. Each task
+holds a shard at a time and keeps a BM25 index of it. A sequence starts with a seed document, and its rest is filled with the unused
 documents that the index ranks highest for the seed. The document that reaches
 over the end is cut there and is the seed of the next sequence, so only the
 last sequence of a task has padding.
@@ -27,10 +29,14 @@ from .tokens import id_type, tokenizer_json, with_ids
 
 WINDOW = 2048
 END_ID = 1
-#: ids in a shard, beyond which the next shard begins
+#: ids in a shard on average; a task that gets twice as many begins another
 SHARD_IDS = 4_000_000
-#: the seed's highest-weighted ids look for neighbours
-QUERY_TERMS = 24
+#: numbers that sum up the terms of a document, and further ones that part equal documents at random
+SKETCH, NOISE = 256, 8
+#: documents per shard, in expectation, from which cuts are learned
+SAMPLE = 64
+#: ids in more than this share of a shard's documents have a weight for every document
+COMMON = 1 / 8
 K1, B = 1.2, 0.75
 #: neighbours ranked at a time
 RANKED = 32
@@ -63,6 +69,107 @@ def piece_rows(pieces: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in PIECES.split(", ")])
 
 
+class Sketches:
+    """Short vectors of documents, close to each other if the documents share telling terms."""
+
+    def __init__(self, idf: np.ndarray):
+        draw = np.random.default_rng(0)
+        self.place = draw.integers(0, SKETCH, len(idf))
+        self.weight = idf * draw.choice([-1.0, 1.0], len(idf))
+        self.odd = draw.integers(0, 2**63, NOISE, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def of(self, doc_ids: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(rows), SKETCH + NOISE), np.float32)
+        for i, row in enumerate(rows):
+            terms, n = np.unique(row, return_counts=True)
+            sums = np.bincount(self.place[terms], self.weight[terms] * n / (n + K1), minlength=SKETCH)
+            out[i, :SKETCH] = sums / max(np.sqrt(sums @ sums), 1e-9)
+        mixed = (doc_ids.astype(np.uint64)[:, None] + np.uint64(1)) * self.odd
+        mixed = (mixed ^ mixed >> np.uint64(32)) * self.odd
+        out[:, SKETCH:] = (mixed >> np.uint64(40)) / 2**24 * 1e-3
+        return out
+
+
+class Cuts:
+    """A tree that deals sketches to ``shards`` shards of about equally many ids."""
+
+    def __init__(self, sketches: np.ndarray, sizes: np.ndarray, shards: int):
+        self.directions, self.borders, self.children = [], [], []
+        self.shards = 0
+        self.root = self._cut(sketches, sizes, shards)
+        self.directions = np.array(self.directions, np.float32).reshape(-1, SKETCH + NOISE)
+        self.borders, self.children = np.array(self.borders), np.array(self.children).reshape(-1, 2)
+
+    def _cut(self, sketches: np.ndarray, sizes: np.ndarray, shards: int) -> int:
+        """The number of a new node, or -1 - the number of a new shard."""
+        if shards < 2 or len(sketches) < 2:
+            self.shards += 1
+            return -self.shards
+        centred = sketches - sketches.mean(axis=0)
+        along = centred[np.argmax((centred ** 2).sum(axis=1))]
+        for _ in range(12):  # power iteration
+            along = (centred @ along) @ centred
+            along = along / max(np.linalg.norm(along), 1e-30)
+        values = sketches @ along
+        order = np.argsort(values, kind="stable")
+        reached = np.cumsum(sizes[order])
+        last = min(int(np.searchsorted(reached, reached[-1] * (shards // 2) / shards)), len(order) - 2)
+        border = (float(values[order[last]]) + float(values[order[last + 1]])) / 2
+        node = len(self.borders)
+        self.directions.append(along)
+        self.borders.append(border)
+        self.children.append((0, 0))
+        low, high = order[:last + 1], order[last + 1:]
+        self.children[node] = (self._cut(sketches[low], sizes[low], shards // 2),
+                               self._cut(sketches[high], sizes[high], shards - shards // 2))
+        return node
+
+    def shard_of(self, sketches: np.ndarray) -> np.ndarray:
+        at = np.full(len(sketches), self.root)
+        while (moving := np.flatnonzero(at >= 0)).size:
+            nodes = at[moving]
+            values = np.einsum("ij,ij->i", sketches[moving], self.directions[nodes])
+            at[moving] = self.children[nodes, (values > self.borders[nodes]).astype(int)]
+        return -1 - at
+
+
+def by_content(tokens: DataFrame, kind: str, idf: np.ndarray, total_docs: int, total_ids: int) -> DataFrame:
+    """``tokens`` with related documents in the same partition, in a fixed order."""
+    shards = -(-total_ids // SHARD_IDS)
+    order = ["doc_id", "ids"]
+    if shards < 2:
+        return tokens.coalesce(1).sortWithinPartitions(*order)
+    context = tokens.sparkSession.sparkContext
+    shared = context.broadcast(idf)
+
+    def sketched(batch: pa.RecordBatch, sketches: Sketches) -> tuple[np.ndarray, list[np.ndarray]]:
+        rows = [np.frombuffer(ids.as_py(), kind) for ids in batch.column(1)]
+        return sketches.of(batch.column(0).fill_null(0).to_numpy(), rows), rows
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = Sketches(shared.value)
+        for batch in batches:
+            found, rows = sketched(batch, sketches)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()),
+                                              pa.array([len(row) for row in rows], pa.int64())], ["sketch", "size"])
+
+    some = tokens.sample(min(1.0, SAMPLE * shards / total_docs), seed=1) if total_docs > SAMPLE * shards else tokens
+    found = some.mapInArrow(sample, "sketch binary, size long").toPandas()
+    cuts = Cuts(np.frombuffer(b"".join(found["sketch"]), np.float32).reshape(-1, SKETCH + NOISE),
+                found["size"].to_numpy(), shards)
+    shared_cuts = context.broadcast(cuts)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = Sketches(shared.value)
+        for batch in batches:
+            shard = shared_cuts.value.shard_of(sketched(batch, sketches)[0])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard.astype(np.int32))],
+                                             ["doc_id", "ids", "shard"])
+
+    return (tokens.mapInArrow(dealt, "doc_id long, ids binary, shard int")
+            .repartitionById(cuts.shards, "shard").drop("shard").sortWithinPartitions(*order))
+
+
 class Shard:
     """A BM25 index of some documents that gives each of them away once."""
 
@@ -78,14 +185,19 @@ class Shard:
         owner = np.repeat(np.arange(len(rows)), sizes)
         norm = K1 * (1 - B + B * lengths / mean_length)
         weights = idf[terms] * n * (K1 + 1) / (n + norm[owner])
-        self.queries = []
-        for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist()):
-            own = weights[end - size:end]
-            best = np.argpartition(own, -QUERY_TERMS)[-QUERY_TERMS:] if size > QUERY_TERMS else slice(None)
-            self.queries.append(terms[end - size:end][best].tolist())
+        self.queries = np.split(terms, np.cumsum(sizes)[:-1])
+        docs = np.bincount(terms, minlength=len(idf))
+        often = np.flatnonzero(docs > COMMON * len(rows))
+        self.row_of = np.full(len(idf), -1)
+        self.row_of[often] = np.arange(len(often))
+        self.common = np.zeros((len(often), len(rows)), np.float32)
+        rows_of = self.row_of[terms]
+        dense = rows_of >= 0
+        self.common[rows_of[dense], owner[dense]] = weights[dense]
+        terms, owner, weights = terms[~dense], owner[~dense], weights[~dense]
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owner[order], weights[order]
-        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(idf))))).tolist()
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(idf)))))
 
     def take_next(self) -> int | None:
         """The first unused document."""
@@ -97,11 +209,21 @@ class Shard:
         self.unused[doc] = False
         return doc
 
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all terms of ``seed``."""
+        terms = self.queries[seed]
+        rows = self.row_of[terms]
+        rare = terms[rows < 0]
+        parts = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())]
+        scores = self.common[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+        if parts:
+            scores += np.bincount(np.concatenate([self.owners[p] for p in parts]),
+                                  np.concatenate([self.weights[p] for p in parts]), minlength=len(self.rows))
+        return scores
+
     def neighbours(self, seed: int) -> Iterator[int]:
-        """Unused documents that share a query term with ``seed``, the most similar first."""
-        parts = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed]]
-        scores = np.bincount(np.concatenate([self.owners[p] for p in parts]),
-                             np.concatenate([self.weights[p] for p in parts]), minlength=len(self.rows))
+        """Unused documents that share a term with ``seed``, the most similar first."""
+        scores = self.scores(seed)
         while True:
             scores *= self.unused
             best = np.argpartition(-scores, RANKED)[:RANKED] if len(scores) > RANKED else np.arange(len(scores))
@@ -182,13 +304,13 @@ def pack(docs: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID,
                 doc_ids.append(doc_id)
                 rows.append(np.frombuffer(ids.as_py(), kind))
                 size += len(rows[-1])
-                if size >= SHARD_IDS:
+                if size >= 2 * SHARD_IDS:
                     yield from packed(doc_ids, rows)
                     doc_ids, rows, size = [], [], 0
         if rows:
             yield from packed(doc_ids, rows)
 
-    return tokens.mapInArrow(of_batches, PIECES)
+    return by_content(tokens, kind, idf, total, int(counts["ids"].sum())).mapInArrow(of_batches, PIECES)
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
