@@ -172,6 +172,15 @@ def test_language_of_unseen_texts(spark, docs, empty):
     assert not kept & {0, 1, 2, 5} and {3, 4, 6, 9, 14} <= kept
 
 
+def test_only_document_of_a_language_stays(spark):
+    greek = ("Το παλιό μονοπάτι ανεβαίνει στο βουνό δίπλα από ένα μικρό ποτάμι, όπου οι κάτοικοι του χωριού "
+             "μαζεύουν κάθε άνοιξη αρωματικά βότανα και φρέσκα χόρτα")
+    noise = "".join(np.random.default_rng(4).choice(list("bcdfghjkqvwxz "), 200))  # made-up text without a language
+    rows = [(i, _text(i, 60), "en") for i in range(60)] + [(60, greek, "el"), (61, noise, None), (62, noise[::-1], "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.in_known_language(frame).collect()} == set(range(61))
+
+
 @pytest.fixture(scope="module")
 def reference_ids():
     tokenizer = Tokenizer.from_str(tokens.tokenizer_json())

@@ -27,6 +27,8 @@ TRAIN_ROWS = 5_000
 GRAMS_PER_LANGUAGE = 60_000
 #: languages share an n-gram if each uses it at least this often, against the one that uses it most
 SHARED = 0.4
+#: a language has little text if n-grams of several texts make up less than this share of it
+LITTLE = 0.5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,14 +55,19 @@ def grams(points: np.ndarray, n: int = GRAM) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """``table[slot]`` has bit ``i % 8`` of byte ``i // 8`` set if language ``i`` has an n-gram there."""
+    """``table[slot]`` has bit ``i % 8`` of byte ``i // 8`` set if language ``i`` has an n-gram there.
+
+    ``coverage[i]`` is the share of a text in language ``i`` that other texts in it explain.
+    """
 
     languages: list[str]
     table: np.ndarray
     chance: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
-    def build(cls, languages: list[str], members: list[np.ndarray]) -> LanguageFilters:
+    def build(cls, languages: list[str], members: list[np.ndarray],
+              coverage: list[float]) -> LanguageFilters:
         """``members[i]``: hashes of the n-grams of language ``i``."""
         bits = max(10, int(np.ceil(np.log2(max([1, *map(len, members)]) * 12))))
         table = np.zeros((1 << bits, (len(languages) + 7) // 8), np.uint8)
@@ -68,7 +75,7 @@ class LanguageFilters:
             for slots in cls.slots(found, bits):
                 table[slots, i // 8] |= np.uint8(1 << i % 8)
         filled = np.unpackbits(table, axis=1, bitorder="little").mean(axis=0)[:len(languages)]
-        return cls(languages, table, filled ** HASHES)
+        return cls(languages, table, filled ** HASHES, np.array(coverage))
 
     @staticmethod
     def slots(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -97,7 +104,7 @@ BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitor
 
 
 def gram_counts(rows: DataFrame) -> DataFrame:
-    """``lang, gram, n``: how often each language's texts have each n-gram."""
+    """``lang, gram, n, texts``: how often each language has each n-gram, and in how many texts."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_language: dict[str, list[np.ndarray]] = {}
@@ -105,12 +112,13 @@ def gram_counts(rows: DataFrame) -> DataFrame:
                 by_language.setdefault(lang, []).append(grams(letters(text)))
             for lang, found in by_language.items():
                 values, n = np.unique(np.concatenate(found), return_counts=True)
+                texts = np.unique(np.concatenate([np.unique(f) for f in found]), return_counts=True)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(n)],
-                    ["lang", "gram", "n"])
+                    [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(n),
+                     pa.array(texts)], ["lang", "gram", "n", "texts"])
 
-    counted = rows.select("text", "lang").mapInArrow(of_batches, "lang string, gram long, n long")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = rows.select("text", "lang").mapInArrow(of_batches, "lang string, gram long, n long, texts long")
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
 def learn(rows: DataFrame, train_rows: int = TRAIN_ROWS,
@@ -119,28 +127,35 @@ def learn(rows: DataFrame, train_rows: int = TRAIN_ROWS,
 
     Rows without text or ``lang`` teach nothing. About ``train_rows`` documents
     are read per language, chosen by a hash of their text, and at most
-    ``grams_per_language`` n-grams of each are kept, which bounds the filters.
+    ``grams_per_language`` n-grams of each are kept, which bounds the filters. N-grams that occur once
+    are kept only for languages with little text, which have few others.
     """
     usable = rows.select(F.col("text"), F.col("lang").cast("string").alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilters.build([], [])
+        return LanguageFilters.build([], [], [])
     share = F.lit(1.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, train_rows / n)).otherwise(share)
     chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    counts = gram_counts(chosen).withColumn(
-        "share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
+    whole = Window.partitionBy("lang")
+    counts = gram_counts(chosen).select(
+        "*", (F.col("n") / F.sum("n").over(whole)).alias("share"),
+        (F.sum(F.when(F.col("texts") > 1, F.col("n")).otherwise(0)).over(whole) / F.sum("n").over(whole))
+        .alias("repeated"))
     most = Window.partitionBy("gram")
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = (counts.where(F.col("n") > 1).withColumn("most", F.max("share").over(most))
-            .where(F.col("share") >= SHARED * F.col("most"))
+    kept = (counts.where((F.col("n") > 1) | (F.col("repeated") < LITTLE))
+            .withColumn("most", F.max(F.when(F.col("n") > 1, F.col("share"))).over(most))
+            .where(F.col("share") >= SHARED * F.coalesce("most", F.lit(0.0)))
             .withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas())
+            .where(F.col("place") <= grams_per_language)
+            .select("lang", "gram", F.when(F.col("texts") > 1, F.col("share")).otherwise(0.0).alias("share")).toPandas())
     languages = sorted(sizes)
     members = [kept.loc[kept["lang"] == lang, "gram"].to_numpy(np.int64).view(np.uint64) for lang in languages]
-    return LanguageFilters.build(languages, members)
+    coverage = kept.groupby("lang")["share"].sum().reindex(languages, fill_value=0.0)
+    return LanguageFilters.build(languages, members, coverage.tolist())
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -179,16 +194,19 @@ def in_known_language(docs: DataFrame, least_score: float = 0.2, least_length: i
     """``docs`` without texts that are in no language that ``docs`` itself teaches.
 
     Those are texts without letters, NULL included, and texts of at least
-    ``least_length`` characters of which fewer than ``least_score`` of the
-    n-grams belong to any one language. Shorter ones say too little to reject
-    them. If no row has a ``lang``, only texts without letters go.
+    ``least_length`` characters that no language explains well: the best one
+    explains at most ``least_score`` of what it explains of texts that it was
+    not learned from. Shorter ones say too little to reject them. If no row has a ``lang``, only texts without letters go.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     readable = docs.where(F.col("text").rlike(r"\p{L}"))
     filters = learn(docs)
     if not filters.languages:
         return readable
-    doubtful = (identify(docs, filters).where(F.col("score") < least_score)
+    least = F.create_map(*[F.lit(x) for lang, share in zip(filters.languages, filters.coverage.tolist())
+                           for x in (lang, least_score * share)])
+    doubtful = (identify(docs, filters)
+                .where(F.col("score") <= F.coalesce(F.try_element_at(least, F.col("lang_pred")), F.lit(0.0)))
                 .select(F.col("doc_id").alias("doubtful_id")).distinct().checkpoint())
     rejected = (readable["doc_id"] == doubtful["doubtful_id"]) & (F.length(readable["text"]) >= least_length)
     return readable.join(doubtful, rejected, "left_anti")
