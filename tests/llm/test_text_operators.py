@@ -307,6 +307,13 @@ def test_anchors_are_free_of_context(spark):
     assert same.ab == 1 and same.fa == same.fb
 
 
+def test_every_text_with_words_has_an_anchor(spark):
+    rows = [(" ".join(np.random.default_rng(100 * n + i).permutation(WORDS)[:n]),) for n in (5, 6, 7) for i in range(40)]
+    found = [r.f for r in spark.createDataFrame(rows, "t string")
+             .select(syncmers.fingerprint(syncmers.anchors(F.col("t"))).alias("f")).collect()]
+    assert all(found) and len(set(found)) == len(set(rows))
+
+
 def test_web_records_round_trip(spark, tmp_path):
     page = ("<html><head><title>T &amp; t</title><script>if (a<b) x()</script></head>"
             "<body><p>One<b>two</b></p><!-- <p>no --><div>3 < 4</div>")

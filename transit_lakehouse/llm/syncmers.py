@@ -38,8 +38,8 @@ def _hash(*parts: Column) -> Column:
 def anchors(text: Column, words: int = ANCHOR_WORDS, inner: int = INNER_WORDS) -> Column:
     """The anchors of a text in order, as ``hash << 32 | place of the first word``.
 
-    A text of fewer than ``words`` words has one anchor, all of it; one without
-    words, NULL included, has none.
+    A text in which no run qualifies has one anchor, all of it; these have few
+    words. One without words, NULL included, has none.
     """
     runs = words - inner + 1
 
@@ -58,8 +58,9 @@ def anchors(text: Column, words: int = ANCHOR_WORDS, inner: int = INNER_WORDS) -
     def of_words(w: Column) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), F.size(w) - inner),
                              lambda i: _hash(*[w[i + k] for k in range(inner)]))
-        return (F.when(F.size(w) >= words, _let(hashes, chosen))
-                .when(F.size(w) > 0, F.array(place(F.lit(0), _hash(w))))
+        whole = F.array(place(F.lit(0), _hash(w)))
+        return (F.when(F.size(w) >= words, _let(_let(hashes, chosen), lambda f: F.when(F.size(f) > 0, f).otherwise(whole)))
+                .when(F.size(w) > 0, whole)
                 .otherwise(F.array().cast("array<long>")))
 
     return _let(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), ""), of_words)
