@@ -314,6 +314,18 @@ def test_every_text_with_words_has_an_anchor(spark):
     assert all(found) and len(set(found)) == len(set(rows))
 
 
+def test_inserted_and_moved_passages_keep_the_rest_alike(spark):
+    words = [f"w{i}" for i in np.random.default_rng(6).integers(0, 5000, 2000)]
+    new = [f"n{i}" for i in range(40)]
+    phrase = "the same five words again".split()
+    rows = [(words, words[:1000] + new + words[1000:]), (words, words[1200:] + words[:1200]),
+            ([*phrase, *new] * 10, [w for i in range(10) for w in [*phrase, *words[40 * i:40 * i + 40]]])]
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in rows], "a string, b string")
+    inserted, moved, phrases = [r.x for r in frame.select(
+        syncmers.likeness(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b"))).alias("x")).collect()]
+    assert inserted > 0.95 and moved > 0.95 and phrases < 0.2
+
+
 def test_web_records_round_trip(spark, tmp_path):
     page = ("<html><head><title>T &amp; t</title><script>if (a<b) x()</script></head>"
             "<body><p>One<b>two</b></p><!-- <p>no --><div>3 < 4</div>")

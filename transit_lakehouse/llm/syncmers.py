@@ -4,8 +4,9 @@ A run of words is an anchor if the smallest hash among the shorter runs inside
 it lies at one of its ends. That depends on the run alone, so an edit only
 changes the anchors that it touches, and equal passages have equal anchors
 wherever they are. Anchors are never more than a few words apart, so a
-fingerprint also has their places, and two fingerprints match where common
-anchors lie at a common displacement.
+fingerprint also has their places, and two fingerprints match where several
+common anchors lie at a common displacement. Each inserted, removed or moved
+passage brings a displacement of its own.
 
 Everything here is a column expression; texts stay in the JVM.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 #: words of an anchor and of the runs inside it
 ANCHOR_WORDS = 5
 INNER_WORDS = 2
-#: words by which displacements may differ between the parts of two matching texts
+#: words by which the displacements of two anchors may differ to support each other
 DRIFT = 32
 HASH_BITS = 24
 PLACE_BITS = 32
@@ -78,8 +79,10 @@ def fingerprint(found: Column) -> Column:
 
 
 def likeness(left: Column, right: Column, drift: int = DRIFT) -> Column:
-    """Share of the anchors of two texts that match in hash and displacement, 0 to 1.
+    """Share of the anchors of two texts that match, 0 to 1.
 
+    Anchors match if their hashes are equal and another pair has about the same
+    displacement; a single pair needs no other. Each anchor matches once.
     Two texts without anchors are alike.
     """
     # both sides sorted by hash and place, with the side in the lowest bit
@@ -96,13 +99,28 @@ def likeness(left: Column, right: Column, drift: int = DRIFT) -> Column:
         found = F.transform(F.sequence(F.lit(1), F.size(c) - 1), between)
         return F.sort_array(F.filter(found, lambda d: d.isNotNull()))
 
-    def matched(d: Column) -> Column:
-        usual = d[F.floor(F.size(d) / 2).cast("int")]
-        return _let(usual, lambda m: F.size(F.filter(d, lambda x: F.abs(x - m) <= drift)))
+    def supported(d: Column) -> Column:
+        def near(x: Column, i: Column) -> Column:
+            return F.coalesce(x - F.get(d, i - 1) <= drift, F.lit(False)) | F.coalesce(
+                F.get(d, i + 1) - x <= drift, F.lit(False))
+
+        return F.greatest(F.size(F.filter(d, near)), F.least(F.size(d), F.lit(1)))
+
+    def in_both(c: Column) -> Column:
+        """Anchors that can be paired by hash: for each, as many as the side with fewer has."""
+        def step(so_far: Column, a: Column) -> Column:
+            key, side = F.shiftrightunsigned(a, PLACE_BITS + 1), a.bitwiseAND(1) * 2 - 1
+            ahead = F.when(so_far["key"] == key, so_far["ahead"]).otherwise(F.lit(0).cast("long"))
+            return F.struct(key.alias("key"), (ahead + side).alias("ahead"),
+                            (so_far["pairs"] + (ahead * side < 0).cast("int")).alias("pairs"))
+
+        start = F.struct(F.lit(-1).cast("long").alias("key"), F.lit(0).cast("long").alias("ahead"),
+                         F.lit(0).alias("pairs"))
+        return F.aggregate(c, start, step, lambda end: end["pairs"])
 
     total = F.size(left) + F.size(right)
     common = F.when(F.arrays_overlap(F.transform(left, lambda a: F.shiftrightunsigned(a, PLACE_BITS)),
                                      F.transform(right, lambda a: F.shiftrightunsigned(a, PLACE_BITS))),
-                    _let(_let(both, displacements), matched)).otherwise(0)
+                    _let(both, lambda c: F.least(_let(displacements(c), supported), in_both(c)))).otherwise(0)
     return (F.when(total == 0, 1.0)
-            .otherwise(2.0 * F.least(common, F.size(left), F.size(right)) / total))
+            .otherwise(2.0 * common / total))
