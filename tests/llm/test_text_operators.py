@@ -276,6 +276,15 @@ def test_context_finds_unusual_identifiers(spark, empty, tmp_path):
     assert private_data.private_spans(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_other_forms_are_found_whole():
+    # invented numbers and addresses
+    for text, whole in [("call 030 1234 5678 today", "030 1234 5678"), ("call (017) 555-7713, please", "(017) 555-7713"),
+                        ("(555.0199)", "555.0199"), ("call 555.0199 17 times", "555.0199"),
+                        ("to anna@intranet.", "anna@intranet"),
+                        ("to anna at example dot com today", "anna at example dot com")]:
+        assert [text[a:b] for a, b in private_data.other_identifiers(text, [])] == [whole]
+
+
 def test_email_search_equals_the_pattern():
     # made-up strings around the edges of the pattern
     for text in ["a@b.c_d@e.f", "@a.b x@y", "x@y.z@w.v", "é@a.b", "..a@b.c.", "a@b@c.d", "q@w-e.r--t,a+b%c@d.e"]:

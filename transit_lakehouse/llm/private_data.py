@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers in their usual formats
 are found first and serve as seeds. The words around them become patterns.
 Patterns and the identifier-like strings that they occur with form a graph, on
-which Spark scores both in turn: a pattern is trusted if nearly all it occurs
-with is known to be of one kind, and a string that trusted patterns surround is
+which Spark scores both in turn: a pattern is trusted if nearly all known
+strings that it occurs with are of one kind and few others look different, and a string that trusted patterns surround is
 of that kind, too. So identifiers in other formats are found where they are
 introduced like known ones.
 """
@@ -34,6 +34,13 @@ SPACE = re.compile(r"\s")
 CONTEXT = 64
 #: an unknown string needs so many digits to be an identifier
 LEAST_DIGITS = 4
+#: a group with so many digits is a number of its own, and groups are joined up to so many
+WHOLE_NUMBER, MOST_DIGITS = 7, 19
+MARKS = "\"'[]<>,;.:!?"
+GROUP = re.compile(r"\(?[0-9]+(?:[()./-]{1,2}[0-9]+)*\)?")
+AT = re.compile(r"\x20?[(\[]\x20?at\x20?[)\]]\x20?|\x20at\x20|@", re.IGNORECASE)
+HOST = re.compile(r"[A-Za-z0-9-]+((?:(?:\.|\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\x20dot\x20)[A-Za-z][A-Za-z0-9-]*)*)",
+                  re.IGNORECASE)
 ROUNDS = 3
 #: seeds that a pattern must occur with, and the share of one kind that makes it trusted
 LEAST_SEEDS = 5
@@ -93,27 +100,69 @@ def patterns(text: str, start: int, end: int) -> list[str]:
     return [f"{before[1]} _", f"{before[0]} {before[1]} _", f"{before[1]} _ {after}"]
 
 
-def other_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans of strings with some digits that touch no known identifier."""
-    known = sorted((start, end) for _, start, end in taken)
-    end, at = 0, 0
+def _bounds(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation around it; brackets stay if they close inside it."""
+    while start < end:
+        inner = text[start:end]
+        if inner[0] in MARKS or inner[0] == "(" and ")" not in inner[:-1]:
+            start += 1
+        elif inner[-1] in MARKS or inner[-1] == ")" and "(" not in inner[1:]:
+            end -= 1
+        elif inner[0] == "(" and inner[-1] == ")" and inner.count("(") == 1:
+            start, end = start + 1, end - 1
+        else:
+            break
+    return start, end
+
+
+def written_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans like ``name@host`` and ``name at host dot org``."""
+    end = 0
+    for at in AT.finditer(text):
+        start = at.start()
+        while start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
+        host = HOST.match(text, at.end())
+        if start < at.start() and host and ("@" in at[0] or host[1]):
+            end = host.end()
+            yield start, end
+
+
+def number_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of strings with digits; short groups of digits with single spaces between them are one."""
+    start = end = size = last = reached = 0
     for digits in DIGITS.finditer(text):
-        if digits.start() < end:
+        if digits.start() < reached:
             continue
-        start = digits.start()
-        while start > end and not text[start - 1].isspace():
-            start -= 1
+        first = digits.start()
+        while first > reached and not text[first - 1].isspace():
+            first -= 1
         space = SPACE.search(text, digits.end())
-        end = space.start() if space else len(text)
-        while at < len(known) and known[at][1] <= start:
-            at += 1
-        if at < len(known) and known[at][0] < end:
-            continue
-        word = text[start:end]
-        inner = word.strip("\"'()[]<>,;.:!?")
-        if sum(c.isdigit() for c in inner) >= LEAST_DIGITS:
-            first = start + word.index(inner)
-            yield first, first + len(inner)
+        reached = space.start() if space else len(text)
+        word = text[first:reached]
+        n = sum(c.isdigit() for c in word)
+        joins = (last and first == end + 1 and text[end] == " " and 2 <= n and last < WHOLE_NUMBER
+                 and size + n <= MOST_DIGITS and GROUP.fullmatch(word.rstrip(MARKS)))
+        if not joins:
+            if size >= LEAST_DIGITS:
+                yield _bounds(text, start, end)
+            start, size = first, 0
+        end, size = reached, size + n
+        last = n if GROUP.fullmatch(word.lstrip(MARKS)) else 0
+    if size >= LEAST_DIGITS:
+        yield _bounds(text, start, end)
+
+
+def other_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans that may be identifiers in other formats and touch no known one."""
+    known = sorted((start, end) for _, start, end in taken)
+    for found in (written_emails(text), number_groups(text)):
+        at = 0
+        for start, end in found:
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if at == len(known) or known[at][0] >= end:
+                yield start, end
 
 
 def scan(docs: DataFrame) -> DataFrame:
