@@ -285,6 +285,22 @@ def test_other_forms_are_found_whole():
         assert [text[a:b] for a, b in private_data.other_identifiers(text, [])] == [whole]
 
 
+def test_unknown_identifiers_do_not_count_against_their_context(spark, tmp_path):
+    # invented numbers and addresses: known ones after fixed words, and many in other forms after the same words
+    rows = [(i, f"please call me at +1 (555) 01{i:02d}-{i:02d}77 today") for i in range(20)]
+    rows += [(i, f"please write to user{i}@example.com today") for i in range(20, 40)]
+    other = [*[f"030 1234 56{i}" for i in range(10, 20)], "(017) 555-7713"]
+    mail = ["anna@intranet", "anna at example dot com"]
+    rows += [(100 + i, f"please call me at {x} today") for i, x in enumerate(other)]
+    rows += [(200 + i, f"please write to {x} today") for i, x in enumerate(mail)] + [(300, "we met at noon in 2019")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans]
+             for r in private_data.private_spans(frame, f"{tmp_path}/scan").collect()}
+    assert [found[100 + i] for i in range(len(other))] == [[(3, x)] for x in other]
+    assert [found[200 + i] for i in range(len(mail))] == [[(0, x)] for x in mail] and found[300] == []
+
+
 def test_email_search_equals_the_pattern():
     # made-up strings around the edges of the pattern
     for text in ["a@b.c_d@e.f", "@a.b x@y", "x@y.z@w.v", "é@a.b", "..a@b.c.", "a@b@c.d", "q@w-e.r--t,a+b%c@d.e"]:

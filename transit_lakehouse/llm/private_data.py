@@ -190,6 +190,15 @@ SCANNED_ARROW = pa.schema([
     ("mentions", pa.list_(pa.struct([*_span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])))])
 
 
+def like_kinds(value: Column) -> Column:
+    """The kinds that an unknown string may be of by its looks, as places in ``KINDS``."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    email = value.rlike(r"(?i)@|[\x20(\[]at[\x20)\]]")
+    shapes = [email, ~email & value.rlike("^[0-9A-Fa-f]*([.:][0-9A-Fa-f]*){3,}$"),
+              ~email & digits.between(12, 19), ~email & digits.between(6, 15)]
+    return F.array_compact(F.array(*[F.when(shape, F.lit(k)) for k, shape in enumerate(shapes)]))
+
+
 def discovered_values(mentions: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS,
                       trusted: float = TRUSTED) -> DataFrame:
     """``value, kind`` of the strings that trusted patterns surround.
@@ -197,19 +206,23 @@ def discovered_values(mentions: DataFrame, rounds: int = ROUNDS, least_seeds: in
     ``mentions`` has ``kind`` (NULL if unknown), ``value`` and ``patterns``.
     """
     ensure_checkpoint_dir(mentions.sparkSession)
-    edges = (mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct().checkpoint())
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
+    edges = (mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()
+             .withColumn("like", F.when(F.col("kind").isNull(), like_kinds(F.col("value")))).checkpoint())
     new = None
     for _ in range(rounds):
-        known = edges.where("kind IS NOT NULL").select("pattern", "kind")
+        now = edges
         if new is not None:
-            known = known.unionByName(edges.where("kind IS NULL").drop("kind").join(new, "value")
-                                      .select("pattern", "kind"))
-        confident = (known.groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
-                     .where(F.col("hits") >= least_seeds).join(sizes, "pattern")
-                     .withColumn("confidence", F.col("hits") / (F.col("size") + 1))
-                     .where(F.col("confidence") >= trusted))
-        new = (edges.where("kind IS NULL").drop("kind").join(confident, "pattern")
+            found = new.select("value", F.col("kind").alias("found"))
+            now = edges.join(found, "value", "left").withColumn("kind", F.coalesce("kind", "found"))
+        kinds = range(len(KINDS))
+        counts = now.groupBy("pattern").agg(
+            F.count("kind").alias("known"), *[F.count_if(F.col("kind") == k).alias(f"hits{k}") for k in kinds],
+            *[F.count_if(F.col("kind").isNull() & ~F.array_contains("like", k)).alias(f"unlike{k}") for k in kinds])
+        confident = (counts.select("pattern", F.inline(F.array(*[F.struct(
+            F.lit(k).alias("kind"), F.col(f"hits{k}").alias("hits"),
+            (F.col(f"hits{k}") / (F.col("known") + F.col(f"unlike{k}") + 1)).alias("confidence")) for k in kinds])))
+            .where((F.col("hits") >= least_seeds) & (F.col("confidence") >= trusted)))
+        new = (edges.where("kind IS NULL").select("pattern", "value").join(confident, "pattern")
                .groupBy("value", "kind").agg(F.sum(-F.log(1 - F.col("confidence"))).alias("score"))
                .groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
                .checkpoint())
