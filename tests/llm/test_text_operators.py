@@ -318,6 +318,7 @@ def test_toxic_words_are_learned():
 
     assert score("a blorgish heron waits at dawn") >= 0.7 > score("a grey heron waits at dawn")
     assert 0 <= score(None) < 0.7
+    assert score("a heron/blorgish waits at dawn") >= 0.7
 
 
 def test_anchors_are_free_of_context(spark):
