@@ -5,15 +5,17 @@ so the feed body is decoded with the stock protobuf runtime inside
 ``mapInArrow``: each task parses the bodies of its own partition and returns
 Arrow columns, and everything after that is plain DataFrame work.
 
-Only the fields the pipeline reads are declared. Other entity kinds (vehicle
-positions, alerts) are declared as empty messages so that their presence can
-be reported; their contents are carried as unknown fields and ignored.
+Only the fields the pipeline reads are declared. The runtime checks a whole body
+when it parses it, text encoding included, so entities are built only for the
+kinds that a job asks for, and reports on headers build none. Text of vehicles
+and alerts is declared as bytes: a fault in it never costs the trip updates.
 Absent optional fields decode to NULL, so ``0`` and "not set" stay distinct.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,13 +48,32 @@ GTFS_RT_FIELDS = [
     ("StopTimeUpdate", "stop_id", 4, "optional", "string", None),
     ("StopTimeEvent", "delay", 1, "optional", "int32", None),
     ("StopTimeEvent", "time", 2, "optional", "int64", None),
+    ("VehiclePosition", "trip", 1, "optional", "message", "VehicleTrip"),
+    ("VehiclePosition", "current_stop_sequence", 3, "optional", "uint32", None),
+    ("VehiclePosition", "current_status", 4, "optional", "int32", None),
+    ("VehiclePosition", "timestamp", 5, "optional", "int64", None),
+    ("VehiclePosition", "stop_id", 7, "optional", "bytes", None),
+    ("VehicleTrip", "trip_id", 1, "optional", "bytes", None),
+    ("VehicleTrip", "route_id", 5, "optional", "bytes", None),
+    ("Alert", "informed_entity", 5, "repeated", "message", "EntitySelector"),
+    ("Alert", "header_text", 10, "optional", "message", "TranslatedString"),
+    ("EntitySelector", "route_id", 2, "optional", "bytes", None),
+    ("TranslatedString", "translation", 1, "repeated", "message", "Translation"),
+    ("Translation", "text", 1, "optional", "bytes", None),
 ]
 
 GTFS_RT_MESSAGES = ["FeedMessage", "FeedHeader", "FeedEntity", "TripUpdate", "TripDescriptor",
-                    "StopTimeUpdate", "StopTimeEvent", "VehiclePosition", "Alert"]
+                    "StopTimeUpdate", "StopTimeEvent", "VehiclePosition", "VehicleTrip", "Alert",
+                    "EntitySelector", "TranslatedString", "Translation"]
+
+# Names of the public VehicleStopStatus values.
+VEHICLE_STATUS = {0: "INCOMING_AT", 1: "STOPPED_AT", 2: "IN_TRANSIT_TO"}
 
 _PACKAGE = "transit_realtime"
 
+#: greatest time that a 64-bit column holds
+LAST_SECOND = (1 << 63) - 1
+
 # --- Spark types of the decoded columns ----------------------------------------
 
 STOP_TIME_EVENT_TYPE = T.StructType([
@@ -76,23 +97,40 @@ DECODED_TRIP_UPDATE_TYPE = T.StructType([
     T.StructField("stop_time_update", T.ArrayType(DECODED_STOP_TYPE)),
 ])
 
-DECODED_ENTITY_TYPE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("has_vehicle", T.BooleanType()),
-    T.StructField("has_alert", T.BooleanType()),
-    T.StructField("trip_update", DECODED_TRIP_UPDATE_TYPE),
+DECODED_VEHICLE_TYPE = T.StructType([
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("stop_id", T.StringType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+    T.StructField("current_status", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+])
+
+DECODED_ALERT_TYPE = T.StructType([
+    T.StructField("routes", T.ArrayType(T.StringType())),
+    T.StructField("messages", T.ArrayType(T.StringType())),
 ])
 
+#: contents of an entity by its kind
+ENTITY_KINDS = {"trip_update": DECODED_TRIP_UPDATE_TYPE, "vehicle": DECODED_VEHICLE_TYPE,
+                "alert": DECODED_ALERT_TYPE}
+
+
+def decoded_entity_type(kinds: Sequence[str]) -> T.StructType:
+    """An entity with the contents of ``kinds``; of the others only their presence is told."""
+    return T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("has_vehicle", T.BooleanType()),
+        T.StructField("has_alert", T.BooleanType()),
+        *[T.StructField(kind, ENTITY_KINDS[kind]) for kind in kinds],
+    ])
+
+
 DECODED_HEADER_TYPE = T.StructType([
     T.StructField("gtfs_realtime_version", T.StringType()),
     T.StructField("timestamp", T.LongType()),
 ])
 
-DECODED_COLUMNS = [
-    T.StructField("decode_error", T.StringType()),
-    T.StructField("header", DECODED_HEADER_TYPE),
-    T.StructField("entity", T.ArrayType(DECODED_ENTITY_TYPE)),
-]
 
 def build_feed_message_class():
     """Build the FeedMessage class from a descriptor (a fresh pool each call)."""
@@ -100,7 +138,7 @@ def build_feed_message_class():
 
     labels = {
         "optional": descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL,
-        "required": descriptor_pb2.FieldDescriptorProto.LABEL_REQUIRED,
+        "required": descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL,
         "repeated": descriptor_pb2.FieldDescriptorProto.LABEL_REPEATED,
     }
     types = {
@@ -110,13 +148,18 @@ def build_feed_message_class():
         "uint32": descriptor_pb2.FieldDescriptorProto.TYPE_UINT32,
         "int64": descriptor_pb2.FieldDescriptorProto.TYPE_INT64,
         "int32": descriptor_pb2.FieldDescriptorProto.TYPE_INT32,
+        "bytes": descriptor_pb2.FieldDescriptorProto.TYPE_BYTES,
     }
+    # since this edition the parser itself checks that text is UTF-8
     file_proto = descriptor_pb2.FileDescriptorProto(
-        name="transit_lakehouse_gtfs_realtime.proto", package=_PACKAGE, syntax="proto2")
+        name="transit_lakehouse_gtfs_realtime.proto", package=_PACKAGE, syntax="editions",
+        edition=descriptor_pb2.EDITION_2023)
     messages = {name: file_proto.message_type.add(name=name) for name in GTFS_RT_MESSAGES}
     for message, field, number, label, kind, type_name in GTFS_RT_FIELDS:
         proto = messages[message].field.add(name=field, number=number,
                                              label=labels[label], type=types[kind])
+        if label == "required":
+            proto.options.features.field_presence = descriptor_pb2.FeatureSet.LEGACY_REQUIRED
         if type_name:
             proto.type_name = f".{_PACKAGE}.{type_name}"
     pool = descriptor_pool.DescriptorPool()
@@ -150,34 +193,65 @@ def _stop(u) -> dict:
     }
 
 
-def _entity(e) -> dict:
-    tu = None
-    if e.HasField("trip_update"):
-        t = e.trip_update
-        trip = None
-        if t.HasField("trip"):
-            trip = {
-                "trip_id": t.trip.trip_id if t.trip.HasField("trip_id") else None,
-                "route_id": t.trip.route_id if t.trip.HasField("route_id") else None,
-            }
-        tu = {
-            "trip": trip,
-            "timestamp": t.timestamp if t.HasField("timestamp") else None,
-            "stop_time_update": [_stop(u) for u in t.stop_time_update],
+def _trip_update(t) -> dict:
+    trip = None
+    if t.HasField("trip"):
+        trip = {
+            "trip_id": t.trip.trip_id if t.trip.HasField("trip_id") else None,
+            "route_id": t.trip.route_id if t.trip.HasField("route_id") else None,
         }
     return {
+        "trip": trip,
+        "timestamp": t.timestamp if t.HasField("timestamp") else None,
+        "stop_time_update": [_stop(u) for u in t.stop_time_update],
+    }
+
+
+def _text(message, field: str) -> str | None:
+    return getattr(message, field).decode("utf-8", "replace") if message.HasField(field) else None
+
+
+def _vehicle(v) -> dict:
+    sequence = v.current_stop_sequence if v.HasField("current_stop_sequence") else None
+    return {
+        "trip_id": _text(v.trip, "trip_id"),
+        "route_id": _text(v.trip, "route_id"),
+        "stop_id": _text(v, "stop_id"),
+        # no stop list is that long, and the column holds 31 bits
+        "stop_sequence": None if sequence is None or sequence >> 31 else sequence,
+        # a status that the specification doesn't know counts as not set
+        "current_status": VEHICLE_STATUS.get(v.current_status) if v.HasField("current_status") else None,
+        "timestamp": v.timestamp if v.HasField("timestamp") else None,
+    }
+
+
+def _alert(a) -> dict:
+    return {
+        "routes": [_text(e, "route_id") for e in a.informed_entity if e.HasField("route_id")],
+        "messages": [_text(t, "text") for t in a.header_text.translation if t.HasField("text")],
+    }
+
+
+_CONTENTS = {"trip_update": _trip_update, "vehicle": _vehicle, "alert": _alert}
+
+
+def _entity(e, kinds: Sequence[str]) -> dict:
+    entity = {
         "id": e.id if e.HasField("id") else None,
         "has_vehicle": e.HasField("vehicle"),
         "has_alert": e.HasField("alert"),
-        "trip_update": tu,
     }
+    for kind in kinds:
+        entity[kind] = _CONTENTS[kind](getattr(e, kind)) if e.HasField(kind) else None
+    return entity
 
 
-def decode_body(status, body, message_class) -> tuple:
+def decode_body(status, body, message_class, kinds: Sequence[str] | None = ("trip_update",)) -> tuple:
     """Decode one response body; returns (error, header, entities).
 
     A body is a feed when the fetch returned 200 and the bytes parse as a
-    complete FeedMessage whose header carries its required version.
+    complete FeedMessage whose header carries its required version. With
+    ``kinds`` None the entities are checked, but only counted.
     """
     if status is None:
         return "fetch failed: no status", None, None
@@ -188,11 +262,13 @@ def decode_body(status, body, message_class) -> tuple:
     feed = message_class()
     try:
         feed.ParseFromString(body)
-        entities = [_entity(e) for e in feed.entity]
+        entities = len(feed.entity) if kinds is None else [_entity(e, kinds) for e in feed.entity]
     except Exception as exc:  # protobuf raises DecodeError or RuntimeWarning subclasses
         return f"not a FeedMessage: {type(exc).__name__}: {exc}", None, None
     if not feed.HasField("header") or not feed.header.HasField("gtfs_realtime_version"):
         return "not a FeedMessage: header version missing", None, None
+    if max([feed.header.timestamp, *(e.trip_update.timestamp for e in feed.entity)]) > LAST_SECOND:
+        return "not a FeedMessage: number out of range", None, None
     header = {
         "gtfs_realtime_version": feed.header.gtfs_realtime_version,
         "timestamp": feed.header.timestamp if feed.header.HasField("timestamp") else None,
@@ -205,61 +281,40 @@ def _arrow_type(spark_type):
     return to_arrow_type(spark_type)
 
 
-#: what Arrow raises for a value that does not fit a column
-UNSTORABLE = (ValueError, TypeError, OverflowError)
-
-
-def _unstorable(values: list, arrow_type) -> set[int]:
-    """Places of the values that do not fit the column's type."""
-    try:
-        pa.array(values, type=arrow_type)
-        return set()
-    except UNSTORABLE:
-        if len(values) == 1:
-            return {0}
-        half = len(values) // 2
-        return (_unstorable(values[:half], arrow_type)
-                | {half + i for i in _unstorable(values[half:], arrow_type)})
-
-
-def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add ``decode_error``, ``header`` and ``entity`` columns to snapshot rows.
+def decode_snapshots(snapshots: DataFrame, kinds: Sequence[str] | None = ("trip_update",)) -> DataFrame:
+    """Add ``decode_error``, ``header``, ``n_entities`` and ``entity`` columns to snapshot rows.
 
     ``snapshots`` needs ``status`` and ``content``; every other column is
     carried through unchanged and ``content`` is dropped. Undecodable bodies
     keep their row with a non-NULL ``decode_error`` and NULL decoded columns,
     so failures are reported rather than stopping the job.
 
+    ``kinds`` names the entity kinds whose contents are wanted, of
+    ``trip_update``, ``vehicle`` and ``alert``. With None there is no ``entity``
+    column, which is several times faster; the same bodies are decodable.
+
     Each Arrow batch holds up to ``spark.sql.execution.arrow.maxRecordsPerBatch``
     bodies in one Python worker; with bodies of hundreds of kilobytes keep it
     near a thousand (``session.build_session`` does).
     """
     passthrough = [f for f in snapshots.schema.fields if f.name != "content"]
-    out_schema = T.StructType(passthrough + DECODED_COLUMNS)
+    added = [T.StructField("decode_error", T.StringType()), T.StructField("header", DECODED_HEADER_TYPE),
+             T.StructField("n_entities", T.IntegerType())]
+    if kinds is not None:
+        added.append(T.StructField("entity", T.ArrayType(decoded_entity_type(kinds))))
+    types = [_arrow_type(f.dataType) for f in added]
     keep = [f.name for f in passthrough]
-    header_type = _arrow_type(DECODED_HEADER_TYPE)
-    entity_type = _arrow_type(T.ArrayType(DECODED_ENTITY_TYPE))
+    names = keep + [f.name for f in added]
 
     def decode_batches(batches):
         message_class = build_feed_message_class()
         for batch in batches:
-            statuses = batch.column("status").to_pylist()
-            bodies = batch.column("content").to_pylist()
-            errors, headers, entities = [], [], []
-            for status, body in zip(statuses, bodies):
-                err, header, ents = decode_body(status, body, message_class)
-                errors.append(err)
-                headers.append(header)
-                entities.append(ents)
-            try:
-                decoded = [pa.array(headers, type=header_type), pa.array(entities, type=entity_type)]
-            except UNSTORABLE:
-                for i in _unstorable(headers, header_type) | _unstorable(entities, entity_type):
-                    errors[i] = "not a FeedMessage: text that is not UTF-8 or a number out of range"
-                    headers[i] = entities[i] = None
-                decoded = [pa.array(headers, type=header_type), pa.array(entities, type=entity_type)]
-            columns = [batch.column(name) for name in keep] + [pa.array(errors, type=pa.string()), *decoded]
-            names = keep + ["decode_error", "header", "entity"]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    return snapshots.mapInArrow(decode_batches, out_schema)
+            found = []
+            for status, body in zip(batch.column("status").to_pylist(), batch.column("content")):
+                error, header, entities = decode_body(status, body.as_py(), message_class, kinds)
+                size = entities if kinds is None or entities is None else len(entities)
+                found.append((error, header, size, entities))
+            decoded = [pa.array([row[i] for row in found], type=kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column(name) for name in keep] + decoded, names=names)
+
+    return snapshots.mapInArrow(decode_batches, T.StructType(passthrough + added))

@@ -9,6 +9,8 @@ FeedMessage; other snapshots keep their row with a ``decode_error``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,20 @@ from ..sources.tables import feed_snapshots, feed_sources
 # --- decoding and profiling ------------------------------------------------------
 
 
-def decoded(snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows with ``decode_error``, ``header`` and ``entity`` columns.
+def decoded(snapshots: DataFrame, kinds: Sequence[str] | None = ("trip_update",)) -> DataFrame:
+    """Snapshot rows with ``decode_error``, ``header``, ``n_entities`` and ``entity`` columns.
 
-    Every function here accepts raw snapshots or the output of this function,
-    so a job that derives several outputs can decode once and reuse it.
+    Every function here on headers or trip updates accepts raw snapshots or the
+    output of this function, so a job that derives several outputs can decode
+    once and reuse it. With ``kinds`` None, entities are checked and counted only.
     """
     if "decode_error" in snapshots.columns:
         return snapshots
-    return decode_snapshots(snapshots)
+    return decode_snapshots(snapshots, kinds)
 
 
-def decodable(snapshots: DataFrame) -> DataFrame:
-    return decoded(snapshots).where(F.col("decode_error").isNull())
+def decodable(snapshots: DataFrame, kinds: Sequence[str] | None = ("trip_update",)) -> DataFrame:
+    return decoded(snapshots, kinds).where(F.col("decode_error").isNull())
 
 
 def _count(arr: Column, pred) -> Column:
@@ -63,11 +66,11 @@ def decode_feed(snapshots: DataFrame) -> DataFrame:
 
 def feed_summary(snapshots: DataFrame) -> DataFrame:
     """Spec version, header time and entity count of every decodable snapshot."""
-    return decodable(snapshots).select(
+    return decodable(snapshots, None).select(
         "fetch_id", "source_id", "fetched_at",
         F.col("header.gtfs_realtime_version").alias("version"),
         F.col("header.timestamp").alias("header_ts"),
-        F.array_size("entity").alias("n_entities"))
+        "n_entities")
 
 
 # (field path, parent kind, presence test) for the presence profile.
@@ -123,9 +126,8 @@ def field_presence(snapshots: DataFrame) -> DataFrame:
 
 def nonempty_snapshots(snapshots: DataFrame) -> DataFrame:
     """Decodable snapshots holding at least one entity, with their entity count."""
-    return (decodable(snapshots).where(F.array_size("entity") > 0)
-            .select("fetch_id", "source_id", "fetched_at",
-                    F.array_size("entity").alias("n_entities")))
+    return (decodable(snapshots, None).where("n_entities > 0")
+            .select("fetch_id", "source_id", "fetched_at", "n_entities"))
 
 
 def _kind(e: Column) -> Column:
@@ -218,7 +220,7 @@ def departure_payloads(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_fetch_errors(snapshots: DataFrame) -> DataFrame:
     """Quarantine of unusable snapshots with the reason ('fetch' or 'decode')."""
-    bad = decoded(snapshots).where(F.col("decode_error").isNotNull())
+    bad = decoded(snapshots, None).where(F.col("decode_error").isNotNull())
     fetch_failed = (F.col("error").isNotNull() | F.col("status").isNull() |
                     (F.col("status") != 200))
     return bad.select("fetch_id", "source_id", "fetched_at", "status", "error",
@@ -312,7 +314,7 @@ def first_entity_loss(sources: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def snapshot_header_regressions(snapshots: DataFrame, chunk_days: int = 1) -> DataFrame:
     """Snapshots whose header time is older than one already fetched from the feed."""
-    rows = decodable(snapshots).where(F.col("header.timestamp").isNotNull()) \
+    rows = decodable(snapshots, None).where(F.col("header.timestamp").isNotNull()) \
         .select("fetch_id", "source_id", "fetched_at",
                 F.col("header.timestamp").alias("header_ts"))
     chunk = F.floor(whole_epoch_seconds("fetched_at") / (86400 * chunk_days))
@@ -329,7 +331,7 @@ def feed_error_rate_daily(sources: DataFrame, snapshots: DataFrame) -> DataFrame
     calendar), attached to every feed with ``explode``; the counts are one
     aggregation joined on (feed, day).
     """
-    d = decoded(snapshots).withColumn("day", F.to_date("fetched_at"))
+    d = decoded(snapshots, None).withColumn("day", F.to_date("fetched_at"))
     fetch_failed = (F.col("error").isNotNull() | F.col("status").isNull() |
                     (F.col("status") != 200))
     repeats = duplicate_snapshots(snapshots).select("fetch_id", F.lit(1).alias("is_repeat"))
@@ -350,7 +352,7 @@ def feed_error_rate_daily(sources: DataFrame, snapshots: DataFrame) -> DataFrame
 
 def feed_freshness(sources: DataFrame, snapshots: DataFrame, stale_s: int = 300) -> DataFrame:
     """Per feed and UTC hour of fetch: how old the header time was when fetched."""
-    rows = decodable(snapshots).where(F.col("header.timestamp").isNotNull())
+    rows = decodable(snapshots, None).where(F.col("header.timestamp").isNotNull())
     age = whole_epoch_seconds("fetched_at") - F.col("header.timestamp")
     per_hour = (rows.select("source_id", F.date_trunc("hour", "fetched_at").alias("hour"),
                             age.alias("age_s"))

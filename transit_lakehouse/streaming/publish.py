@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..plans.feed import snapshot_fetch_errors, trip_message_log
+from ..plans.feed_contents import vehicle_positions
 from ..sources.message_log import for_topic, topic_options
 
 
@@ -42,3 +43,9 @@ def start_quarantine(snapshots: DataFrame, path: str, checkpoint_path: str,
                      every: str | None = None) -> StreamingQuery:
     """Append the snapshots that could not be fetched or decoded, with the reason."""
     return _triggered(snapshot_fetch_errors(snapshots), checkpoint_path, every).format("parquet").start(path)
+
+
+def start_position_history(snapshots: DataFrame, path: str, checkpoint_path: str,
+                           every: str | None = None) -> StreamingQuery:
+    """Append the vehicle positions in ``snapshots`` to a history folder, once each."""
+    return _triggered(vehicle_positions(snapshots), checkpoint_path, every).format("parquet").start(path)
