@@ -20,6 +20,8 @@ from transit_lakehouse.streaming import silver as silver_stream
 from transit_lakehouse.streaming import windows
 from transit_lakehouse.streaming.upsert import KeyedUpsert
 
+from .conftest import assert_same_rows, duckdb_query
+
 T0 = dt.datetime(2026, 3, 4, 12, 0, tzinfo=dt.timezone.utc)
 
 
@@ -204,7 +206,7 @@ def test_upserts_into_an_existing_table_equal_the_merge(spark, odd, tmp_path):
     use_utc(spark)
     path = str(tmp_path / "silver")
     state = silver_stop_state(spark, odd)
-    state_as_stored(state).write.partitionBy("route_id").parquet(path)
+    silver_stream.load_silver(state_as_stored(state), path)
     bronze = spark.read.schema(BRONZE_UPDATES).parquet(table_path(odd, "bronze_updates"))
     sink = silver_stream.SilverSink(path, None, grain="stop")
     for i, part in enumerate(bronze.randomSplit([1.0, 1.0], seed=3)):
@@ -254,3 +256,42 @@ def test_batch_stamped_writer_replaces_a_retried_batch(spark, sf001, tmp_path):
     writer(rows, 4)
     writer(rows, 4)  # the same micro-batch again, as after a failure before its commit
     assert bronze_stream.read_history(spark, path, stamped=True).count() == 50
+
+
+def test_later_commits_win_and_old_ones_sent_again_change_nothing(spark, sf001, odd, tmp_path):
+    from transit_lakehouse.plans.maintenance import state_as_stored
+    from transit_lakehouse.sources.tables import silver_stop_state
+
+    use_utc(spark)
+    order = silver_stream.COMMIT_TIEBREAK
+    for name, folder in (("plain", sf001), ("odd", odd)):
+        path = str(tmp_path / name)
+        silver_stream.load_silver(state_as_stored(silver_stop_state(spark, folder)), path, tiebreak=order)
+        bronze = spark.read.schema(BRONZE_UPDATES).parquet(table_path(folder, "bronze_updates"))
+        middle = bronze.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).first()[0]
+        early, late = bronze.where(F.col("batch_id") <= middle), bronze.where(F.col("batch_id") > middle)
+        sink = silver_stream.SilverSink(path, None, tiebreak=order, ordering="commit")
+        for i, part in enumerate([early, late, early]):
+            sink(part, i)
+        stored = spark.read.schema(silver_stream.stored_stops_schema(order)).parquet(path)
+        assert_same_rows(stored, duckdb_query(folder, silver.COMMIT_ORDER_INTO_STATE_SQL))
+
+
+def test_a_batch_for_one_trip_leaves_most_of_its_route_alone(spark, tmp_path):
+    use_utc(spark)
+
+    def updates(trips, version):
+        rows = [(i, 1, None, f"trip{i}", "A", version, [("s1", 5, version + 60)], None) for i in trips]
+        return spark.createDataFrame(rows, BRONZE_UPDATES)
+
+    def files():
+        return {f for f in (tmp_path / "silver").rglob("*.parquet") if "_merged" not in f.parts}
+
+    sink = silver_stream.SilverSink(str(tmp_path / "silver"), None)
+    sink(updates(range(200), 1000), 0)
+    before = files()
+    sink(updates([7], 2000), 1)
+    assert len(before) >= silver_stream.ROUTE_PARTS
+    assert len(before - files()) == 1 and len(files()) == len(before)
+    times = dict(silver_stream.read_silver_stops(spark, str(tmp_path / "silver")).groupBy("event_time").count().collect())
+    assert times == {"1970-01-01 00:16:40": 199, "1970-01-01 00:33:20": 1}

@@ -239,6 +239,20 @@ QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
                                     pos DESC NULLS LAST) = 1
 """
 
+COMMIT_ORDER_INTO_STATE_SQL = f"""
+WITH {STOP_ROWS_CTE},
+candidates AS (
+  SELECT route_id, trip_id, stop_id, {EVENT_TIME_SQL} AS event_time, arrival_delay,
+         stop_arrival_time, batch_id, timestamp AS t, seq, pos FROM stop_rows
+  UNION ALL
+  SELECT NULLIF(route_id, ''), trip_id, stop_id, event_time, arrival_delay, stop_arrival_time,
+         NULL, NULL, NULL, NULL
+  FROM silver_stop_state)
+SELECT route_id, trip_id, stop_id, event_time, arrival_delay, stop_arrival_time, batch_id FROM candidates
+QUALIFY row_number() OVER (PARTITION BY route_id, trip_id, stop_id
+                           ORDER BY batch_id DESC NULLS LAST, t DESC NULLS LAST, seq DESC, pos DESC) = 1
+"""
+
 CHANGE_LOG_SQL = f"""
 WITH {STOP_ROWS_CTE},
 batches AS (SELECT DISTINCT batch_id FROM bronze_updates),

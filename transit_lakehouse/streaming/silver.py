@@ -65,6 +65,13 @@ def stored_trips_schema(tiebreak=SEQ_TIEBREAK) -> T.StructType:
     ])
 
 
+#: Parts of each route's folder, with trips spread over them by a hash. A batch rewrites the parts that
+#: it touches, so a large table wants more of them. All writers of a table must use one number.
+ROUTE_PARTS = 4
+
+#: Under commit order the batch that wrote a row comes before its version.
+COMMIT_TIEBREAK = (("batch_id", T.LongType()), *SEQ_TIEBREAK)
+
 SILVER_STOPS_STORED = stored_stops_schema()
 SILVER_TRIPS_STORED = stored_trips_schema()
 
@@ -114,24 +121,31 @@ class SilverSink:
     ``tiebreak`` names the columns that order two updates of the same
     version (default the bronze ``seq``; ``MESSAGE_TIEBREAK`` for rows that
     come straight from the message log).
+
+    ``ordering`` is ``event`` (the greatest version wins, whenever it arrives) or
+    ``commit`` (rows of a later bronze ``batch_id`` always win, and versions only
+    decide within one; use ``COMMIT_TIEBREAK``). Since each stored row keeps its
+    ``batch_id``, an old batch delivered again changes nothing.
     """
 
     def __init__(self, silver_path: str, rejects_path: str | None, grain: str = "stop",
-                 tiebreak=SEQ_TIEBREAK):
+                 tiebreak=SEQ_TIEBREAK, ordering: str = "event", route_parts: int = ROUTE_PARTS):
         if grain not in ("stop", "trip"):
             raise ValueError("grain must be 'stop' or 'trip'")
+        if ordering not in ("event", "commit"):
+            raise ValueError("ordering must be 'event' or 'commit'")
         self.grain = grain
         self.rejects_path = rejects_path
         self.tiebreak = tuple(tiebreak)
-        names = [name for name, _ in self.tiebreak]
+        names = ["timestamp", *[name for name, _ in self.tiebreak if name != "batch_id"]]
+        if ordering == "commit":
+            names = ["batch_id", *names]
         if grain == "stop":
-            self.upsert = KeyedUpsert(silver_path, stored_stops_schema(self.tiebreak),
-                                      ["route_id", "trip_id", "stop_id"],
-                                      newest_first("timestamp", *names, "pos"), "route_id")
+            schema, keys, names = stored_stops_schema(self.tiebreak), ["route_id", "trip_id", "stop_id"], [*names, "pos"]
         else:
-            self.upsert = KeyedUpsert(silver_path, stored_trips_schema(self.tiebreak),
-                                      ["route_id", "trip_id"],
-                                      newest_first("timestamp", *names), "route_id")
+            schema, keys = stored_trips_schema(self.tiebreak), ["route_id", "trip_id"]
+        self.upsert = KeyedUpsert(silver_path, schema, keys, newest_first(*names), "route_id", "trip_id",
+                                  route_parts)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc)
@@ -154,9 +168,9 @@ class SilverSink:
 def start_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
                  rejects_path: str | None = None, grain: str = "stop",
                  available_now: bool = True, processing_time: str | None = None,
-                 tiebreak=SEQ_TIEBREAK):
+                 tiebreak=SEQ_TIEBREAK, ordering: str = "event", route_parts: int = ROUTE_PARTS):
     """Start the silver upsert stream over a bronze stream; returns the query."""
-    sink = SilverSink(silver_path, rejects_path, grain, tiebreak)
+    sink = SilverSink(silver_path, rejects_path, grain, tiebreak, ordering, route_parts)
     writer = (bronze.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path))
     if processing_time:
@@ -168,10 +182,10 @@ def start_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
 
 def run_silver(bronze: DataFrame, silver_path: str, checkpoint_path: str,
                rejects_path: str | None = None, grain: str = "stop",
-               tiebreak=SEQ_TIEBREAK) -> None:
+               tiebreak=SEQ_TIEBREAK, ordering: str = "event", route_parts: int = ROUTE_PARTS) -> None:
     """Apply everything available now, then stop."""
     query = start_silver(bronze, silver_path, checkpoint_path, rejects_path, grain,
-                         tiebreak=tiebreak)
+                         tiebreak=tiebreak, ordering=ordering, route_parts=route_parts)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -191,6 +205,17 @@ def read_silver_trips(spark: SparkSession, silver_path: str, tiebreak=SEQ_TIEBRE
                     "processing_timestamp"))
 
 
+def load_silver(rows: DataFrame, silver_path: str, grain: str = "stop", tiebreak=SEQ_TIEBREAK,
+                route_parts: int = ROUTE_PARTS) -> None:
+    """Start a silver table with existing rows in the stored shape; streams then upsert into it.
+
+    Ordering columns that ``rows`` lack are NULL, so any incoming row of the same version wins.
+    """
+    sink = SilverSink(silver_path, None, grain, tiebreak, route_parts=route_parts)
+    absent = {name: F.lit(None).cast(kind) for name, kind in sink.tiebreak if name not in rows.columns}
+    sink.upsert.create(rows.withColumns(absent))
+
+
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Rows the silver stream set aside, once per bronze ``seq``.
 
