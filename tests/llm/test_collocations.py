@@ -64,7 +64,7 @@ def test_equals_a_plain_count(spark, monkeypatch, most, least, reported, percent
 def test_counts_beyond_64_bits_stay_exact(spark, monkeypatch):
     """Made-up counts so large that their products need more than 64 bits."""
     big = 3 * 10 ** 12 + 7
-    counts = spark.createDataFrame([("en", None, 10 ** 13 + 1), ("en", "a", big + 5), ("en", "b", big + 11), ("en", "a b", big)],
+    counts = spark.createDataFrame([("en", "", 10 ** 13 + 1), ("en", "a", big + 5), ("en", "b", big + 11), ("en", "a b", big)],
                                    "lang string, phrase string, n long")
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: counts)
     found = collocations.collocations(spark.createDataFrame([], SCHEMA)).first()

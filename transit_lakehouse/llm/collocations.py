@@ -42,12 +42,17 @@ FILTER_BITS = 25
 FOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slots(codes: list[np.ndarray]) -> np.ndarray:
-    """Places in the filter of phrases, given the codes of their first, second, ... words."""
+def _folded(codes: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, given the codes of their first, second, ... words."""
     folded = np.zeros(len(codes[0]), np.uint64)
     for code in codes:
         folded = (folded ^ code) * FOLD
-    return folded >> np.uint64(64 - FILTER_BITS)
+    return folded
+
+
+def _slots(codes: list[np.ndarray]) -> np.ndarray:
+    """Places of phrases in the filter."""
+    return _folded(codes) >> np.uint64(64 - FILTER_BITS)
 
 
 def _word_codes(language: str, words: list[bytes]) -> np.ndarray:
@@ -92,18 +97,18 @@ def _numbered(text: bytes) -> tuple[list[bytes], np.ndarray]:
 
 
 def _phrases(language: str, text: bytes, shortest: int, longest: int,
-             parts: np.ndarray | None) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Distinct phrases of a block and their counts, one length after the other.
+             parts: np.ndarray | None) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Distinct phrases of a block, their counts and hashes, one length after the other.
 
     With ``parts``, only phrases count whose parts of ``shortest - 1`` words are all in that filter.
     """
     words, ids = _numbered(text)
     is_word = ids >= len(BREAKS)
     size = shortest - 1
+    codes = _word_codes(language, words)[ids]
     if parts is None:
         at = np.flatnonzero(is_word)
     else:
-        codes = _word_codes(language, words)[ids]
         last = max(len(ids) - size + 1, 0)
         slots = _slots([codes[i:last + i] for i in range(size)])
         usable = (parts[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -117,8 +122,9 @@ def _phrases(language: str, text: bytes, shortest: int, longest: int,
         group = np.unique(group * len(words) + ids[at + i], return_inverse=True)[1]
     for length in range(shortest, longest + 1):
         _, first, counts = np.unique(group, return_index=True, return_counts=True)
-        columns = [table[ids[at[first] + i]] for i in range(length)]
-        yield list(map(b" ".join, zip(*columns))), counts
+        places = [at[first] + i for i in range(length)]
+        phrases = map(b" ".join, zip(*(table[ids[place]] for place in places)))
+        yield list(phrases), counts, _folded([codes[place] for place in places])
         if length < longest:
             longer = usable[at + length - size + 1]
             at, group = at[longer], group[longer]
@@ -129,23 +135,38 @@ def _count(texts: DataFrame, shortest: int, longest: int, least: int,
            parts: np.ndarray | None = None) -> DataFrame:
     """``lang, phrase, n`` of the phrases with at least ``least`` occurrences.
 
-    When single words are counted, one more row per language, without a phrase, counts them all.
+    When single words are counted, one more row per language, with an empty phrase, counts them all.
+    Each block sends its distinct phrases in packs, one for each share of all phrases by their hash.
+    That takes a fraction of the room that a row for each phrase would.
     """
-    shared = None if parts is None else texts.sparkSession.sparkContext.broadcast(parts)
+    spark = texts.sparkSession
+    shared = None if parts is None else spark.sparkContext.broadcast(parts)
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if shared is None else shared.value
         for language, text in _blocks(batches):
-            for phrases, counts in _phrases(language, text, shortest, longest, known):
+            for phrases, counts, hashes in _phrases(language, text, shortest, longest, known):
                 if shortest == 1:
-                    phrases, counts = [*phrases, None], np.append(counts, counts.sum())
+                    phrases, counts, hashes = [*phrases, b""], np.append(counts, counts.sum()), np.append(hashes, np.uint64(0))
+                share = (hashes >> np.uint64(20)).astype(np.int64) % shares
+                order = np.argsort(share, kind="stable")
+                starts = np.flatnonzero(np.diff(share[order], prepend=-1))
+                ends = np.append(starts[1:], len(order))
+                phrases = np.array(phrases, object)[order]
+                packs = [b"\n".join(phrases[i:j]) for i, j in zip(starts, ends)]
+                offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()),
-                     pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+                    [pa.array(share[order][starts]), pa.array([language] * len(packs), pa.string()),
+                     pa.array(packs, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(counts[order]))],
+                    ["share", "lang", "phrases", "counts"])
 
-    return (texts.mapInArrow(count_blocks, "lang string, phrase binary, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | F.col("phrase").isNull()).checkpoint())
+    packs = (texts.mapInArrow(count_blocks, "share long, lang string, phrases binary, counts array<long>")
+             .repartition(shares, "share"))
+    split = F.split(F.col("phrases").cast("string"), "\n")
+    return (packs.select("share", "lang", "counts", F.posexplode(split).alias("place", "phrase"))
+            .groupBy("share", "lang", "phrase").agg(F.sum(F.get("counts", F.col("place"))).alias("n"))
+            .where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n").checkpoint())
 
 
 def _filter_of(counts: DataFrame) -> np.ndarray:
@@ -159,7 +180,7 @@ def _filter_of(counts: DataFrame) -> np.ndarray:
                      for language, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["slot"])
 
-    places = (counts.where("phrase IS NOT NULL").select("lang", "phrase").mapInArrow(slots, "slot long")
+    places = (counts.where("phrase != ''").select("lang", F.col("phrase").cast("binary")).mapInArrow(slots, "slot long")
               .groupBy(F.shiftright("slot", 6).alias("place"))
               .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -168,7 +189,7 @@ def _filter_of(counts: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least: int = LEAST_COUNT) -> DataFrame:
-    """``lang, phrase, n`` of all phrases of up to ``most_words`` words, and a row without phrase per language."""
+    """``lang, phrase, n`` of all phrases of up to ``most_words`` words, and a row with an empty phrase per language."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
@@ -178,7 +199,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least: int =
         if longest >= shortest:
             last = _count(texts, shortest, longest, least, _filter_of(last))
             found = found.unionByName(last)
-    return found.withColumn("phrase", F.col("phrase").cast("string"))
+    return found
 
 
 def with_beginnings(counts: DataFrame, words: Column, longest: int) -> DataFrame:
@@ -248,8 +269,8 @@ def collocations(docs: DataFrame, most_words: int = MOST_WORDS, least: int = LEA
     other columns are ignored; an empty table gives no rows.
     """
     found = frequent_phrases(docs, most_words, least)
-    totals = found.where("phrase IS NULL").select("lang", F.col("n").alias("total"))
-    counts = found.where("phrase IS NOT NULL")
+    totals = found.where("phrase = ''").select("lang", F.col("n").alias("total"))
+    counts = found.where("phrase != ''")
     words = F.split("phrase", " ")
     left = with_beginnings(counts, words, most_words).withColumnRenamed("parts", "lefts")
     right = with_beginnings(counts, F.reverse(words), most_words).select("lang", "phrase", F.col("parts").alias("rights"))
