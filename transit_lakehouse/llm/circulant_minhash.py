@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -140,6 +140,21 @@ def _may_be_alike(a: str, b: str, percent: int) -> str:
             f"AND {differing} <= {COORDINATES - LEAST_AGREEING}")
 
 
+def _some_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that may have a ``doc_id`` in ``ids``, found without moving texts.
+
+    The hashes of the ids make a bitmap of at most 2**19 words. A few other rows may pass.
+    """
+    def slot(unit: int) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("doc_id"), 39 + 6 * unit)
+
+    bit = F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")
+    bitmap = (ids.select(slot(0).alias("slot"), slot(1).alias("place"))
+              .groupBy("place").agg(F.bit_or(bit).alias("bits")))
+    return (docs.select("*", slot(0).alias("slot"), slot(1).alias("place")).join(F.broadcast(bitmap), "place")
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns))
+
+
 def _sets_of(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
     """``id, shingles``: the full set of each class in ``classes``, read from one document of it."""
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,19 +162,20 @@ def _sets_of(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFra
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                sets = [shingle_set(text.as_py(), codes, shingle_words) for text in batch.column(2)]
+                sets = [shingle_set(text.as_py(), codes, shingle_words) for text in batch.column(1)]
                 offsets = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
-                shingles = pa.array(np.concatenate(sets).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([xxhash.xxh3_128_digest(s) == d.as_py() for s, d in zip(sets, batch.column(1))]),
-                     pa.ListArray.from_arrays(offsets, shingles)], ["id", "same", "shingles"])
-
-    texts = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-             .join(classes.select("id", "digest", F.col("first_id").alias("doc_id")), "doc_id")
-             .select("id", "digest", "text"))
-    # where a doc_id repeats, only the text that has the set of the class counts, and once
-    return (texts.mapInArrow(collect_sets, "id long, same boolean, shingles array<long>")
-            .where("same").dropDuplicates(["id"]).select("id", "shingles").checkpoint())
+                    [batch.column(0), pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))],
+                    ["doc_id", "digest", "shingles"])
+
+    wanted = classes.select("id", "digest", F.col("first_id").alias("doc_id"))
+    texts = _some_of(docs.select("doc_id", F.col("text").cast("string").alias("text")), wanted)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    # rows may repeat, and one doc_id may have several texts
+    return (texts.mapInArrow(collect_sets, f"doc_id {id_type}, digest binary, shingles array<long>")
+            .groupBy("doc_id", "digest").agg(F.first("shingles").alias("shingles"))
+            .join(wanted, ["doc_id", "digest"]).select("id", "shingles").checkpoint())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
