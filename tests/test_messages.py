@@ -146,3 +146,16 @@ def test_redeliveries_collapse_like_byte_grouping(spark, odd):
     got = [(r.partition, r.offset, r.copies)
            for r in messages.dedup_redelivered(trip_messages(spark, odd)).collect()]
     assert sorted(got) == sorted(want) and any(c > 1 for _, _, c in got)
+
+
+def test_members_count_even_if_null_or_unknown(spark):
+    """Made-up payloads whose members are null or have other names."""
+    values = [b'{"foo": 1}', b'{"trip_id": null}', b"{}", b" ", None, b'{"trip_id": "T", "timestamp": null, "route_id": [',
+              b'{"trip_id": "T", "timestamp": null, "stop_time_updates": [{"arrival_delay": "x"}]}',
+              b'{"trip_id": "T", "stop_time_updates": [{"arrival_delay": "x"}]}']
+    rows = [(b"k", v, "trips", 0, i, dt.datetime(2026, 3, 4), 0) for i, v in enumerate(values)]
+    made_up = spark.createDataFrame(rows, MESSAGE_ENVELOPE)
+    reasons = {r.offset: r.reason for r in messages.rejected_messages(made_up).collect()}
+    assert {i: reasons[i] for i in range(5)} == {0: "no_trip_id", 1: "no_trip_id", 2: "empty", 3: "empty", 4: "empty"}
+    lost = {r.offset: r.timestamp_lost for r in messages.partly_corrupt_messages(made_up).collect()}
+    assert lost[6] and not lost[7]

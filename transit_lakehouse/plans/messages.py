@@ -50,8 +50,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot enter the keyed tables, with the reason.
 
     'unparseable': corrupt text and no field recovered; 'empty': NULL or
-    empty value or an object without fields; 'no_trip_id': anything else
-    without a usable trip id.
+    empty value or an object without any member; 'no_trip_id': anything else
+    without a usable trip id, such as members with other names or NULL values.
     """
     text = utf8_text("value")
     parsed = messages.select("partition", "offset", text.alias("value_text"),
@@ -59,8 +59,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     all_null = (F.col("p.trip_id").isNull() & F.col("p.route_id").isNull() &
                 F.col("p.timestamp").isNull() & F.col("p.stop_time_updates").isNull())
     reason = (F.when(F.col("p.corrupt_record").isNotNull() & all_null, F.lit("unparseable"))
-              .when(F.col("value_text").isNull() | (F.col("value_text") == "") | all_null,
-                    F.lit("empty"))
+              .when(all_null & (F.coalesce(F.size(F.json_object_keys("value_text")), F.lit(0)) <= 0), F.lit("empty"))
               .otherwise(F.lit("no_trip_id")))
     return (parsed.where(~has_text("p.trip_id"))
                   .select("partition", "offset", reason.alias("reason"), "value_text"))
@@ -74,9 +73,13 @@ def partly_corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages with a usable trip id that parsed only in part, and what was lost."""
     text = utf8_text("value")
     parsed = messages.select("partition", "offset", parse_trip_update(text).alias("p"),
-                             F.from_json(text, _PRESENCE_SCHEMA).alias("raw"))
+                             F.from_json(text, _PRESENCE_SCHEMA).alias("raw"),
+                             F.json_object_keys(text).alias("members"))
     rows = parsed.where(has_text("p.trip_id") & F.col("p.corrupt_record").isNotNull())
-    timestamp_lost = F.col("raw.timestamp").isNotNull() & F.col("p.timestamp").isNull()
+    # an explicit null is a member, too
+    has_timestamp = (F.col("raw.timestamp").isNotNull()
+                     | F.coalesce(F.array_contains("members", "timestamp"), F.lit(False)))
+    timestamp_lost = has_timestamp & F.col("p.timestamp").isNull()
     raw_delays = F.col("raw.stop_time_updates")
     parsed_stops = F.col("p.stop_time_updates")
     lost = F.zip_with(raw_delays, parsed_stops,
