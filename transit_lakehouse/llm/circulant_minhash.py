@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -213,20 +213,24 @@ def _still_apart(classes: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``u, v`` of ``members`` that may be alike, share a bucket and are in different components.
-
-    A shingle that only one member has is in no intersection. So of two members,
-    neither can share more than its other shingles, which rules out texts that
-    were edited too much to be linked with any other of their group.
+    """Pairs ``u, v`` of ``members`` that may be alike and are in different components.
+
+    Variants of one text share most of their shingles, so these can't tell who is
+    alike. Each set is ordered by how few members have a shingle. Two sets that
+    are alike share one of the first shingles of both, and whatever comes before
+    the first that they share is in only one of them, which limits how much they
+    can have in common. So a text that was edited a lot meets only those members
+    that share its edits.
     """
-    alone = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("owners"), F.min("id").alias("id")).where("owners = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    rows = (members.join(classes.select("id", "n", *SKETCH), "id").join(alone, "id", "left")
-            .withColumn("common", F.expr("n - coalesce(alone, 0)")).where(f"100 * common >= {percent} * n").checkpoint())
-    return (rows.alias("a").join(rows.alias("b"), F.expr(f"""
-                a.bucket = b.bucket AND a.component < b.component
-                AND (100 + {percent}) * least(a.common, b.common) >= {percent} * (a.n + b.n)
+    owned = sets.select("id", F.explode("shingles").alias("shingle"))
+    owners = owned.groupBy("shingle").agg(F.count("*").alias("owners"))
+    order = Window.partitionBy("id").orderBy("owners", "shingle")
+    first = (owned.join(owners, "shingle").withColumn("before", F.row_number().over(order) - 1)
+             .join(members.select("id", "component").distinct(), "id").join(classes.select("id", "n", *SKETCH), "id")
+             .where(f"100 * (n - before) >= {percent} * n").checkpoint())
+    return (first.alias("a").join(first.alias("b"), F.expr(f"""
+                a.shingle = b.shingle AND a.component < b.component
+                AND (100 + {percent}) * least(a.n - a.before, b.n - b.before) >= {percent} * (a.n + b.n)
                 AND {_may_be_alike("a", "b", percent)}"""))
             .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct())
 
