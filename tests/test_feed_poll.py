@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
+from pyspark.sql import functions as F
+
 from transit_lakehouse.__main__ import main
 from transit_lakehouse.functions.protobuf import feed_message_class
 from transit_lakehouse.plans import feed
 from transit_lakehouse.schemas import FEED_SOURCES
+from transit_lakehouse.session import use_utc
 from transit_lakehouse.sources import feed_poll, message_log
 
 
@@ -72,3 +76,37 @@ def test_poll_and_publish_commands_across_restarts(spark, tmp_path):
     later = max(both, key=lambda r: r.timestamp)
     assert later.offset > first[0].offset
     assert sorted(r.source_id for r in spark.read.parquet(unusable).collect()) == [2, 2, 3, 3]
+
+
+def test_replayed_polls_get_the_answers_of_their_time(spark, tmp_path):
+    """Made-up feeds and answers; the stream stops twice and loses or repeats no poll."""
+    use_utc(spark)
+    start = dt.datetime(2026, 3, 3, 22, 59, 30, 250_000, tzinfo=dt.timezone.utc)
+
+    def at(seconds):
+        return start + dt.timedelta(seconds=seconds)
+
+    sources = [(1, "a", "u1", [], 60, True), (2, "b", "u2", [], 45, True), (3, "c", "U1", [], 4000, True),
+               (4, "d", "u1", [], 30, False), (5, "e", "u1", [], 0, True), (6, "f", "u1", [], None, True)]
+    recorded = [(10, 1, "u1", at(0), 200, "t", b"one", None), (11, 1, "u1", at(61), None, None, None, "timeout"),
+                (13, 1, "u1", at(180), 200, "t", b"", None), (12, 1, "u1", at(180), 200, "t", b"lost", None),
+                (14, 9, "u1", at(7300), 200, "t", b"late", None), (15, 2, "u2", at(100), 503, "h", b"busy", "HTTP 503")]
+    feeds = spark.createDataFrame(sources, FEED_SOURCES)
+    recording = spark.createDataFrame(recorded, feed_poll.POLLED_SNAPSHOT).repartition(3)
+    for end in (200, 3700, 8000, 8000):
+        polls = feed_poll.scheduled_polls(spark, feeds, start, at(end))
+        feed_poll.land_snapshots(feed_poll.recorded_answers(polls, recording, at(end)), str(tmp_path / "archive"),
+                                 str(tmp_path / "checkpoint"), None).awaitTermination()
+
+    expected = []
+    for source, _, url, _, every, active in sources:
+        for second in range(0, 8001, every) if active and every else ():
+            answers = [r for r in recorded if r[2] == url and r[3] <= at(second)]
+            answer = max(answers, key=lambda r: (r[3], r[0]), default=None)
+            expected.append((source, second, *((answer[0], answer[4], answer[6], answer[7]) if answer
+                                               else (None, None, None, "no response"))))
+    archive = spark.read.parquet(str(tmp_path / "archive"))
+    second = (F.unix_micros("polled_at") - F.unix_micros(F.lit(start))) / 1_000_000
+    found = archive.select("source_id", second.alias("second"), "fetch_id", "status", "content", "error").collect()
+    found = [(*r[:4], None if r.content is None else bytes(r.content), r.error) for r in found]
+    assert sorted(found, key=str) == sorted(((a, float(b), *rest) for a, b, *rest in expected), key=str)

@@ -10,6 +10,9 @@ be fetched again to reproduce a result.
   slice per feed group.
 * ``FeedPollDataSource``: a Structured Streaming source; each micro-batch
   fetches the feeds whose poll interval has elapsed, one partition per feed.
+* ``scheduled_polls`` and ``recorded_answers``: the same polls over a past
+  stretch of time, answered from an archive. New poll intervals or a changed
+  pipeline can be tried on it as if the feeds were asked again.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from ..operators.sequence import with_previous
+
 # Fetches run in Python workers; ship this module by value so executors need
 # no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -149,6 +154,90 @@ def feed_poll_stream(spark: SparkSession, sources: DataFrame, timeout_s: float =
             .option("feeds", json.dumps(feeds)).option("timeout", str(timeout_s)).load())
 
 
+class PollScheduleReader(DataSourceStreamReader):
+    """Offsets are seconds since the schedule began, so a restart goes on with the next poll."""
+
+    def __init__(self, options: dict):
+        self.feeds = json.loads(options["feeds"])
+        self.until = int(options["until"])
+
+    def initialOffset(self) -> dict:
+        return {"second": -1}
+
+    def latestOffset(self) -> dict:
+        return {"second": self.until}
+
+    def partitions(self, start: dict, end: dict):
+        return [InputPartition((feed, start["second"], end["second"])) for feed in self.feeds]
+
+    def read(self, partition: InputPartition):
+        feed, after, until = partition.value
+        every = feed["poll_interval_s"]
+        for second in range((after // every + 1) * every, until + 1, every):
+            yield feed["source_id"], feed["url"], second
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class PollScheduleDataSource(DataSource):
+    """The polls that are due up to ``until`` seconds after a start."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "transit_poll_schedule"
+
+    def schema(self):
+        return "source_id long, url string, second long"
+
+    def streamReader(self, schema):
+        return PollScheduleReader(self.options)
+
+
+def scheduled_polls(spark: SparkSession, sources: DataFrame, start: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Stream ``source_id, url, polled_at``: each active feed at ``start`` and every ``poll_interval_s`` after it.
+
+    The stream ends with the last poll that is not later than ``until``. Started
+    again with a later one and the same checkpoint, it goes on from there.
+    Feeds without a positive interval are not polled.
+    """
+    spark.dataSource.register(PollScheduleDataSource)
+    feeds = [row.asDict() for row in sources.where("active AND poll_interval_s > 0")
+             .select("source_id", "url", "poll_interval_s").collect()]
+    seconds = (until - start) // dt.timedelta(seconds=1)
+    polls = (spark.readStream.format(PollScheduleDataSource.name())
+             .option("feeds", json.dumps(feeds)).option("until", str(seconds)).load())
+    polled_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("second") * 1_000_000)
+    return polls.select("source_id", "url", polled_at.alias("polled_at"))
+
+
+def recorded_answers(polls: DataFrame, recording: DataFrame, until: dt.datetime) -> DataFrame:
+    """``polls`` up to ``until`` with what a feed would have answered, by the snapshots in ``recording``.
+
+    That is the last snapshot of the same ``url`` up to ``polled_at``; of several
+    at one time, the one with the greatest ``fetch_id``. A poll before the first
+    one gets the error ``no response``. ``polls`` may be a stream.
+
+    Each snapshot answers until the next one. These spans are cut at full hours,
+    so a poll is only compared with the snapshots of its hour.
+    """
+    later = recording.select("url", "fetch_id", "fetched_at", (-F.unix_micros("fetched_at")).alias("back"),
+                             (-F.col("fetch_id")).alias("back_id"))
+    spans = with_previous(later, ["url"], ["back", "back_id"], ["fetched_at"], F.floor(F.col("back") / 86_400_000_000))
+    end = F.coalesce("prev_fetched_at", F.greatest("fetched_at", F.lit(until)))
+    hours = F.sequence(F.date_trunc("hour", "fetched_at"), F.date_trunc("hour", end), F.expr("INTERVAL 1 HOUR"))
+    spans = spans.select(
+        F.col("url").alias("span_url"), "fetch_id", "fetched_at", F.col("prev_fetched_at").alias("replaced_at"),
+        F.explode(hours).alias("hour"))
+    answered = polls.join(spans, (F.col("url") == F.col("span_url")) & (F.date_trunc("hour", "polled_at") == F.col("hour"))
+                          & (F.col("fetched_at") <= F.col("polled_at"))
+                          & (F.col("replaced_at").isNull() | (F.col("polled_at") < F.col("replaced_at"))), "left")
+    answers = recording.select("fetch_id", "status", "content_type", "content", F.col("error").alias("answer_error"))
+    return (answered.select("source_id", "url", "polled_at", "fetch_id").join(answers, "fetch_id", "left")
+            .withColumn("error", F.when(F.col("fetch_id").isNull(), "no response").otherwise(F.col("answer_error")))
+            .drop("answer_error"))
+
+
 def run_poll_feed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One poll round of the active feeds listed in ``<folder>/feed_sources.parquet``."""
     from .tables import feed_sources
