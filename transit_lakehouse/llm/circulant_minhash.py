@@ -131,13 +131,15 @@ def _described(docs: DataFrame, shingle_words: int) -> DataFrame:
     return rows.mapInArrow(describe, f"doc_id {id_type}, n long, digest binary, {sketch}, buckets array<long>")
 
 
-def _may_be_alike(a: str, b: str, percent: int) -> str:
-    """Condition on two classes: their sizes and signature bits allow a link."""
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``u, v`` whose set sizes and signature bits allow a link."""
     half = len(SKETCH) // 2
-    differing = " + ".join(f"bit_count(({a}.{last} ^ {b}.{last}) | ({a}.{second} ^ {b}.{second}))"
+    differing = " + ".join(f"bit_count((a.{last} ^ b.{last}) | (a.{second} ^ b.{second}))"
                            for last, second in zip(SKETCH[:half], SKETCH[half:]))
-    return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) "
-            f"AND {differing} <= {COORDINATES - LEAST_AGREEING}")
+    sizes = classes.select("id", "n", *SKETCH)
+    return (pairs.join(sizes.alias("a"), F.col("u") == F.col("a.id")).join(sizes.alias("b"), F.col("v") == F.col("b.id"))
+            .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
+                   f"AND {differing} <= {COORDINATES - LEAST_AGREEING}").select("u", "v"))
 
 
 def _some_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -199,17 +201,15 @@ def _with_pivots(classes: DataFrame, percent: int) -> DataFrame:
               .where("size > 1").select("bucket", "pivot"))
     pairs = (members.join(pivots, "bucket").where("id != pivot")
              .select(F.least("id", "pivot").alias("u"), F.greatest("id", "pivot").alias("v")).distinct())
-    sizes = classes.select("id", "n", *SKETCH)
-    return (pairs.join(sizes.alias("a"), F.col("u") == F.col("a.id")).join(sizes.alias("b"), F.col("v") == F.col("b.id"))
-            .where(_may_be_alike("a", "b", percent)).select("u", "v"))
+    return _promising(pairs, classes, percent)
 
 
 def _still_apart(classes: DataFrame) -> DataFrame:
-    """``id, component, bucket`` of the classes in buckets that hold more than one component."""
+    """``id, component`` of the classes in buckets that hold more than one component."""
     members = classes.select("id", "component", F.explode("buckets").alias("bucket"))
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
-    return members.join(mixed, "bucket")
+    return members.join(mixed, "bucket").select("id", "component").distinct()
 
 
 def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,13 +226,23 @@ def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
     owners = owned.groupBy("shingle").agg(F.count("*").alias("owners"))
     order = Window.partitionBy("id").orderBy("owners", "shingle")
     first = (owned.join(owners, "shingle").withColumn("before", F.row_number().over(order) - 1)
-             .join(members.select("id", "component").distinct(), "id").join(classes.select("id", "n", *SKETCH), "id")
+             .join(members.join(classes.select("id", "n"), "id"), "id").drop("owners")
              .where(f"100 * (n - before) >= {percent} * n").checkpoint())
-    return (first.alias("a").join(first.alias("b"), F.expr(f"""
+    pairs = (first.alias("a").join(first.alias("b"), F.expr(f"""
                 a.shingle = b.shingle AND a.component < b.component
-                AND (100 + {percent}) * least(a.n - a.before, b.n - b.before) >= {percent} * (a.n + b.n)
-                AND {_may_be_alike("a", "b", percent)}"""))
-            .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct())
+                AND (100 + {percent}) * least(a.n - a.before, b.n - b.before) >= {percent} * (a.n + b.n)"""))
+             .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct())
+    return _promising(pairs, classes, percent)
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, component`` after ``links`` between components; only the components that they touch are worked on."""
+    edges = (links.join(components.toDF("u", "from"), "u").join(components.toDF("v", "to"), "v")
+             .select(F.col("from").alias("u"), F.col("to").alias("v")).distinct().checkpoint())
+    touched = edges.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    renamed = connected_components(touched, edges).toDF("component", "whole")
+    return (components.join(renamed, "component", "left")
+            .select("id", F.coalesce("whole", "component").alias("component")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -266,10 +276,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     members = _still_apart(classes.join(components, "id")).checkpoint()
     if not members.isEmpty():
-        sets = _sets_of(docs, classes.join(members.select("id").distinct(), "id"), shingle_words)
+        sets = _sets_of(docs, classes.join(members.select("id"), "id"), shingle_words)
         more = _confirmed(_across(members, classes, sets, percent), sets, percent)
         if not more.isEmpty():
-            components = connected_components(ids, links.unionByName(more))
+            components = _merged(components, more)
 
     named = classes.select("id", "digest", "first_id").join(components, "id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
