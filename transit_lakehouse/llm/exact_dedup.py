@@ -63,12 +63,27 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of equal texts.
+    """``docs`` with one row left of each group of equal texts.
 
-    Rows without a ``doc_id`` can't be told apart and all stay.
+    Rows are told apart by ``doc_id`` and text, so a text stays even if its
+    ``doc_id`` is also that of a copy. Of rows that are equal in both, any one
+    stays; a NULL ``doc_id`` equals NULL.
     """
-    dropped = duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    ensure_checkpoint_dir(docs.sparkSession)
+    decided = (duplicate_groups(docs).groupBy(F.col("text_sha256").alias("digest"), F.col("doc_id").alias("id"))
+               .agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+               .where("not kept OR n > 1").checkpoint())
+    same = docs["doc_id"].eqNullSafe(decided["id"]) & (sha256(normalised(docs["text"])) == decided["digest"])
+    single = docs.join(decided, same, "left_anti")
+    repeated = decided.where("kept")
+    if repeated.isEmpty():
+        return single
+    # whole rows in one column, so that no name of theirs can clash with the digest
+    once = (docs.join(repeated, same, "left_semi")
+            .select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
+                    sha256(normalised(F.col("text"))).alias("digest"))
+            .dropDuplicates(["id", "digest"]).select("row.*"))
+    return single.unionByName(once)
 
 
 def run_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

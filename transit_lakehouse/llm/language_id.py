@@ -164,11 +164,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text that is NULL or has no letter is ``und`` with score 0. Other columns
     are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch.column(1)]
+            found = [filters.predict(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
@@ -196,7 +194,9 @@ def in_known_language(docs: DataFrame, least_score: float = 0.2, least_length: i
     Those are texts without letters, NULL included, and texts of at least
     ``least_length`` characters that no language explains well: the best one
     explains at most ``least_score`` of what it explains of texts that it was
-    not learned from. Shorter ones say too little to reject them. If no row has a ``lang``, only texts without letters go.
+    not learned from. Shorter ones say too little to reject them. If no row has
+    a ``lang``, only texts without letters go. Texts that share a ``doc_id`` are
+    judged one by one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     readable = docs.where(F.col("text").rlike(r"\p{L}"))
@@ -205,8 +205,12 @@ def in_known_language(docs: DataFrame, least_score: float = 0.2, least_length: i
         return readable
     least = F.create_map(*[F.lit(x) for lang, share in zip(filters.languages, filters.coverage.tolist())
                            for x in (lang, least_score * share)])
-    doubtful = (identify(docs, filters)
+    key = F.xxhash64("text")
+    rows = docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text")
+    doubtful = (identify(rows, filters)
                 .where(F.col("score") <= F.coalesce(F.try_element_at(least, F.col("lang_pred")), F.lit(0.0)))
-                .select(F.col("doc_id").alias("doubtful_id")).distinct().checkpoint())
-    rejected = (readable["doc_id"] == doubtful["doubtful_id"]) & (F.length(readable["text"]) >= least_length)
+                .select(F.col("doc_id.doc_id").alias("doubtful_id"), F.col("doc_id.key").alias("doubtful_key"))
+                .distinct().checkpoint())
+    rejected = (F.col("doc_id").eqNullSafe(F.col("doubtful_id")) & (key == F.col("doubtful_key"))
+                & (F.length("text") >= least_length))
     return readable.join(doubtful, rejected, "left_anti")

@@ -68,11 +68,22 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     is a source of its own. Equal rows are ordered as neighbours, so the result
     is the same in every run. Other columns are ignored.
     """
+    return _taken(docs, weights, share, most, seed).drop("text_key")
+
+
+def _text_key() -> Column:
+    """Tells rows apart that share a ``doc_id``."""
+    return F.xxhash64("text", "source")
+
+
+def _taken(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+           most: float = MOST_EPOCHS, seed: int = 7) -> DataFrame:
+    """The rows of :func:`mixture` with their ``text_key``."""
     ensure_checkpoint_dir(docs.sparkSession)
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - KEY_BITS)
-    sized = (docs.select("doc_id", "source",
+    sized = (docs.select("doc_id", "source", _text_key().alias("text_key"),
                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-             .select("doc_id", "source", "size", _source_key(F.col("source")).alias("source_key"),
+             .select("doc_id", "text_key", "source", "size", _source_key(F.col("source")).alias("source_key"),
                      key.alias("key"))
              .withColumn("range", F.shiftright("key", KEY_BITS - RANGE_BITS))
              .checkpoint())
@@ -85,7 +96,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     offsets = (ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
                .join(targets.withColumn("source_key", _source_key(F.col("source"))).drop("source"), "source_key")
                .select("source_key", "range", "range_start", "source_size", "target"))
-    in_range = (Window.partitionBy("source_key", "range").orderBy("key", "doc_id", "size")
+    in_range = (Window.partitionBy("source_key", "range").orderBy("key", "doc_id", "size", "text_key")
                 .rowsBetween(Window.unboundedPreceding, -1))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
@@ -93,7 +104,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     return (sized.withColumn("before", F.coalesce(F.sum("size").over(in_range), F.lit(0)))
             .join(offsets, ["source_key", "range"])
             .withColumn("start", F.col("range_start") + F.col("before"))
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "text_key", "size", "source_size", "target",
                     (epochs * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size")))
                     .cast("long").alias("taken")))
 
@@ -105,14 +116,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     which the budget ends, the first words are there. ``n_chars`` follows the
     text where ``docs`` has it.
     """
-    taken = (mixture(docs, **options).where("taken > 0")
-             .select(F.col("doc_id").alias("id"), "size", "taken").dropDuplicates(["id", "size"]))
+    taken = (_taken(docs, **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("id"), "text_key", "size").agg(F.max("taken").alias("taken")))
     # whole rows in one column, so that no name of theirs can clash with one of these
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("row_key"))
     parts = F.transform(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1),
                         lambda i: F.least(F.col("taken") - i * F.col("size"), F.col("size")))
     rows = (rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("id"))
-                      & (F.regexp_count("row.text", F.lit(WORD)) == F.col("size")))
+                      & (F.col("row_key") == F.col("text_key")))
             .select("row", "size", F.explode(parts).alias("part")))
     cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), 0), 1,
                                F.col("part").cast("int")), " ")

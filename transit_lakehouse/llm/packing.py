@@ -3,10 +3,13 @@
 Documents are dealt to shards by content: a tree of cuts, learned from a sample
 of the whole corpus, halves it again and again along the direction in which its
 texts differ most. So related documents meet wherever they are stored. Each task
-holds a shard at a time and keeps a BM25 index of it. A sequence starts with a seed document, and its rest is filled with the unused
-documents that the index ranks highest for the seed. The document that reaches
+holds a shard at a time and keeps a BM25 index of it. A sequence starts with a
+seed document, and its rest is filled with the unused documents that the index
+ranks highest for the seed. The document that reaches
 over the end is cut there and is the seed of the next sequence, so only the
-last sequence of a task has padding.
+last sequence of a shard has padding. Rows that repeat a ``doc_id``, as in a mix
+that takes a source twice, are packed as further passes over the shard: each
+pass has sequences of its own, so no sequence holds a document twice.
 
 The terms of the index are token ids, so texts are encoded once and no other
 words are counted. How many documents have an id is counted over the corpus.
@@ -139,8 +142,7 @@ def by_content(tokens: DataFrame, kind: str, idf: np.ndarray, total_docs: int, t
     order = ["doc_id", "ids"]
     if shards < 2:
         return tokens.coalesce(1).sortWithinPartitions(*order)
-    context = tokens.sparkSession.sparkContext
-    shared = context.broadcast(idf)
+    shared = tokens.sparkSession.sparkContext.broadcast(idf)
 
     def sketched(batch: pa.RecordBatch, sketches: Sketches) -> tuple[np.ndarray, list[np.ndarray]]:
         rows = [np.frombuffer(ids.as_py(), kind) for ids in batch.column(1)]
@@ -157,12 +159,11 @@ def by_content(tokens: DataFrame, kind: str, idf: np.ndarray, total_docs: int, t
     found = some.mapInArrow(sample, "sketch binary, size long").toPandas()
     cuts = Cuts(np.frombuffer(b"".join(found["sketch"]), np.float32).reshape(-1, SKETCH + NOISE),
                 found["size"].to_numpy(), shards)
-    shared_cuts = context.broadcast(cuts)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = Sketches(shared.value)
         for batch in batches:
-            shard = shared_cuts.value.shard_of(sketched(batch, sketches)[0])
+            shard = cuts.shard_of(sketched(batch, sketches)[0])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard.astype(np.int32))],
                                              ["doc_id", "ids", "shard"])
 
@@ -170,6 +171,17 @@ def by_content(tokens: DataFrame, kind: str, idf: np.ndarray, total_docs: int, t
             .repartitionById(cuts.shards, "shard").drop("shard").sortWithinPartitions(*order))
 
 
+def passes(doc_ids: list[int | None]) -> list[list[int]]:
+    """Places in ``doc_ids``, which is sorted, parted so that no part has an id twice; NULL is no id."""
+    parts, repeat = [[]], 0
+    for place, doc_id in enumerate(doc_ids):
+        repeat = repeat + 1 if place and doc_id is not None and doc_id == doc_ids[place - 1] else 0
+        if repeat == len(parts):
+            parts.append([])
+        parts[repeat].append(place)
+    return parts
+
+
 class Shard:
     """A BM25 index of some documents that gives each of them away once."""
 
@@ -264,7 +276,7 @@ def pack(docs: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID,
     sequence_id, offset``. ``ids`` are unsigned 32-bit numbers, little-endian;
     each document's end with ``end_id``. Pieces fill a sequence from offset 0
     without gaps. A NULL or empty text has only its end id. Rows that repeat a
-    ``doc_id`` are packed like others. Encoded texts are kept below ``path``,
+    ``doc_id`` never share a sequence. Encoded texts are kept below ``path``,
     which must not exist yet. ``spec`` is the content of a tokenizer file.
     """
     spec = spec or tokenizer_json()
@@ -283,6 +295,7 @@ def pack(docs: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID,
 
         def packed(doc_ids: list, rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             nonlocal filled
+            filled += -filled % window
             shard, pieces = Shard(rows, shared.value, mean_length), []
             for doc in shard.in_order(filled, window):
                 row = rows[doc].astype("<u4")
@@ -298,6 +311,10 @@ def pack(docs: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID,
             if pieces:
                 yield piece_rows(pieces)
 
+        def in_passes(doc_ids: list, rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for part in passes(doc_ids):
+                yield from packed([doc_ids[i] for i in part], [rows[i] for i in part])
+
         doc_ids, rows, size = [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -305,10 +322,10 @@ def pack(docs: DataFrame, path: str, window: int = WINDOW, end_id: int = END_ID,
                 rows.append(np.frombuffer(ids.as_py(), kind))
                 size += len(rows[-1])
                 if size >= 2 * SHARD_IDS:
-                    yield from packed(doc_ids, rows)
+                    yield from in_passes(doc_ids, rows)
                     doc_ids, rows, size = [], [], 0
         if rows:
-            yield from packed(doc_ids, rows)
+            yield from in_passes(doc_ids, rows)
 
     return by_content(tokens, kind, idf, total, int(counts["ids"].sum())).mapInArrow(of_batches, PIECES)
 

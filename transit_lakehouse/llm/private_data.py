@@ -4,9 +4,11 @@ E-mail addresses, IP addresses, card and phone numbers in their usual formats
 are found first and serve as seeds. The words around them become patterns.
 Patterns and the identifier-like strings that they occur with form a graph, on
 which Spark scores both in turn: a pattern is trusted if nearly all known
-strings that it occurs with are of one kind and few others look different, and a string that trusted patterns surround is
-of that kind, too. So identifiers in other formats are found where they are
-introduced like known ones.
+strings that it occurs with are of one kind and few others look different, and
+a string that trusted patterns surround and that looks like that kind is of it,
+too. Such strings vouch for further patterns, until no new one is found. An
+identifier in another format is marked only where it is introduced like known
+ones: the same number elsewhere stays a number.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from .tables import documents
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# a match never begins inside a run of digits, so only the start of each run is tried
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 SPACE = re.compile(r"\s")
-#: characters around an identifier in which its context words are looked for
-CONTEXT = 64
+#: characters around an identifier in which its context words are looked for, and what stands for a longer word
+CONTEXT, LONG = 256, "\N{HORIZONTAL ELLIPSIS}"
 #: an unknown string needs so many digits to be an identifier
 LEAST_DIGITS = 4
 #: a group with so many digits is a number of its own, and groups are joined up to so many
@@ -41,7 +44,6 @@ GROUP = re.compile(r"\(?[0-9]+(?:[()./-]{1,2}[0-9]+)*\)?")
 AT = re.compile(r"\x20?[(\[]\x20?at\x20?[)\]]\x20?|\x20at\x20|@", re.IGNORECASE)
 HOST = re.compile(r"[A-Za-z0-9-]+((?:(?:\.|\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\x20dot\x20)[A-Za-z][A-Za-z0-9-]*)*)",
                   re.IGNORECASE)
-ROUNDS = 3
 #: seeds that a pattern must occur with, and the share of one kind that makes it trusted
 LEAST_SEEDS = 5
 TRUSTED = 0.8
@@ -93,23 +95,40 @@ def _word(word: str) -> str:
     return "#" if any(c.isdigit() for c in word) else word.lower().strip("\"'()[]<>,;")
 
 
+def _words_before(text: str, end: int) -> list[str]:
+    """The words in the ``CONTEXT`` characters before ``end``; one that began earlier is only known to be long."""
+    start = max(0, end - CONTEXT)
+    words = text[start:end].split()
+    if words and start and not text[start - 1].isspace() and not text[start].isspace():
+        words[0] = LONG
+    return words
+
+
+def _words_after(text: str, start: int) -> list[str]:
+    """The words in the ``CONTEXT`` characters from ``start`` on; one that ends later is only known to be long."""
+    end = start + CONTEXT
+    words = text[start:end].split()
+    if words and end < len(text) and not text[end - 1].isspace() and not text[end].isspace():
+        words[-1] = LONG
+    return words
+
+
 def patterns(text: str, start: int, end: int) -> list[str]:
     """The words before and after a span: one before, two before, one on each side."""
-    before = ["^", "^", *map(_word, text[max(0, start - CONTEXT):start].split())][-2:]
-    after = [*map(_word, text[end:end + CONTEXT].split()), "$"][0]
+    before = ["^", "^", *map(_word, _words_before(text, start))][-2:]
+    after = [*map(_word, _words_after(text, end)), "$"][0]
     return [f"{before[1]} _", f"{before[0]} {before[1]} _", f"{before[1]} _ {after}"]
 
 
 def _bounds(text: str, start: int, end: int) -> tuple[int, int]:
     """The span without punctuation around it; brackets stay if they close inside it."""
+    opened, closed = text.count("(", start, end), text.count(")", start, end)
     while start < end:
-        inner = text[start:end]
-        if inner[0] in MARKS or inner[0] == "(" and ")" not in inner[:-1]:
-            start += 1
-        elif inner[-1] in MARKS or inner[-1] == ")" and "(" not in inner[1:]:
-            end -= 1
-        elif inner[0] == "(" and inner[-1] == ")" and inner.count("(") == 1:
-            start, end = start + 1, end - 1
+        first, last = text[start], text[end - 1]
+        if first in MARKS or first == "(" and closed == (last == ")"):
+            start, opened = start + 1, opened - (first == "(")
+        elif last in MARKS or last == ")" and opened == (first == "("):
+            end, closed = end - 1, closed - (last == ")")
         else:
             break
     return start, end
@@ -199,34 +218,47 @@ def like_kinds(value: Column) -> Column:
     return F.array_compact(F.array(*[F.when(shape, F.lit(k)) for k, shape in enumerate(shapes)]))
 
 
-def discovered_values(mentions: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS,
-                      trusted: float = TRUSTED) -> DataFrame:
-    """``value, kind`` of the strings that trusted patterns surround.
+def trusted_patterns(mentions: DataFrame, least_seeds: int = LEAST_SEEDS, trusted: float = TRUSTED) -> DataFrame:
+    """``pattern, kind, weight`` of the patterns that introduce identifiers of one kind.
 
     ``mentions`` has ``kind`` (NULL if unknown), ``value`` and ``patterns``.
+    Values that trusted patterns surround count as known in the next round; the
+    search ends with the first round that adds none.
     """
     ensure_checkpoint_dir(mentions.sparkSession)
     edges = (mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()
              .withColumn("like", F.when(F.col("kind").isNull(), like_kinds(F.col("value")))).checkpoint())
-    new = None
-    for _ in range(rounds):
-        now = edges
-        if new is not None:
-            found = new.select("value", F.col("kind").alias("found"))
-            now = edges.join(found, "value", "left").withColumn("kind", F.coalesce("kind", "found"))
-        kinds = range(len(KINDS))
+    unknown = edges.where("kind IS NULL").select("pattern", "value", "like")
+    kinds = range(len(KINDS))
+    known, before = None, 0
+    while True:
+        now = edges if known is None else (
+            edges.join(known.withColumnRenamed("kind", "found"), "value", "left")
+            .withColumn("kind", F.coalesce("kind", "found")))
         counts = now.groupBy("pattern").agg(
             F.count("kind").alias("known"), *[F.count_if(F.col("kind") == k).alias(f"hits{k}") for k in kinds],
             *[F.count_if(F.col("kind").isNull() & ~F.array_contains("like", k)).alias(f"unlike{k}") for k in kinds])
         confident = (counts.select("pattern", F.inline(F.array(*[F.struct(
             F.lit(k).alias("kind"), F.col(f"hits{k}").alias("hits"),
             (F.col(f"hits{k}") / (F.col("known") + F.col(f"unlike{k}") + 1)).alias("confidence")) for k in kinds])))
-            .where((F.col("hits") >= least_seeds) & (F.col("confidence") >= trusted)))
-        new = (edges.where("kind IS NULL").select("pattern", "value").join(confident, "pattern")
-               .groupBy("value", "kind").agg(F.sum(-F.log(1 - F.col("confidence"))).alias("score"))
-               .groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
-               .checkpoint())
-    return new
+            .where((F.col("hits") >= least_seeds) & (F.col("confidence") >= trusted))
+            .select("pattern", "kind", (-F.log(1 - F.col("confidence"))).alias("weight")).checkpoint())
+        surrounded = (unknown.join(confident, "pattern").where(F.array_contains("like", F.col("kind")))
+                      .groupBy("value", "kind").agg(F.sum("weight").alias("score"))
+                      .groupBy("value").agg(_strongest("score").alias("kind")))
+        if known is not None:
+            # a value keeps the kind that it was first found with, so the search comes to an end
+            surrounded = known.unionByName(surrounded.join(known, "value", "left_anti"))
+        known = surrounded.checkpoint()
+        found = known.count()
+        if found == before:
+            return confident
+        before = found
+
+
+def _strongest(score: str) -> Column:
+    """The kind with the highest score, the first of them if several have it."""
+    return F.max_by("kind", F.struct(score, -F.col("kind")))
 
 
 def _written(spans: Column) -> Column:
@@ -247,7 +279,12 @@ def private_spans(docs: DataFrame, path: str) -> DataFrame:
     scan(docs).write.parquet(path)
     scanned = docs.sparkSession.read.parquet(path)
     mentions = scanned.select("doc_id", "text_key", F.inline("mentions"))
-    added = (mentions.where("kind IS NULL").drop("kind").join(discovered_values(mentions), "value")
+    place = ["doc_id", "text_key", "start", "end"]
+    added = (mentions.where("kind IS NULL")
+             .select(*place, like_kinds(F.col("value")).alias("like"), F.explode("patterns").alias("pattern"))
+             .join(trusted_patterns(mentions), "pattern").where(F.array_contains("like", F.col("kind")))
+             .groupBy(*place, "kind").agg(F.sum("weight").alias("score"))
+             .groupBy(*place).agg(_strongest("score").alias("kind"))
              .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
     added = added.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "added")
     return (scanned.join(added, scanned["doc_id"].eqNullSafe(added["id"]) & (scanned["text_key"] == added["key"]),

@@ -111,23 +111,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = (prints.where("doc_id IS NOT NULL").groupBy("bits")
-                .agg(F.min("doc_id").alias("id")).checkpoint())
-    pairs = similar_pairs(distinct.select("bits"), max_bits)
-    edges = (pairs.join(distinct.select(F.col("bits").alias("a"), F.col("id").alias("u")), "a")
-             .join(distinct.select(F.col("bits").alias("b"), F.col("id").alias("v")), "b")
-             .select("u", "v"))
-    components = (connected_components(distinct.select("id"), edges)
-                  .join(distinct, "id").select("bits", F.col("component").alias("component_id")))
-    return (prints.join(components, "bits", "left")
+                .agg(F.min("doc_id").alias("first_id")).checkpoint())
+    # fingerprints are linked, not documents, as two texts may share a doc_id
+    links = similar_pairs(distinct.select("bits"), max_bits).toDF("u", "v")
+    grouped = (connected_components(distinct.select(F.col("bits").alias("id")), links)
+               .withColumnRenamed("id", "bits").join(distinct, "bits").checkpoint())
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return (prints.join(grouped.join(smallest, "component").select("bits", "component_id"), "bits", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` left of each group of near duplicates."""
-    dropped = (near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
-               .select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with the smallest ``doc_id`` left of each group of near duplicates.
+
+    Rows are told apart by ``doc_id`` and text, so texts that share a ``doc_id``
+    are judged one by one. A NULL ``doc_id`` comes before all others.
+    """
+    key = F.xxhash64("text")
+    rows = docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text")
+    dropped = (near_duplicates(rows, shingle_words, max_bits).where("doc_id != component_id")
+               .select(F.col("doc_id.doc_id").alias("dropped_id"), F.col("doc_id.key").alias("dropped_key")))
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (key == F.col("dropped_key")),
+                     "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
