@@ -21,8 +21,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import (bronze, delays, feed, forecast, maintenance, messages, network,
-                    punctuality, silver, stop_events)
+from .plans import (bronze, corrections, delays, feed, forecast, maintenance, messages, network,
+                    payload_members, punctuality, silver, stop_events)
 from .session import build_session
 from .sources import feed_poll
 from .sources.tables import bronze_updates, feed_sources
@@ -67,6 +67,8 @@ REPORTS = {
     "stop_prediction_age": delays.run_stop_prediction_age,
     "stop_network_components": network.run_stop_network_components,
     "delay_forecast_model": forecast.run_delay_forecast_report,
+    "arrival_corrections": corrections.run_arrival_corrections,
+    "payload_members": payload_members.run_payload_members,
     "parse_messages": messages.run_parse_messages,
     "rejected_messages": messages.run_rejected_messages,
     "partly_corrupt_messages": messages.run_partly_corrupt_messages,
