@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.payload import blank_to_null
 from ..functions.time import event_time_epoch, event_time_text
 from ..operators.latest import keep_first, newest_first
 from ..operators.stops import explode_positions
@@ -94,6 +95,17 @@ def commit_order_stops(bronze: DataFrame) -> DataFrame:
                           "arrival_delay", "stop_arrival_time")
 
 
+def commit_order_into_state(state: DataFrame, bronze: DataFrame) -> DataFrame:
+    """An existing per-stop table after all batches of ``bronze``, where the later one always overwrites.
+
+    ``batch_id`` is NULL for rows that no batch has touched.
+    """
+    stored = state.withColumns({"route_id": blank_to_null("route_id"), "batch_id": F.lit(None).cast("bigint")})
+    columns = [*SILVER_STOP_COLUMNS, "batch_id"]
+    both = stored.select(columns).unionByName(commit_order_stops(bronze).select(columns))
+    return keep_first(both, STOP_KEY, newest_first("batch_id"))
+
+
 def upsert_into_state(state: DataFrame, bronze: DataFrame) -> DataFrame:
     """Merge the bronze stop predictions into an existing per-stop table.
 
