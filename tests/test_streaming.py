@@ -50,6 +50,18 @@ def test_bronze_ingest_restarts_without_loss_or_repeat(spark, sf001, tmp_path):
     _same(got, messages.messages_to_bronze_rows(msgs))
 
 
+def test_a_stored_log_streams_from_one_file_or_many(spark, tmp_path):
+    rows = spark.range(40).select(F.encode(F.lit("{}"), "UTF-8").alias("value"), F.lit("t").alias("topic"),
+                                  F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(T0).alias("timestamp"))
+    rows.repartition(3).write.parquet(f"{tmp_path}/many.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    (single,) = (tmp_path / "one").glob("*.parquet")
+    for name, path in (("many", f"{tmp_path}/many.parquet"), ("one", str(single))):
+        history = f"{tmp_path}/{name}-history"
+        bronze_stream.run_bronze_ingest(bronze_stream.message_log_stream(spark, path), history, f"{tmp_path}/{name}-ckpt")
+        assert bronze_stream.read_history(spark, history).count() == 40
+
+
 def test_silver_stream_with_replayed_batch_equals_rebuild(spark, odd, tmp_path):
     use_utc(spark)
     bronze = spark.read.schema(BRONZE_UPDATES).parquet(table_path(odd, "bronze_updates"))

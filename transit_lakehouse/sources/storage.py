@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """False for folders, patterns and what does not exist."""
+    fs, hpath, _ = filesystem(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def folders(spark: SparkSession, path: str) -> list[str]:
     """The folders right below ``path``; none if it does not exist."""
     fs, hpath, _ = filesystem(spark, path)

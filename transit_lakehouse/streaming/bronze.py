@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..plans.messages import PAYLOAD_COLUMNS, parse_messages
 from ..schemas import MESSAGE_ENVELOPE, TRIP_UPDATE_WITH_CORRUPT
+from ..sources import storage
 
 # The history keeps route_id exactly as sent inside the files and partitions
 # by a copy of it, so "" and NULL stay distinct in the rows themselves.
@@ -34,8 +35,12 @@ BRONZE_HISTORY = T.StructType(
 
 def message_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Stream the message-log files of ``folder`` (Kafka envelope columns)."""
+    """Stream the message-log files of ``folder`` (Kafka envelope columns); it may also be a single file."""
     reader = spark.readStream.schema(MESSAGE_ENVELOPE)
+    if storage.is_file(spark, folder):
+        # Spark streams folders only
+        parent, _, file_glob = folder.rpartition("/")
+        folder = parent or "."
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
