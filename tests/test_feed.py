@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
-from transit_lakehouse.functions.protobuf import decode_body, feed_message_class
+from transit_lakehouse.functions.protobuf import decode_body, decode_snapshots, feed_message_class
 from transit_lakehouse.plans import feed
 from transit_lakehouse.schemas import FEED_SNAPSHOTS, FEED_SOURCES
 from transit_lakehouse.session import use_utc
@@ -312,3 +313,18 @@ def message_log_positions(spark, path):
     from transit_lakehouse.sources import message_log
 
     return [(r.partition, r.offset) for r in message_log.read_message_log(spark, path).collect()]
+
+
+def test_decoded_bodies_leave_a_task_in_small_parts():
+    class Table:
+        schema = FEED_SNAPSHOTS
+
+        def mapInArrow(self, decode, schema):
+            return decode
+
+    # made-up bodies of 600 KB, one of which is missing
+    bodies = [bytes(600_000), None, bytes(600_000), bytes(600_000)]
+    values = {f.name: pa.nulls(4) for f in FEED_SNAPSHOTS.fields}
+    values |= {"fetch_id": pa.array(range(4)), "status": pa.array([200] * 4), "content": pa.array(bodies, pa.binary())}
+    parts = [*decode_snapshots(Table())(iter([pa.RecordBatch.from_pydict(values)]))]
+    assert [part.column("fetch_id").to_pylist() for part in parts] == [[0, 1], [2], [3]]
