@@ -40,6 +40,15 @@ def test_corrections_use_what_was_known_before_the_cutoff(spark):
     assert fixed == {"new": (2, 90), "c": (2, 90), "far": (2, 0)}
 
 
+def test_an_arrival_meets_its_predictions_without_copies(spark):
+    _, positions = _tables(spark, [("A", "t", 1, 2)], [("t", 5), ("t", 7)])
+    predictions = spark.createDataFrame([(i, "t", "s", i) for i in range(10)],
+                                        "seq long, trip_id string, stop_id string, timestamp long")
+    found = corrections.with_observed(predictions, positions)
+    assert sorted(r.seq for r in found.collect()) == [0, 1, 2, 3, 4, 5]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nothing_to_learn_from_changes_nothing(spark):
     bronze, positions = _tables(spark, [("A", "t", CUTOFF, CUTOFF + 60)], [])
     model = corrections.learn_corrections(bronze, positions, CUTOFF)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.payload import has_text
 from ..session import checkpoint_root, use_utc
 from ..sources.tables import bronze_updates, feed_vehicle_positions
-from .punctuality import SALTS, observed_arrivals
+from .punctuality import observed_arrivals
 from .silver import stop_predictions
 
 #: 2026-03-07 00:00:00 UTC
@@ -40,11 +40,9 @@ def arrival_predictions(bronze: DataFrame) -> DataFrame:
 def with_observed(predictions: DataFrame, positions: DataFrame) -> DataFrame:
     """Predictions whose vehicle was ``observed`` at the stop, not before they were made.
 
-    All versions of a prediction meet one arrival, so each arrival is spread over ``SALTS`` keys.
+    All versions of a prediction meet one arrival; adaptive execution splits a join partition that grows too large.
     """
-    observed = observed_arrivals(positions).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = predictions.withColumn("salt", F.pmod("seq", F.lit(SALTS)).cast("int"))
-    return salted.join(observed, ["trip_id", "stop_id", "salt"]).where("observed >= timestamp").drop("salt")
+    return predictions.join(observed_arrivals(positions), ["trip_id", "stop_id"]).where("observed >= timestamp")
 
 
 def _route_key() -> Column:

@@ -17,8 +17,6 @@ from .silver import LATEST_STOPS_SQL, latest_stops, stop_predictions
 #: upper ends of the horizons in minutes, and their labels
 HORIZONS = ((5, "0-5"), (15, "5-15"), (30, "15-30"), (60, "30-60"))
 LAST_HORIZON = "60+"
-#: tasks that share the predictions of one stop of a trip
-SALTS = 16
 #: seconds by which an arrival on time may be early or late
 EARLY_S, LATE_S = 60, 300
 
@@ -34,20 +32,18 @@ def prediction_accuracy(bronze: DataFrame, positions: DataFrame) -> DataFrame:
     """Per route and time ahead: how far predicted arrivals were from observed ones.
 
     Every version of a prediction counts, so a trip that runs all day has many
-    rows for each stop; they are spread over ``SALTS`` keys for the join.
+    rows for each stop; adaptive execution splits a join partition that grows too large.
     """
     predictions = (stop_predictions(bronze.where(has_text("trip_id") & (F.col("timestamp") > 0)))
                    .where(F.col("stop_id").isNotNull() & (F.col("stop_arrival_time") != 0))
                    .select(blank_to_null("route_id").alias("route_id"), "trip_id", "stop_id", "timestamp",
-                           "stop_arrival_time", F.pmod("seq", F.lit(SALTS)).cast("int").alias("salt")))
-    observed = observed_arrivals(positions).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+                           "stop_arrival_time"))
     ahead = F.col("observed") - F.col("timestamp")
     horizon = F.lit(LAST_HORIZON)
     for minutes, label in reversed(HORIZONS):
         horizon = F.when(ahead < 60 * minutes, label).otherwise(horizon)
     error = F.col("stop_arrival_time") - F.col("observed")
-    return (predictions.join(observed, ["trip_id", "stop_id", "salt"]).where(ahead >= 0)
+    return (predictions.join(observed_arrivals(positions), ["trip_id", "stop_id"]).where(ahead >= 0)
             .select("route_id", horizon.alias("horizon"), error.alias("error"))
             .groupBy("route_id", "horizon")
             .agg(F.count("*").alias("n"), F.avg("error").alias("mean_error_s"),
