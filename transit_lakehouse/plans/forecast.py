@@ -25,6 +25,9 @@ from ..sources.tables import bronze_updates
 from .delays import HORIZON_BUCKETS
 from .silver import stop_predictions
 
+#: most training examples in a task, on average
+EXAMPLES_PER_TASK = 250_000
+
 
 def forecast_examples(bronze: DataFrame) -> DataFrame:
     """(route, trip, stop, reported delay, horizon minutes, final delay) examples."""
@@ -74,11 +77,24 @@ def delay_forecast_pipeline(max_iter: int = 20) -> Pipeline:
     ])
 
 
+def spread_examples(examples: DataFrame, bronze: DataFrame) -> DataFrame:
+    """``examples`` over as many tasks as the stop predictions of ``bronze`` call for; few stay as they are.
+
+    A tree learner keeps its examples as objects, many times larger than the shuffled rows by whose size
+    adaptive execution forms partitions.
+    """
+    stops = bronze.agg(F.sum(F.array_size("stop_time_updates"))).first()[0] or 0
+    if stops <= EXAMPLES_PER_TASK:
+        return examples
+    tasks = max(-(-stops // EXAMPLES_PER_TASK), bronze.sparkSession.sparkContext.defaultParallelism)
+    return examples.repartition(tasks, "trip_id", "stop_id", "horizon_min")
+
+
 def delay_forecast_report(bronze: DataFrame, holdout_share: float = 0.2) -> DataFrame:
     """Held-out error of the trained model and of the naive forecast, by horizon bucket."""
     examples = forecast_examples(bronze)
     train, held = split_by_trip(examples, holdout_share)
-    model = delay_forecast_pipeline().fit(train)
+    model = delay_forecast_pipeline().fit(spread_examples(train, bronze))
     scored = model.transform(held)
     label = F.lit(None).cast("string")
     for lo, hi, name in reversed(HORIZON_BUCKETS):
