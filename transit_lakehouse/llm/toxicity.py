@@ -16,7 +16,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, labels
-from .tokens import MOST_WORDS, Words
+from .tokens import MARKS, MOST_WORDS, Words
 
 BUCKETS = 1 << 16
 PREFIX = 4
@@ -43,6 +42,8 @@ THRESHOLD = 0.7
 #: words scored at a time
 BLOCK = 8_192
 LETTERS = re.compile(r"[^\W\d_]+")
+#: empty places behind the last word
+BEHIND = np.full(max(WIDTHS), -1, "<i8").tobytes()
 #: frequent words that tell a language from the others; place 0 is any other language
 FUNCTION_WORDS = (
     (),
@@ -54,15 +55,24 @@ FUNCTION_WORDS = (
 LANGUAGE_OF = {word: place for place, words in enumerate(FUNCTION_WORDS) for word in words}
 
 
-def _word_code(text: str) -> list[int]:
+def _word_code(text: str) -> bytes:
     """For each word in a string without spaces: its bucket, that of its first letters, and the language it tells.
 
-    These are one number per word. A string without letters is a word.
+    These are one 64-bit number per word. A string without letters is a word.
     """
-    codes = []
-    for plain in LETTERS.findall(text.lower()) or [text]:
-        whole, prefix = (zlib.crc32(w.encode()) % BUCKETS for w in (plain, f"{plain[:PREFIX]}-"))
-        codes.append(whole | prefix << 16 | LANGUAGE_OF.get(plain, 0) << 32)
+    lower = text.lower()
+    # the usual cases need no search: letters, and letters with a mark behind them
+    if lower.isalpha():
+        found = [lower]
+    elif lower[-1:] in MARKS and lower[:-1].isalpha():
+        found = [lower[:-1]]
+    else:
+        found = LETTERS.findall(lower) or [text]
+    codes = b""
+    for plain in found:
+        whole = zlib.crc32(plain.encode()) % BUCKETS
+        prefix = zlib.crc32(f"{plain[:PREFIX]}-".encode()) % BUCKETS
+        codes += (whole | prefix << 16 | LANGUAGE_OF.get(plain, 0) << 32).to_bytes(8, "little")
     return codes
 
 
@@ -70,7 +80,7 @@ def word_codes(text: str | None, words: Words) -> np.ndarray:
     """A code for each word of the text, and empty places behind the last so that every filter fits."""
     if len(words) > MOST_WORDS:
         words.clear()
-    return np.array([*chain.from_iterable(map(words.__getitem__, (text or "").split())), *[-1] * max(WIDTHS)], np.int64)
+    return np.frombuffer(b"".join([*map(words.__getitem__, (text or "").split()), BEHIND]), "<i8")
 
 
 def language(codes: np.ndarray) -> int:
@@ -109,13 +119,21 @@ class ToxicityModel:
         """The highest response of every filter, and the word at which it begins."""
         best, places = np.full(len(self.bias), -np.inf, np.float32), np.zeros(len(self.bias), np.int64)
         last = max(WIDTHS) - 1
+        parts = np.concatenate([part for f in self.filters for part in f], axis=1).T
         for start in range(0, len(codes) - last, BLOCK):
             rows = _rows(codes[start:start + BLOCK + last])
-            words = self.embedding[rows[0]] + self.embedding[rows[1]]
-            n = len(words) - last
-            found = np.concatenate([sum(words[j:j + n] @ part for j, part in enumerate(f)) for f in self.filters], axis=1)
-            at = found.argmax(axis=0)
-            top = found[at, np.arange(len(at))]
+            # one row for each part of a filter, so that the search for the highest runs along memory
+            products = parts @ (self.embedding[rows[0]] + self.embedding[rows[1]]).T
+            n = products.shape[1] - last
+            found, first = np.empty((len(self.bias), n), np.float32), 0
+            for k, width in enumerate(WIDTHS):
+                of_width = found[k * FILTERS:(k + 1) * FILTERS]
+                of_width[:] = products[first:first + FILTERS, :n]
+                for j in range(1, width):
+                    of_width += products[first + j * FILTERS:first + (j + 1) * FILTERS, j:j + n]
+                first += width * FILTERS
+            at = found.argmax(axis=1)
+            top = found[np.arange(len(at)), at]
             places = np.where(top > best, at + start, places)
             best = np.maximum(best, top)
         return best + self.bias, places
@@ -246,6 +264,15 @@ def _examples(docs: DataFrame, known: DataFrame) -> DataFrame:
     return labelled.mapInArrow(of_batches, f"doc_id {id_type}, toxic int, language int, codes binary")
 
 
+def _by_learner(examples: DataFrame, learners: int) -> DataFrame:
+    """The examples dealt to ``learners`` tasks by their id.
+
+    Each task with examples sends a whole model in every pass. So their number follows the examples alone, and any
+    further partitions stay empty.
+    """
+    return examples.repartitionById(learners, F.pmod(F.hash("doc_id"), F.lit(learners)))
+
+
 def _unpacked(codes: pa.Array) -> list[np.ndarray]:
     behind = np.full(max(WIDTHS), -1, np.int64)
     return [np.concatenate([np.frombuffer(c.as_buffer(), "<u4").astype(np.int64), behind]) for c in codes]
@@ -292,9 +319,8 @@ def learn(docs: DataFrame, judged: DataFrame, seed: int = 11) -> ToxicityModel:
     """
     known = (judged.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
              .select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"]))
-    tasks = -(-known.count() // TASK_ROWS) or 1
     order = F.xxhash64("doc_id")
-    examples = (_examples(docs, known).repartition(tasks, "doc_id")
+    examples = (_by_learner(_examples(docs, known), -(-known.count() // TASK_ROWS) or 1)
                 .sortWithinPartitions(order, "doc_id", "codes").persist())
     calibrates = F.pmod(order, F.lit(5)) == 0
     learner = _Learner(seed)
