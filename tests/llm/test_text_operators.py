@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -368,3 +369,22 @@ def test_web_records_round_trip(spark, tmp_path):
     for r in got.values():
         assert r.content_length == len(r.content.encode())
         assert r.block_digest == web_records.digest(r.content.encode())
+
+
+def test_visible_text_takes_little_longer_than_its_words():
+    page = "<p>Übung macht den Meister, so heißt es.</p>" + "Größe und Maß ändern sich oft. " * 20_000
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work(page)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(web_records.visible_text) < 8 * seconds(lambda text: " ".join(text.split()))
+
+
+def test_visible_text_of_odd_pages():
+    assert web_records.visible_text("a<SCRIPT>x</ſcript>y</Script >b") == "ab"
+    assert web_records.visible_text("İ<Style>p{}</STYLE>\u00a0 c\t\x85d\r\n \n<P> e <br/>f") == "İ c d\ne\nf"

@@ -25,8 +25,8 @@ LINES = frozenset("address article aside blockquote br dd div dl dt fieldset fig
                   "h5 h6 header hr li main nav ol p pre section table td th title tr ul".split())
 NAME = re.compile(r"/?\s*([A-Za-z][A-Za-z0-9]*)")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_.:-]+)", re.I)
-BLANKS = re.compile(r"[^\S\n]+")
-LINE_ENDS = re.compile(r"\s*\n\s*")
+#: where the content of an unread element ends, in capitals or not
+CLOSING = {name: re.compile(f"</{name}", re.I | re.A) for name in UNREAD}
 #: a record: type, identifiers, date, header lines of its own, and its text
 RECORD = ("record_id string, warc_type string, refers_to string, concurrent_to string, target_uri string, "
           "date string, content_type string, payload_digest string, content string")
@@ -35,8 +35,6 @@ RECORD = ("record_id string, warc_type string, refers_to string, concurrent_to s
 def visible_text(page: str) -> str:
     """The text of an HTML page, one line for each block, without blank lines."""
     parts, at = [], 0
-    # lower-casing may change the length of other letters
-    lower = page.translate({c: c + 32 for c in range(65, 91)})
     while True:
         start = page.find("<", at)
         if start < 0:
@@ -47,20 +45,22 @@ def visible_text(page: str) -> str:
             end = page.find("-->", start + 4)
             at = end + 3 if end >= 0 else len(page)
             continue
-        name = NAME.match(lower, start + 1)
+        found = NAME.match(page, start + 1)
+        name = found and found[1].lower()
         if not name and not page.startswith(("<!", "<?"), start):
             parts.append("<")
             at = start + 1
             continue
         end = page.find(">", start)
         at = end + 1 if end >= 0 else len(page)
-        if name and name[1] in LINES:
+        if name in LINES:
             parts.append("\n")
-        elif name and name[1] in UNREAD and lower[start + 1] != "/":
-            close = lower.find(f"</{name[1]}", at)
-            at = close if close >= 0 else len(page)
+        elif name in CLOSING and page[start + 1] != "/":
+            close = CLOSING[name].search(page, at)
+            at = close.start() if close else len(page)
     text = html.unescape("".join(parts)).replace("\r", "\n")
-    return LINE_ENDS.sub("\n", BLANKS.sub(" ", text)).strip()
+    lines = (" ".join(line.split()) for line in text.split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def split_response(block: bytes) -> tuple[list[str], bytes]:
