@@ -7,6 +7,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -196,6 +197,21 @@ def test_encoder_equals_the_tokenizer():
             text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_look_up_each_word_once():
+    spec = tokens.tokenizer_json()
+    encoder, tokenizer = tokens.Encoder(spec), Tokenizer.from_str(spec)
+    texts = [*TEXTS, None, "", " ", "a  b \n c", "a\nb c.\nD\n\ne", "x \u2003y", "z\u00a0 q", " <|endoftext|> x", "\x1c \x1cá"]
+    rows = encoder.encode_all(pa.array(texts), 1, "<u2")
+    assert [np.frombuffer(row.as_py(), "<u2").tolist() for row in rows] == [
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+    looked_up = []
+    encoder.words = type("Counted", (tokens.Words,), {
+        "__getitem__": lambda self, word: looked_up.append(word) or tokens.Words.__getitem__(self, word)})(encoder._word)
+    encoder.encode_all(pa.array(["one heron and one heron", "and one heron"] * 50), 1, "<u2")
+    assert sorted(looked_up) == ["and", "heron", "one"]
+
+
 def test_token_files_round_trip(spark, docs, reference_ids, tmp_path):
     token_files.write_token_files(docs, f"{tmp_path}/files")
     rows = token_files.read_token_files(spark, f"{tmp_path}/files").orderBy("start").collect()

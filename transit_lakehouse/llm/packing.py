@@ -50,15 +50,18 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 def corpus_counts(tokens: DataFrame, kind: str) -> DataFrame:
     """``id, docs, ids``: documents that have an id, and its occurrences."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = np.zeros(1, np.int64)
-        ids = docs.copy()
+        docs, ids, place_of = (np.zeros(1, np.int64) for _ in range(3))
         for batch in batches:
-            for found in batch.column(0):
-                values, n = np.unique(np.frombuffer(found.as_py(), kind), return_counts=True)
-                if values[-1] >= len(docs):
-                    docs, ids = (np.pad(x, (0, int(values[-1]) + 1 - len(x))) for x in (docs, ids))
-                docs[values] += 1
-                ids[values] += n
+            rows = [np.frombuffer(found.as_py(), kind) for found in batch.column(0)]
+            n = np.bincount(np.concatenate(rows)) if rows else ids[:0]
+            if len(n) > len(ids):
+                docs, ids, place_of = (np.pad(x, (0, len(n) - len(x))) for x in (docs, ids, place_of))
+            ids[:len(n)] += n
+            for row in rows:
+                # one place of each different id, found without sorting
+                places = np.arange(len(row))
+                place_of[row] = places
+                docs[row[place_of[row] == places]] += 1
         seen = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(docs[seen]), pa.array(ids[seen])],
                                          ["id", "docs", "ids"])
@@ -202,10 +205,11 @@ class Shard:
         often = np.flatnonzero(docs > COMMON * len(rows))
         self.row_of = np.full(len(idf), -1)
         self.row_of[often] = np.arange(len(often))
-        self.common = np.zeros((len(often), len(rows)), np.float32)
+        self.common = np.zeros((len(often), len(rows)))
+        self.columns = np.arange(len(rows))
         rows_of = self.row_of[terms]
         dense = rows_of >= 0
-        self.common[rows_of[dense], owner[dense]] = weights[dense]
+        self.common[rows_of[dense], owner[dense]] = weights[dense].astype(np.float32)
         terms, owner, weights = terms[~dense], owner[~dense], weights[~dense]
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owner[order], weights[order]
@@ -222,12 +226,19 @@ class Shard:
         return doc
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document for all terms of ``seed``."""
+        """BM25 of every unused document for all terms of ``seed``; used ones may lack some terms."""
+        unused = self.unused[self.columns]
+        if 5 * np.count_nonzero(unused) < 4 * len(unused):
+            self.common, self.columns = self.common.compress(unused, axis=1), self.columns[unused]
         terms = self.queries[seed]
         rows = self.row_of[terms]
         rare = terms[rows < 0]
         parts = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())]
-        scores = self.common[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+        sums = np.zeros(len(self.columns))
+        for row in rows[rows >= 0].tolist():  # without a copy of all these rows
+            sums += self.common[row]
+        scores = np.zeros(len(self.rows))
+        scores[self.columns] = sums
         if parts:
             scores += np.bincount(np.concatenate([self.owners[p] for p in parts]),
                                   np.concatenate([self.weights[p] for p in parts]), minlength=len(self.rows))
